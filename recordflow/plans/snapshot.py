@@ -1,0 +1,86 @@
+"""A keyed table kept as a series of immutable Parquet snapshots.
+
+Parquet files cannot be updated in place, so an upsert writes the merged table as
+a new snapshot folder ``v00000001``, ``v00000002``, ... under the table's root.
+A snapshot counts once Spark has committed it (its ``_SUCCESS`` marker exists);
+readers take the newest committed one, so a run that stops part-way leaves the
+previous snapshot current. Older snapshots are kept for reading as of a version.
+
+Merging takes, per key, the greatest ``(saved_at, body)`` over the current
+snapshot and the new rows. That rule is idempotent and order-free, so re-running
+a merge, or replaying a streaming batch, leaves the same contents, and a stored
+row is never replaced by an older one.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from recordflow.operators.versions import latest_versions
+from recordflow.workspace import list_dir, path_exists
+
+_VERSION = re.compile(r"^v(\d{8})$")
+
+
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    found = []
+    for name in list_dir(spark, root):
+        match = _VERSION.match(name)
+        if match:
+            committed = path_exists(spark, f"{root}/{name}/_SUCCESS")
+            found.append((int(match.group(1)), committed))
+    return sorted(found)
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest committed snapshot, or None for an empty table."""
+    committed = [number for number, ok in _versions(spark, root) if ok]
+    return committed[-1] if committed else None
+
+
+def snapshot_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
+
+
+def read_snapshot(spark: SparkSession, root: str, schema: StructType, version: int | None = None) -> DataFrame:
+    """The table as of ``version`` (default: the newest committed snapshot); empty when none exists."""
+    version = current_version(spark, root) if version is None else version
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshot_path(root, version))
+
+
+def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next snapshot of the table at ``root`` and return its number."""
+    taken = [number for number, _ in _versions(spark, root)]
+    version = (taken[-1] if taken else 0) + 1
+    df.write.mode("errorifexists").parquet(snapshot_path(root, version))
+    return version
+
+
+def upsert_latest(
+    spark: SparkSession,
+    updates: DataFrame,
+    root: str,
+    stored: StructType,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
+    """Merge ``updates`` into the keyed table at ``root`` and return the new snapshot number.
+
+    ``stored`` is the table's schema; it must contain ``key``, ``time``, ``body`` and the
+    ``carry`` columns, and ``derive`` adds any further columns from those.
+    """
+    base = [key, *carry, time, body]
+    current = read_snapshot(spark, root, stored).select(*base)
+    merged = latest_versions(current.unionByName(updates.select(*base)), key, time, body, carry, count_versions=None)
+    if derive is not None:
+        merged = derive(merged)
+    return write_snapshot(spark, merged.select(*[f.name for f in stored.fields]), root)

@@ -147,7 +147,11 @@ def parse_docs_relaxed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_documents(docs: DataFrame) -> tuple[DataFrame, Observation]:
-    """Saved rows whose body is a JSON object, as normalized JSON with its member count.
+    """Saved rows whose body is a JSON object, with its member count.
+
+    ``doc`` is the verified body text itself: it parses to the same object, and
+    numbers keep their written form (``7.0`` stays ``7.0``), which re-serializing
+    the parsed value would not guarantee.
 
     Rows that are not documents are left out; the returned ``Observation`` reports
     ``documents`` and ``not_documents`` once an action has run on the result.
@@ -160,13 +164,13 @@ def raw_documents(docs: DataFrame) -> tuple[DataFrame, Observation]:
         F.count_if(~F.col("_is_doc")).alias("not_documents"),
     )
     result = observed.where("_is_doc").select(
-        "doc_id", "coll", "saved_at", member_count("_doc").alias("n_members"), F.to_json("_doc").alias("doc")
+        "doc_id", "coll", "saved_at", member_count("_doc").alias("n_members"), F.col("body").alias("doc")
     )
     return result, observation
 
 
 def load_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved rows that are JSON objects, one normalized document each; other rows set aside and counted."""
+    """The saved rows that are JSON objects, one document each; other rows set aside and counted."""
     result, _observation = raw_documents(saved_documents(spark, folder))
     return result
 

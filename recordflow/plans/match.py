@@ -49,9 +49,11 @@ def _compare(value: Column, operator: str | Column, literal: Column | int) -> Co
 def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] = F.col) -> Column:
     """One Column predicate for a list of ``$match`` stages; ``field(name)`` reads a field.
 
-    Raises ``ValueError`` for any other stage, operator or literal type.
+    The predicate is meant for ``DataFrame.filter``: where a field is absent or null
+    it evaluates to null, which a filter treats as no match. Raises ``ValueError``
+    for any other stage, operator or literal type.
     """
-    condition = F.lit(True)
+    condition = None
     for stage in stages:
         if not isinstance(stage, Mapping) or list(stage.keys()) != ["$match"]:
             raise ValueError(f"unsupported stage: {stage!r}; only $match is supported")
@@ -66,8 +68,11 @@ def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] =
                     raise ValueError(f"unsupported operator {operator!r}; supported: {', '.join(MATCH_OPERATORS)}")
                 if isinstance(literal, bool) or not isinstance(literal, int):
                     raise ValueError(f"{operator} needs an integer literal, got {literal!r}")
-                condition = condition & F.coalesce(_compare(field(name), operator, literal), F.lit(False))
-    return condition
+                # A null comparison (absent or null field) rejects the row in a filter, so
+                # plain comparisons suffice and stay pushable into Parquet scans.
+                compared = _compare(field(name), operator, literal)
+                condition = compared if condition is None else condition & compared
+    return F.lit(True) if condition is None else condition
 
 
 def match_pipeline(df: DataFrame, stages: Sequence[Mapping], body: str | None = None) -> DataFrame:

@@ -1,0 +1,101 @@
+"""Brute-force Python readings of stored document text, used to check the Spark jobs.
+
+These follow the documented rules directly with Python's ``json`` module: one
+strict JSON value, quoted names, no name repeated in any object, no NaN or
+Infinity, nothing but white space around it.
+"""
+
+from __future__ import annotations
+
+import json
+
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+class _Repeated(ValueError):
+    pass
+
+
+def _no_repeats(pairs):
+    names = [name for name, _ in pairs]
+    if len(names) != len(set(names)):
+        raise _Repeated("repeated member name")
+    return dict(pairs)
+
+
+def _reject_constant(text):
+    raise ValueError(f"not JSON: {text}")
+
+
+_MISSING = object()
+
+
+def strict(text):
+    """``(True, value)`` when ``text`` is one strict JSON value, else ``(False, None)``."""
+    if text is None:
+        return False, None
+    try:
+        return True, json.loads(text, object_pairs_hook=_no_repeats, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return False, None
+
+
+def is_int_literal(value) -> bool:
+    return isinstance(value, int) and not isinstance(value, bool)
+
+
+def held_age(text, name="age"):
+    ok, value = strict(text)
+    if not ok or not isinstance(value, dict):
+        return None
+    age = value.get(name, _MISSING)
+    if is_int_literal(age) and INT_MIN <= age <= INT_MAX:
+        return age
+    return None
+
+
+def text_name(text, name="name"):
+    ok, value = strict(text)
+    if not ok or not isinstance(value, dict):
+        return None
+    member = value.get(name)
+    return member if isinstance(member, str) else None
+
+
+def kind(text):
+    ok, value = strict(text)
+    if not ok:
+        return None
+    if isinstance(value, dict):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, bool):
+        return "boolean"
+    if value is None:
+        return "null"
+    return "number"
+
+
+def age_kind(text, name="age"):
+    ok, value = strict(text)
+    if not ok or not isinstance(value, dict):
+        return "not_object"
+    if name not in value:
+        return "missing"
+    age = value[name]
+    if age is None:
+        return "null"
+    if isinstance(age, str):
+        return "string"
+    if isinstance(age, bool):
+        return "boolean"
+    if isinstance(age, list):
+        return "array"
+    if isinstance(age, dict):
+        return "object"
+    if is_int_literal(age):
+        return "integer" if INT_MIN <= age <= INT_MAX else "big_integer"
+    return "fraction"

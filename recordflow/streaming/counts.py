@@ -69,17 +69,18 @@ def hourly_saves(stream: DataFrame, target: str, checkpoint: str, trigger: str =
     )
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_instant(wall_clock: Column) -> Column:
     """A ``TIMESTAMP_NTZ`` taken as UTC, as the ``TIMESTAMP`` instant watermarks need; no time zone shifts it."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, wall_clock))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
 
 
 def as_wall_clock(instant: Column) -> Column:
     """Inverse of ``as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def hourly_saves_watermarked(

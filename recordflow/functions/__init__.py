@@ -2,9 +2,12 @@
 
 from recordflow.functions.documents import (
     age_kind,
+    document_value,
     held_int,
+    is_object,
     json_kind,
     member_count,
+    parse_documents,
     relaxed_user,
     strict_json,
     text_member,
@@ -14,10 +17,13 @@ from recordflow.functions.integers import is_odd, plus_one, remainder_of_two, re
 
 __all__ = [
     "age_kind",
+    "document_value",
     "held_int",
+    "is_object",
     "is_odd",
     "json_kind",
     "member_count",
+    "parse_documents",
     "plus_one",
     "relaxed_user",
     "remainder_of_two",

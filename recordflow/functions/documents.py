@@ -13,6 +13,12 @@ element of a two-element array whose second element is a 64-bit hash of the body
 itself: the array only comes back as ``[value, hash]`` when the body held one value
 and nothing else (a body would have to contain its own hash to pass otherwise).
 
+The parsed document is kept in that checked ``[value, hash]`` form and members
+are read from it in place (``$[0]['age']``), which avoids copying the value out
+of the array for every row. ``parse_documents`` adds it to a DataFrame through a
+one-row generator, so that later filters and projections read the parsed column
+instead of having the parse copied into each of them by the optimizer.
+
 Variant keeps the literal's kind: integer literals come back as ``BIGINT``, any
 literal with a fraction as ``DECIMAL`` (``7.0`` included) and one with an exponent
 as ``DOUBLE``. That distinction is what "an integer literal" means below.
@@ -20,7 +26,7 @@ as ``DOUBLE``. That distinction is what "an integer literal" means below.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # JSON's four white-space characters: space, tab, line feed, carriage return.
 _FIRST_CHAR = r"(?s)^[ \t\n\r]*(.)"
@@ -41,20 +47,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _member_path(name: str) -> str:
+def _member_path(name: str, prefix: str = "$") -> str:
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    return f"{prefix}['{escaped}']"
 
 
 def strict_json(text: Column | str) -> Column:
-    """``VARIANT`` of a body that is exactly one strict JSON value; null for anything else."""
+    """The parsed document of a body that is exactly one strict JSON value; null for anything else.
+
+    The result is the ``VARIANT`` array ``[value, hash]``; read it with the functions
+    of this module, or get the value alone with ``document_value``.
+    """
     text = _col(text)
     seal = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(
-        F.try_variant_get(wrapped, "$[1]", "bigint") == seal,
-        F.try_variant_get(wrapped, "$[0]", "variant"),
-    )
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, wrapped)
+
+
+def document_value(doc: Column | str) -> Column:
+    """The parsed JSON value of a document as a ``VARIANT`` of its own."""
+    return F.try_variant_get(_col(doc), "$[0]", "variant")
+
+
+def parse_documents(df: DataFrame, body: str = "body", name: str = "_doc") -> DataFrame:
+    """Add the parsed document of ``body`` as column ``name``, computed once per row.
+
+    The parse runs inside a one-row generator: filters on fields read from the
+    document stay above it instead of being rewritten into repeated parses.
+    """
+    keep = [F.col(c) for c in df.columns]
+    return df.select(*keep, F.inline(F.array(F.struct(strict_json(F.col(body)).alias(name)))))
 
 
 def json_kind(text: Column | str, doc: Column | str) -> Column:
@@ -82,7 +104,7 @@ def is_object(text: Column | str, doc: Column | str) -> Column:
 
 def member(doc: Column | str, name: str) -> Column:
     """The member named exactly ``name`` of an object, as ``VARIANT``; null when absent or not an object."""
-    return F.try_variant_get(_col(doc), _member_path(name), "variant")
+    return F.try_variant_get(_col(doc), _member_path(name, "$[0]"), "variant")
 
 
 def held_int(doc: Column | str, name: str = "age") -> Column:
@@ -130,13 +152,13 @@ def age_kind(text: Column | str, doc: Column | str, name: str = "age") -> Column
 
 def member_count(doc: Column | str) -> Column:
     """Number of top-level members of an object document; null for other values."""
-    members = F.try_variant_get(_col(doc), "$", "map<string,variant>")
+    members = F.try_variant_get(_col(doc), "$[0]", "map<string,variant>")
     return F.when(members.isNotNull(), F.size(members)).cast("int")
 
 
 def top_level_ints(doc: Column | str) -> Column:
     """``MAP<STRING, INT>`` of the top-level members that hold 32-bit integer literals."""
-    members = F.try_variant_get(_col(doc), "$", "map<string,variant>")
+    members = F.try_variant_get(_col(doc), "$[0]", "map<string,variant>")
     ints = F.map_filter(members, lambda _k, v: F.schema_of_variant(v) == "BIGINT")
     converted = F.transform_values(ints, lambda _k, v: F.try_variant_get(v, "$", "int"))
     return F.map_filter(converted, lambda _k, v: v.isNotNull())

@@ -17,8 +17,8 @@ from recordflow.functions.documents import (
     is_object,
     json_kind,
     member_count,
+    parse_documents,
     relaxed_user,
-    strict_json,
     text_member,
 )
 from recordflow.operators.binding import documents_to_records
@@ -28,7 +28,7 @@ from recordflow.plans.match import match_pipeline, run_match_requests as run_req
 from recordflow.plans.snapshot import read_snapshot, upsert_latest
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.sources.collections import Collection, load_table
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_table, spread
 from recordflow.workspace import fresh_path
 
 TABLE = "member_docs"
@@ -41,12 +41,22 @@ AGE_BELOW_TEN = [{"$match": {"age": {"$lt": YOUNG_AGE}}}]
 
 
 def saved_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The save history as stored."""
     return read_table(spark, folder, TABLE, SAVED_DOCUMENT)
 
 
+def documents_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The save history for jobs that parse bodies, the heavy per-row work of this module.
+
+    A scan that arrives in fewer splits than the cluster has cores is spread out
+    first (see ``recordflow.sources.tables.spread``); a large table is left as it is.
+    """
+    return spread(saved_documents(spark, folder))
+
+
 def with_parsed(docs: DataFrame) -> DataFrame:
     """Add ``_doc``, the strict parse of ``body``, computed once per row."""
-    return docs.withColumn("_doc", strict_json(F.col("body")))
+    return parse_documents(docs, "body", "_doc")
 
 
 # ---------------------------------------------------------------- save history
@@ -98,16 +108,16 @@ def collection_doc_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_kind_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection, how many stored documents write ``age`` each way (integer, string, fraction, ...)."""
-    docs = with_parsed(saved_documents(spark, folder).select("coll", "body"))
+    docs = with_parsed(documents_to_parse(spark, folder).select("coll", "body"))
     kinds = docs.select("coll", age_kind(F.col("body"), F.col("_doc")).alias("age_kind"))
     return kinds.groupBy("coll", "age_kind").agg(F.count(F.lit(1)).alias("n"))
 
 
 def collection_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection, each top-level field of its object documents: how often it occurs and is null."""
-    docs = with_parsed(saved_documents(spark, folder).select("coll", "body"))
+    docs = with_parsed(documents_to_parse(spark, folder).select("coll", "body"))
     objects = docs.where(is_object(F.col("body"), F.col("_doc")))
-    members = objects.select("coll", F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")).alias("field", "value"))
+    members = objects.select("coll", F.explode(F.try_variant_get("_doc", "$[0]", "map<string,variant>")).alias("field", "value"))
     return members.groupBy("coll", "field").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.is_variant_null("value")).alias("n_null"),
@@ -120,7 +130,7 @@ DISTINCT_NAMES_RSD = 0.01
 
 def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection, an estimate of the distinct string names held by its object documents."""
-    docs = with_parsed(saved_documents(spark, folder).select("coll", "body"))
+    docs = with_parsed(documents_to_parse(spark, folder).select("coll", "body"))
     names = docs.select("coll", text_member("_doc", "name").alias("name"))
     return names.groupBy("coll").agg(F.approx_count_distinct("name", DISTINCT_NAMES_RSD).cast("bigint").alias("n_names_est"))
 
@@ -130,19 +140,19 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def doc_age(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved document's integer age, null where the body holds no usable one."""
-    docs = with_parsed(saved_documents(spark, folder).select("doc_id", "saved_at", "body"))
+    docs = with_parsed(documents_to_parse(spark, folder).select("doc_id", "saved_at", "body"))
     return docs.select("doc_id", "saved_at", held_int("_doc", "age").alias("age"))
 
 
 def parse_docs_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Each body parsed as strict JSON and reported by kind; null where it does not parse."""
-    docs = with_parsed(saved_documents(spark, folder).select("doc_id", "saved_at", "body"))
+    docs = with_parsed(documents_to_parse(spark, folder).select("doc_id", "saved_at", "body"))
     return docs.select("doc_id", "saved_at", json_kind(F.col("body"), F.col("_doc")).alias("kind"))
 
 
 def parse_docs_relaxed(spark: SparkSession, folder: str) -> DataFrame:
     """Each body read under the user schema with unquoted member names accepted."""
-    docs = saved_documents(spark, folder).select("doc_id", "saved_at", relaxed_user(F.col("body")).alias("u"))
+    docs = documents_to_parse(spark, folder).select("doc_id", "saved_at", relaxed_user(F.col("body")).alias("u"))
     return docs.select("doc_id", "saved_at", F.col("u.name").alias("name"), F.col("u.age").alias("age"))
 
 
@@ -171,7 +181,7 @@ def raw_documents(docs: DataFrame) -> tuple[DataFrame, Observation]:
 
 def load_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The saved rows that are JSON objects, one document each; other rows set aside and counted."""
-    result, _observation = raw_documents(saved_documents(spark, folder))
+    result, _observation = raw_documents(documents_to_parse(spark, folder))
     return result
 
 
@@ -190,7 +200,7 @@ def load_collection_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
-    return classify_documents(saved_documents(spark, folder))
+    return classify_documents(documents_to_parse(spark, folder))
 
 
 def typed_young_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,18 +217,18 @@ def typed_young_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_young_doc_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw documents have an age field below ten, read per document."""
-    docs = match_pipeline(saved_documents(spark, folder).select("body"), AGE_BELOW_TEN, body="body")
+    docs = match_pipeline(documents_to_parse(spark, folder).select("body"), AGE_BELOW_TEN, body="body")
     return docs.agg(F.count(F.lit(1)).alias("n"))
 
 
 def young_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The raw documents whose age field is below ten, returned whole."""
-    return match_pipeline(saved_documents(spark, folder), AGE_BELOW_TEN, body="body")
+    return match_pipeline(documents_to_parse(spark, folder), AGE_BELOW_TEN, body="body")
 
 
 def young_docs_per_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Per collection: all rows, rows with a usable integer age, and those younger than ten."""
-    docs = with_parsed(saved_documents(spark, folder).select("coll", "body"))
+    docs = with_parsed(documents_to_parse(spark, folder).select("coll", "body"))
     ages = docs.select("coll", held_int("_doc", "age").alias("age"))
     return ages.groupBy("coll").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -229,12 +239,12 @@ def young_docs_per_collection(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_docs_to_users(spark: SparkSession, folder: str) -> DataFrame:
     """Every document projected onto the user record; fails when one cannot supply the required age."""
-    return documents_to_records(saved_documents(spark, folder).select("body"))
+    return documents_to_records(documents_to_parse(spark, folder).select("body"))
 
 
 def matched_users_gte5(spark: SparkSession, folder: str) -> DataFrame:
     """Raw documents filtered by the stored condition ``age >= 5``, then projected onto the user record."""
-    matched = match_pipeline(saved_documents(spark, folder).select("body"), AGE_AT_LEAST_FIVE, body="body")
+    matched = match_pipeline(documents_to_parse(spark, folder).select("body"), AGE_AT_LEAST_FIVE, body="body")
     return documents_to_records(matched)
 
 
@@ -250,7 +260,7 @@ def distinct_doc_users(spark: SparkSession, folder: str) -> DataFrame:
 def export_collection_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Export the collection to a Parquet user table partitioned by collection, with a quarantine."""
     base = fresh_path(spark, "export")
-    return export_documents(spark, saved_documents(spark, folder), f"{base}/users", f"{base}/quarantine")
+    return export_documents(spark, documents_to_parse(spark, folder), f"{base}/users", f"{base}/quarantine")
 
 
 # The user snapshot keeps each current version's body, which breaks ties between saves.
@@ -281,4 +291,4 @@ def upsert_user_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def run_match_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stored match request against its collection and count the matches."""
     requests = read_table(spark, folder, "match_requests", MATCH_REQUEST)
-    return run_requests(requests, saved_documents(spark, folder).select("coll", "body"))
+    return run_requests(requests, documents_to_parse(spark, folder).select("coll", "body"))

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from recordflow.functions.documents import RELAXED_JSON_OPTIONS, held_int, strict_json, top_level_ints
+from recordflow.functions.documents import RELAXED_JSON_OPTIONS, held_int, parse_documents, strict_json, top_level_ints
 
 # The comparison operators a $match condition may use.
 MATCH_OPERATORS = ("$gt", "$gte", "$lt", "$lte", "$eq")
@@ -84,8 +84,8 @@ def match_pipeline(df: DataFrame, stages: Sequence[Mapping], body: str | None =
     """
     if body is None:
         return df.filter(match_condition(stages))
-    doc = strict_json(F.col(body))
-    return df.filter(match_condition(stages, lambda name: held_int(doc, name)))
+    parsed = parse_documents(df, body, "_match_doc")
+    return parsed.filter(match_condition(stages, lambda name: held_int("_match_doc", name))).drop("_match_doc")
 
 
 def parse_match_requests(requests: DataFrame, pipeline: str = "pipeline") -> DataFrame:

@@ -17,3 +17,16 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A large table already arrives in many splits and is returned unchanged, without
+    a shuffle. A table stored as a few large row groups arrives in a few splits; it
+    is redistributed round-robin so per-row work such as parsing runs on every core.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans.export import read_users_table
 from recordflow.plans.snapshot import read_snapshot
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_document_stream
+from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.workspace import fresh_path
 
@@ -31,15 +30,13 @@ def _finish(*queries) -> None:
 
 
 def ingest_to_users(spark: SparkSession, folder: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the document ingestion into ``base``/users and ``base``/quarantine; restartable with the same ``base``."""
-    queries = ingest_documents(
-        _stream(spark, folder, max_files_per_trigger),
-        f"{base}/users",
-        f"{base}/quarantine",
-        f"{base}/_checkpoints",
-    )
-    _finish(*queries)
-    return read_users_table(spark, f"{base}/users")
+    """Run the document ingestion into ``base``/documents; restartable with the same ``base``.
+
+    Returns the typed user output; ``read_ingested(spark, base + "/documents", "quarantine")``
+    gives the quarantine.
+    """
+    _finish(ingest_documents(_stream(spark, folder, max_files_per_trigger), f"{base}/documents", f"{base}/_checkpoint"))
+    return read_ingested(spark, f"{base}/documents")
 
 
 def stream_docs_to_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,38 @@
-"""Continuous ingestion of saved documents into the typed user table and a quarantine."""
+"""Continuous ingestion of saved documents into the typed user table and a quarantine.
+
+Both outputs are written by one streaming query through Spark's file sink, into
+one folder partitioned by ``output`` (``users`` or ``quarantine``) and ``coll``.
+Each body is therefore parsed once, and both outputs advance together in the same
+committed batches. The sink's metadata log makes the write exactly-once: after a
+stop and restart, batches resume after the last committed one and readers never
+see files of an uncommitted batch. Read the outputs with ``read_ingested``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from recordflow.plans.export import classify_documents, quarantined, usable_users
+from recordflow.plans.export import QUARANTINE_COLUMNS, USER_COLUMNS, classify_documents
 from recordflow.schemas import SAVED_DOCUMENT
 
+USERS = "users"
+QUARANTINE = "quarantine"
+
+# Files of an ingestion folder: both outputs' columns, then the partition columns.
+INGESTED = StructType(
+    [
+        StructField("doc_id", StringType()),
+        StructField("saved_at", TimestampNTZType()),
+        StructField("name", StringType()),
+        StructField("age", IntegerType()),
+        StructField("body", StringType()),
+        StructField("output", StringType()),
+        StructField("coll", StringType()),
+    ]
+)
+
 
 def read_document_stream(
     spark: SparkSession,
@@ -37,34 +62,40 @@ def trigger_options(mode: str, interval: str = "10 seconds") -> dict:
 def ingest_documents(
     stream: DataFrame,
     target: str,
-    quarantine: str,
     checkpoint: str,
     trigger: str = "available_now",
     interval: str = "10 seconds",
-) -> list[StreamingQuery]:
-    """Start the ingestion: usable documents to ``target`` (Parquet, partitioned by ``coll``), the rest to ``quarantine``.
+) -> StreamingQuery:
+    """Start ingesting: usable documents to the ``users`` output, the rest to ``quarantine``.
 
-    Both outputs use Spark's file sink with their own checkpoint under
-    ``checkpoint``, so stopping and restarting resumes after the last committed
-    batch and no row is lost or written twice. Readers of ``target`` and
-    ``quarantine`` see only committed files. Returns the two running queries.
+    A document is usable when its body is one strict JSON object holding a 32-bit
+    integer ``age``. Quarantined rows keep their body unchanged.
     """
     classified = classify_documents(stream)
-    users = (
-        usable_users(classified)
-        .writeStream.format("parquet")
-        .partitionBy("coll")
-        .option("path", target)
-        .option("checkpointLocation", f"{checkpoint}/table")
-        .trigger(**trigger_options(trigger, interval))
-        .start()
+    rows = classified.select(
+        "doc_id",
+        "saved_at",
+        "name",
+        "age",
+        F.when(~F.col("usable"), F.col("body")).alias("body"),
+        F.when(F.col("usable"), F.lit(USERS)).otherwise(F.lit(QUARANTINE)).alias("output"),
+        "coll",
     )
-    rest = (
-        quarantined(classified)
-        .writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
+    return (
+        rows.writeStream.format("parquet")
+        .partitionBy("output", "coll")
+        .option("path", target)
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger, interval))
         .start()
     )
-    return [users, rest]
+
+
+def read_ingested(spark: SparkSession, target: str, output: str = USERS) -> DataFrame:
+    """One output of an ingestion folder, committed batches only.
+
+    ``users`` has ``doc_id, coll, saved_at, name, age``; ``quarantine`` has
+    ``doc_id, saved_at, body``. The choice of output prunes partitions.
+    """
+    rows = spark.read.schema(INGESTED).parquet(target).where(F.col("output") == output)
+    return rows.select(*(USER_COLUMNS if output == USERS else QUARANTINE_COLUMNS))

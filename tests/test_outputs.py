@@ -17,10 +17,9 @@ from recordflow.plans.export import export_documents
 from recordflow.plans.match import run_match_requests
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_document_stream
+from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.plans.snapshot import read_snapshot
-from recordflow.plans.export import read_users_table
 from tests import reference
 from tests.conftest import data_dir
 
@@ -94,8 +93,7 @@ def test_resumed_ingestion_writes_each_row_once(spark, scratch):
 
     def run(max_files=1):
         stream = read_document_stream(spark, source, "*.parquet", max_files)
-        for query in ingest_documents(stream, f"{base}/users", f"{base}/quarantine", f"{base}/_checkpoints"):
-            query.awaitTermination()
+        ingest_documents(stream, f"{base}/documents", f"{base}/_checkpoint").awaitTermination()
 
     for path in paths[:2]:
         os.link(path, f"{source}/{os.path.basename(path)}")
@@ -110,8 +108,12 @@ def test_resumed_ingestion_writes_each_row_once(spark, scratch):
         for r in rows
         if reference.held_age(r["body"]) is not None
     )
-    assert Counter(tuple(r) for r in read_users_table(spark, f"{base}/users").collect()) == want
-    assert spark.read.parquet(f"{base}/quarantine").count() == len(rows) - sum(want.values())
+    assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
+    quarantined = read_ingested(spark, f"{base}/documents", "quarantine")
+    assert quarantined.columns == ["doc_id", "saved_at", "body"]
+    assert Counter(tuple(r) for r in quarantined.collect()) == Counter(
+        (r["doc_id"], r["saved_at"], r["body"]) for r in rows if reference.held_age(r["body"]) is None
+    )
 
 
 def test_streamed_versions_equal_batch_versions(spark, scratch):
@@ -218,3 +220,29 @@ def test_stream_jobs_run_to_completion(spark, small_dir):
         documents.classified(spark, small_dir).where("age >= 10").count()
     hours = streams.stream_hourly_saves_watermarked(spark, small_dir)
     assert set(hours.columns) == {"coll", "window_start", "n"}
+
+
+def test_ingestion_stopped_mid_stream_resumes_exactly_once(spark, scratch):
+    import time
+
+    table = stored_docs()
+    split_into_files(table, f"{scratch}/source", 8)
+    base = f"{scratch}/out"
+    stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
+    running = ingest_documents(stream, f"{base}/documents", f"{base}/_checkpoint", trigger="interval", interval="0 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p.get("numInputRows", 0) > 0 for p in running.recentProgress):
+        time.sleep(0.2)
+    running.stop()
+    partial = read_ingested(spark, f"{base}/documents").count()
+    assert 0 < partial
+    stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
+    ingest_documents(stream, f"{base}/documents", f"{base}/_checkpoint").awaitTermination()
+    rows = table.to_pylist()
+    want = Counter(
+        (r["doc_id"], r["coll"], r["saved_at"], reference.text_name(r["body"]), reference.held_age(r["body"]))
+        for r in rows
+        if reference.held_age(r["body"]) is not None
+    )
+    assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
+    assert read_ingested(spark, f"{base}/documents", "quarantine").count() == len(rows) - sum(want.values())

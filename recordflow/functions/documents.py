@@ -3,8 +3,8 @@
 A stored body is a *document* when it is exactly one strict JSON value: member
 names quoted, no name repeated within any object at any depth, standard literals
 only, and nothing but JSON white space around it. ``strict_json`` turns such a
-body into a ``VARIANT`` and every other body into null, so malformed text never
-fails a job; all readers of the collection build on it and therefore agree.
+body into a parsed ``VARIANT`` and every other body into null, so malformed text
+never fails a job; all readers of the collection build on it and therefore agree.
 
 Spark's ``try_parse_json`` already rejects repeated names, unquoted names, single
 quotes, comments and truncated text, but it stops after the first value and

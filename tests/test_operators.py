@@ -226,3 +226,21 @@ def test_caller_functions(spark):
     pairs = udf_map(users, lambda r: (r.age, r.name), "key INT, value STRING")
     assert sorted(map(tuple, pairs.collect()), key=repr) == sorted([(4, "a"), (None, "b"), (12, None), (9, "d")], key=repr)
     assert udf_filter(users.where("age > 100"), lambda r: True).count() == 0
+
+
+# Bodies that spell a number or an age unusually; the kind of each must match the Python reading.
+NUMBER_SPELLINGS = [
+    '{"age":99999999999999999999}', '{"age":-99999999999999999999}', '{"age":1e400}', '{"age":1E2}',
+    '{"age":12345678901234567890123456789012345678901234567890}', '{"age":1.0e1}', '{"age":10000000000000000000.0}',
+    '{"age":0.0}', '{"age":-0}', '{"age":true}', '{"age":{}}', '{"age":[]}', '{"a":"\\ud800","age":3}',
+    '﻿{"age":3}', '{"age":3} ', '{"age":3}\t\r\n', '{"age":2147483648}', '{"age":-2147483649}',
+]
+
+
+def test_age_kind_matches_python_reading(spark):
+    from recordflow.functions.documents import age_kind
+    from tests import reference
+
+    docs = spark.createDataFrame([(b,) for b in NUMBER_SPELLINGS], "body STRING").withColumn("doc", strict_json(F.col("body")))
+    got = [r.k for r in docs.select(age_kind(F.col("body"), F.col("doc")).alias("k")).collect()]
+    assert got == [reference.age_kind(b) for b in NUMBER_SPELLINGS]

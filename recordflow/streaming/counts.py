@@ -90,7 +90,12 @@ def hourly_saves_watermarked(
     lateness: str = "1 hour",
     trigger: str = "available_now",
 ) -> StreamingQuery:
-    """Append ``coll, window_start, n`` for each hour once it closes; rows later than ``lateness`` are dropped."""
+    """Append ``coll, window_start, n`` for each hour once it closes.
+
+    An hour closes when the greatest save time seen, less ``lateness``, passes its
+    end; its count is then written once and its state dropped. A save that arrives
+    after its hour was written is dropped rather than counted.
+    """
     counts = (
         stream.select("coll", as_instant(F.col("saved_at")).alias("event_time"))
         .withWatermark("event_time", lateness)

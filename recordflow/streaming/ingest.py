@@ -42,7 +42,8 @@ def read_document_stream(
 ) -> DataFrame:
     """Stream saved documents from the Parquet files in ``folder`` whose names match ``pattern``.
 
-    Files are picked up in the order they appear; each new file is read once.
+    New files are taken in modification-time order, each exactly once; with
+    ``max_files_per_trigger`` a backlog is worked off in batches of that many files.
     """
     reader = spark.readStream.schema(SAVED_DOCUMENT).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

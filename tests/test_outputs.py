@@ -36,6 +36,8 @@ def split_into_files(table: pa.Table, folder: str, pieces: int) -> list[str]:
     for i in range(pieces):
         path = f"{folder}/part-{i:03d}.parquet"
         pq.write_table(table.slice(i * size, size), path)
+        # The file stream source takes new files in modification-time order.
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
         paths.append(path)
     return paths
 
@@ -246,3 +248,26 @@ def test_ingestion_stopped_mid_stream_resumes_exactly_once(spark, scratch):
     )
     assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
     assert read_ingested(spark, f"{base}/documents", "quarantine").count() == len(rows) - sum(want.values())
+
+
+def test_watermarked_hours_drop_rows_after_their_hour_closed(spark, scratch):
+    from datetime import datetime
+
+    from recordflow.streaming.counts import hourly_saves_watermarked
+
+    def save(hour, minute):
+        return {"doc_id": f"d{hour}{minute}", "coll": "crm.members", "saved_at": datetime(2026, 3, 1, hour, minute), "body": "{}"}
+
+    # Hours 10 and 11 close in the third batch (event time 13:20 less one hour); the
+    # save at 10:40 arrives in the fourth batch, after its hour was emitted, and is dropped.
+    batches = [[save(10, 5), save(10, 30), save(11, 10)], [save(13, 20)], [save(12, 50)], [save(10, 40)]]
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    schema = pa.schema([("doc_id", pa.string()), ("coll", pa.string()), ("saved_at", pa.timestamp("us")), ("body", pa.string())])
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{source}/part-{i}.parquet")
+        os.utime(f"{source}/part-{i}.parquet", (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    stream = read_document_stream(spark, source, "*.parquet", 1)
+    hourly_saves_watermarked(stream, f"{scratch}/hours", f"{scratch}/_hours", lateness="1 hour").awaitTermination()
+    got = {(r.coll, r.window_start): r.n for r in spark.read.parquet(f"{scratch}/hours").collect()}
+    assert got == {("crm.members", datetime(2026, 3, 1, 10)): 2, ("crm.members", datetime(2026, 3, 1, 11)): 1}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,13 +20,17 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A large table already arrives in many splits and is returned unchanged, without
-    a shuffle. A table stored as a few large row groups arrives in a few splits; it
-    is redistributed round-robin so per-row work such as parsing runs on every core.
+    """Spread ``df`` over more tasks when it arrives in fewer splits than ``min_partitions``.
+
+    ``min_partitions`` defaults to the cluster's cores. A large table already arrives
+    in many splits and is returned unchanged, without a shuffle. A table stored as a
+    few large row groups arrives in a few splits; it is hash-partitioned on a row id
+    into twice that many tasks, so per-row work such as parsing runs on every core.
+    Row ids follow the scan's fixed row order, so a retried task sends every row to
+    the same place again, without the sort a round-robin repartition would add; and
+    unlike partitioning on the data, many equal rows are still spread evenly.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(wanted)
+    return df.repartition(2 * wanted, F.monotonically_increasing_id())

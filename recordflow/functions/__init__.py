@@ -11,7 +11,6 @@ from recordflow.functions.documents import (
     relaxed_user,
     strict_json,
     text_member,
-    top_level_ints,
 )
 from recordflow.functions.integers import is_odd, plus_one, remainder_of_two, render_decimal
 
@@ -30,5 +29,4 @@ __all__ = [
     "render_decimal",
     "strict_json",
     "text_member",
-    "top_level_ints",
 ]

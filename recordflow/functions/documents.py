@@ -156,14 +156,6 @@ def member_count(doc: Column | str) -> Column:
     return F.when(members.isNotNull(), F.size(members)).cast("int")
 
 
-def top_level_ints(doc: Column | str) -> Column:
-    """``MAP<STRING, INT>`` of the top-level members that hold 32-bit integer literals."""
-    members = F.try_variant_get(_col(doc), "$[0]", "map<string,variant>")
-    ints = F.map_filter(members, lambda _k, v: F.schema_of_variant(v) == "BIGINT")
-    converted = F.transform_values(ints, lambda _k, v: F.try_variant_get(v, "$", "int"))
-    return F.map_filter(converted, lambda _k, v: v.isNotNull())
-
-
 def relaxed_user(text: Column | str) -> Column:
     """``STRUCT<name STRING, age INT>`` read from a body whose member names may be unquoted.
 

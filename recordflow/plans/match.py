@@ -8,8 +8,8 @@ supported comparison operators are ``$gt``, ``$gte``, ``$lt``, ``$lte`` and
 
 Stored requests (``run_match_requests``) keep their stage lists as text in a
 table. They are parsed and checked in Spark, and every document is evaluated
-against every request of its collection in one distributed pass, without
-collecting the requests to the driver.
+against every request of its collection in one distributed pass; only the names
+of the fields the requests compare reach the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from recordflow.functions.documents import RELAXED_JSON_OPTIONS, held_int, parse_documents, strict_json, top_level_ints
+from recordflow.functions.documents import RELAXED_JSON_OPTIONS, held_int, parse_documents
 
 # The comparison operators a $match condition may use.
 MATCH_OPERATORS = ("$gt", "$gte", "$lt", "$lte", "$eq")
@@ -149,26 +149,33 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     ``pipeline``; ``documents`` has ``coll`` and ``body``. Returns ``request_id``,
     ``status`` (``ok`` or ``invalid``) and ``n_matched`` (null when invalid).
 
-    Documents are first reduced to ``(coll, integer members, count)`` with map-side
-    partial aggregation, so repeated shapes (and a very hot document) collapse
-    before anything is joined. Each group is then paired with the requests of its
-    collection and with the requests for every collection through an equi-join on
-    the scope, with the (size-checked) request table broadcast.
+    The request table is small and its size is checked. Only the fields its valid
+    requests name are read from each document, by direct path; documents are then
+    reduced to ``(coll, field values, count)`` with map-side partial aggregation, so
+    repeated shapes (and a very hot document) collapse before anything is joined.
+    Each shape is paired with the requests of its collection and with the requests
+    for every collection through an equi-join on the scope, with the requests
+    broadcast, and the matching counts are summed per request.
     """
     checked = parse_match_requests(requests).select("request_id", "coll", "valid", "conditions")
-    shapes = (
-        documents.select("coll", top_level_ints(strict_json(F.col("body"))).alias("_ints"))
-        .groupBy("coll", F.array_sort(F.map_entries(F.coalesce("_ints", F.create_map().cast("map<string,int>")))).alias("fields"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    scoped = shapes.select(F.explode(F.array(F.col("coll"), F.lit(None).cast("string"))).alias("scope"), "fields", "cnt")
     active = checked.where("valid").select("request_id", F.col("coll").alias("scope"), "conditions")
-    if active.limit(MAX_BROADCAST_REQUESTS + 1).count() <= MAX_BROADCAST_REQUESTS:
+    small = active.limit(MAX_BROADCAST_REQUESTS + 1).count() <= MAX_BROADCAST_REQUESTS
+    if small:
         active = F.broadcast(active)
+    names = sorted(r.field for r in active.select(F.explode("conditions.field").alias("field")).distinct().collect())
+
+    parsed = parse_documents(documents.select("coll", "body"), "body", "_doc")
+    read = [held_int("_doc", name).alias(f"_f{i}") for i, name in enumerate(names)]
+    shapes = parsed.groupBy("coll", *read).agg(F.count(F.lit(1)).alias("cnt"))
+    values = F.create_map(*[part for i, name in enumerate(names) for part in (F.lit(name), F.col(f"_f{i}"))])
+    if not names:
+        values = values.cast("map<string,int>")
+    scoped = shapes.select(
+        F.explode(F.array(F.col("coll"), F.lit(None).cast("string"))).alias("scope"), values.alias("fields"), "cnt"
+    )
     pairs = scoped.join(active, scoped["scope"].eqNullSafe(active["scope"]))
-    fields = F.map_from_entries("fields")
     matched = F.coalesce(
-        F.forall("conditions", lambda c: _compare(F.try_element_at(fields, c["field"]), c["op"], c["lit"])),
+        F.forall("conditions", lambda c: _compare(F.try_element_at("fields", c["field"]), c["op"], c["lit"])),
         F.lit(False),
     )
     counts = pairs.where(matched).groupBy("request_id").agg(F.sum("cnt").alias("n_matched"))

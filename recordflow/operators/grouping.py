@@ -20,6 +20,16 @@ def value_counts(df: DataFrame, key: Column | str, value: Column | str) -> DataF
     return df.groupBy(_col(key).alias("key"), _col(value).alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _sorted_non_null() -> Column:
+    # Distinct non-null values with their counts, sorted by value in code point order.
+    return F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "cnt"))))
+
+
+def _expanded(sorted_counts: Column) -> Column:
+    # Each value repeated as often as it occurred.
+    return F.flatten(F.transform(sorted_counts, lambda e: F.array_repeat(e["value"], e["cnt"].cast("int"))))
+
+
 def group_by_key(
     df: DataFrame,
     key: Column | str = "key",
@@ -36,14 +46,13 @@ def group_by_key(
     counted = value_counts(df, key, value)
     grouped = counted.groupBy("key").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("cnt")).otherwise(F.lit(0))).alias("_nulls"),
-        F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "cnt")))).alias("_counted"),
+        _sorted_non_null().alias("_counted"),
         F.sum("cnt").alias(count),
     )
-    expanded = F.flatten(F.transform("_counted", lambda e: F.array_repeat(e["value"], e["cnt"].cast("int"))))
     nulls = F.array_repeat(F.lit(None).cast("string"), F.col("_nulls").cast("int"))
     return grouped.select(
         "key",
-        F.concat(nulls, expanded).alias(items),
+        F.concat(nulls, _expanded(F.col("_counted"))).alias(items),
         F.col(count).cast("bigint").alias(count),
     )
 
@@ -53,10 +62,10 @@ def joined_names(df: DataFrame, key: Column | str, value: Column | str, separato
     counted = value_counts(df, key, value)
     grouped = counted.groupBy("key").agg(
         F.sum("cnt").alias("n"),
-        F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "cnt")))).alias("_counted"),
+        _sorted_non_null().alias("_counted"),
     )
-    expanded = F.flatten(F.transform("_counted", lambda e: F.array_repeat(e["value"], e["cnt"].cast("int"))))
-    return grouped.select("key", F.col("n").cast("bigint").alias("n"), F.array_join(expanded, separator).alias("names"))
+    names = F.array_join(_expanded(F.col("_counted")), separator)
+    return grouped.select("key", F.col("n").cast("bigint").alias("n"), names.alias("names"))
 
 
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:

@@ -196,6 +196,23 @@ def load_collection_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, collection)
 
 
+# Width of the age bands in ``age_bands_by_collection``.
+AGE_BAND_WIDTH = 10
+
+
+def age_bands_by_collection(spark: SparkSession, folder: str, width: int = AGE_BAND_WIDTH) -> DataFrame:
+    """Per collection, documents counted by ``width``-year age band of their usable age.
+
+    ``band_start`` is the age rounded down to a multiple of ``width`` (negative ages
+    fall in negative bands); documents without a usable integer age are counted
+    in a row whose ``band_start`` is null. Counts per collection sum to its rows.
+    """
+    docs = with_parsed(documents_to_parse(spark, folder).select("coll", "body"))
+    ages = docs.select("coll", held_int("_doc", "age").alias("age"))
+    band = (F.floor(F.col("age") / width) * width).cast("int")
+    return ages.groupBy("coll", band.alias("band_start")).agg(F.count(F.lit(1)).alias("n"))
+
+
 # ---------------------------------------------------------------- typed reads
 
 

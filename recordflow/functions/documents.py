@@ -61,7 +61,12 @@ def strict_json(text: Column | str) -> Column:
     text = _col(text)
     seal = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, wrapped)
+    # Bind the parse to a lambda variable so the check and the result share one parse.
+    checked = F.transform(
+        F.array(F.struct(wrapped.alias("w"), seal.alias("s"))),
+        lambda x: F.when(F.try_variant_get(x["w"], "$[1]", "bigint") == x["s"], x["w"]),
+    )
+    return checked.getItem(0)
 
 
 def document_value(doc: Column | str) -> Column:

@@ -21,7 +21,7 @@ from recordflow.functions.documents import (
     relaxed_user,
     text_member,
 )
-from recordflow.operators.binding import documents_to_records
+from recordflow.operators.binding import documents_to_records, parsed_to_records
 from recordflow.operators.versions import latest_versions
 from recordflow.plans.export import classify_documents, export_documents
 from recordflow.plans.match import match_pipeline, run_match_requests as run_requests
@@ -261,8 +261,8 @@ def raw_docs_to_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_users_gte5(spark: SparkSession, folder: str) -> DataFrame:
     """Raw documents filtered by the stored condition ``age >= 5``, then projected onto the user record."""
-    matched = match_pipeline(documents_to_parse(spark, folder).select("body"), AGE_AT_LEAST_FIVE, body="body")
-    return documents_to_records(matched)
+    parsed = with_parsed(documents_to_parse(spark, folder).select("body"))
+    return parsed_to_records(match_pipeline(parsed, AGE_AT_LEAST_FIVE, doc="_doc"))
 
 
 def distinct_doc_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,17 +75,21 @@ def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] =
     return F.lit(True) if condition is None else condition
 
 
-def match_pipeline(df: DataFrame, stages: Sequence[Mapping], body: str | None = None) -> DataFrame:
+def match_pipeline(df: DataFrame, stages: Sequence[Mapping], body: str | None = None, doc: str | None = None) -> DataFrame:
     """Keep the rows of ``df`` that match ``stages``.
 
     On typed rows, fields are columns and the predicate is pushed into the scan.
     With ``body`` set, rows are raw documents and each field is read per document as
     a 32-bit integer literal of a strict JSON object; anything else never matches.
+    With ``doc`` set, the documents were already parsed into that column (see
+    ``recordflow.functions.parse_documents``) and the column is kept.
     """
+    if doc is not None:
+        return df.filter(match_condition(stages, lambda name: held_int(doc, name)))
     if body is None:
         return df.filter(match_condition(stages))
     parsed = parse_documents(df, body, "_match_doc")
-    return parsed.filter(match_condition(stages, lambda name: held_int("_match_doc", name))).drop("_match_doc")
+    return match_pipeline(parsed, stages, doc="_match_doc").drop("_match_doc")
 
 
 def parse_match_requests(requests: DataFrame, pipeline: str = "pipeline") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans.snapshot import read_snapshot
+from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
@@ -60,7 +60,7 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every document, upserted batch by batch."""
     base = fresh_path(spark, "latest-versions")
     _finish(latest_versions_stream(_stream(spark, folder), f"{base}/current", f"{base}/_checkpoint"))
-    return read_snapshot(spark, f"{base}/current", SAVED_DOCUMENT)
+    return read_latest(spark, f"{base}/current", SAVED_DOCUMENT)
 
 
 def stream_hourly_saves(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,25 @@ Merging takes, per key, the greatest ``(saved_at, body)`` over the current
 snapshot and the new rows. That rule is idempotent and order-free, so re-running
 a merge, or replaying a streaming batch, leaves the same contents, and a stored
 row is never replaced by an older one.
+
+Rewriting the table costs time in proportion to the whole table, which is fine for
+an occasional merge but not once per streaming batch. For that case the table is
+kept *merge-on-read*: each batch records only its own latest versions under
+``changes/batch=N``, every few batches the changes are folded into a new base
+snapshot ``base-N``, and a reader takes the newest committed base plus the later
+changes. A batch then costs time in proportion to the batch, and reading costs
+the table plus recent changes.
+
+Nothing is ever deleted or overwritten: every attempt at a batch or a base writes
+its own folder (``attempt-<id>``), and readers use one committed attempt. A
+replayed streaming batch holds the same rows as the attempt before it, so any
+committed attempt gives the same table.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,3 +98,98 @@ def upsert_latest(
     if derive is not None:
         merged = derive(merged)
     return write_snapshot(spark, merged.select(*[f.name for f in stored.fields]), root)
+
+
+_BASE = re.compile(r"^base-(\d{12})$")
+_CHANGE = re.compile(r"^batch=(\d{12})$")
+
+
+def _committed_attempts(spark: SparkSession, folder: str, pattern: re.Pattern) -> dict[int, str]:
+    """For each numbered entry of ``folder``, the path of its first committed attempt."""
+    found = {}
+    for name in sorted(list_dir(spark, folder)):
+        match = pattern.match(name)
+        if not match:
+            continue
+        for attempt in sorted(list_dir(spark, f"{folder}/{name}")):
+            if path_exists(spark, f"{folder}/{name}/{attempt}/_SUCCESS"):
+                found[int(match.group(1))] = f"{folder}/{name}/{attempt}"
+                break
+    return found
+
+
+def _attempt() -> str:
+    return f"attempt-{uuid.uuid4().hex}"
+
+
+def append_changes(
+    spark: SparkSession,
+    updates: DataFrame,
+    root: str,
+    batch_id: int,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+) -> None:
+    """Record batch ``batch_id`` of a merge-on-read table: its latest version per key."""
+    base = [key, *carry, time, body]
+    reduced = latest_versions(updates.select(*base), key, time, body, carry, count_versions=None)
+    reduced.select(*base).write.mode("errorifexists").parquet(f"{root}/changes/batch={batch_id:012d}/{_attempt()}")
+
+
+def _merged_view(
+    spark: SparkSession, root: str, stored: StructType, upto: int | None, key: str, time: str, body: str, carry: tuple[str, ...]
+) -> DataFrame:
+    bases = _committed_attempts(spark, root, _BASE)
+    folded = max(bases) if bases else -1
+    parts = []
+    if bases:
+        parts.append(spark.read.schema(stored).parquet(bases[folded]))
+    changes = [
+        path
+        for number, path in sorted(_committed_attempts(spark, f"{root}/changes", _CHANGE).items())
+        if number > folded and (upto is None or number <= upto)
+    ]
+    if changes:
+        parts.append(spark.read.schema(stored).parquet(*changes))
+    if not parts:
+        return spark.createDataFrame([], stored)
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if not changes:
+        return combined
+    return latest_versions(combined, key, time, body, carry, count_versions=None).select(*[f.name for f in stored.fields])
+
+
+def read_latest(
+    spark: SparkSession,
+    root: str,
+    stored: StructType,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+) -> DataFrame:
+    """The current rows of a merge-on-read table: newest committed base plus later changes."""
+    return _merged_view(spark, root, stored, None, key, time, body, carry)
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    stored: StructType,
+    upto: int,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+) -> None:
+    """Fold the changes up to batch ``upto`` into a new base snapshot ``base-<upto>``.
+
+    Nothing happens when a base for ``upto`` is already committed, so a replayed
+    batch does not fold twice.
+    """
+    if upto in _committed_attempts(spark, root, _BASE):
+        return
+    view = _merged_view(spark, root, stored, upto, key, time, body, carry)
+    view.write.mode("errorifexists").parquet(f"{root}/base-{upto:012d}/{_attempt()}")

@@ -44,17 +44,16 @@ class Collection:
 def save_documents(df: DataFrame, collection: Collection, mode: str = "append") -> str:
     """Store each row of ``df`` as one document of ``collection`` and return where this save went.
 
-    With the default ``append`` mode the rows land in a new sub-folder, so earlier
-    documents stay and saving the same rows again adds further copies. Null fields
-    are left out of the stored documents.
+    The rows land in a new sub-folder, so earlier documents stay and saving the same
+    rows again adds further copies. Null fields are left out of the stored
+    documents. Only appending is supported; nothing already saved is removed.
     """
+    if mode != "append":
+        raise ValueError(f"save mode {mode!r} is not supported; saving always appends")
     if not collection.is_files:
-        df.write.format(collection.format).options(**collection.options).mode(mode).save()
+        df.write.format(collection.format).options(**collection.options).mode("append").save()
         return collection.path
     target = f"{collection.path}/save-{uuid.uuid4().hex}"
-    if mode == "overwrite":
-        df.write.mode("overwrite").json(collection.path)
-        return collection.path
     df.write.mode("errorifexists").json(target)
     return target
 

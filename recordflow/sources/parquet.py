@@ -12,13 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Save modes that never remove existing files.
+SAFE_MODES = ("errorifexists", "error", "append", "ignore")
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
     mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
 ) -> None:
-    """Write ``df`` as a Parquet table at ``path``; by default fail if the path exists."""
+    """Write ``df`` as a Parquet table at ``path``; by default fail if the path exists.
+
+    ``mode`` may also be ``append`` or ``ignore``; modes that would delete what is
+    at ``path`` are refused.
+    """
+    if mode not in SAFE_MODES:
+        raise ValueError(f"save mode {mode!r} is not allowed; use one of {', '.join(SAFE_MODES)}")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators.versions import latest_versions
-from recordflow.plans.snapshot import upsert_latest
+from recordflow.plans.snapshot import append_changes, compact
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.ingest import trigger_options
 
@@ -16,18 +15,23 @@ def latest_versions_stream(
     target: str,
     checkpoint: str,
     trigger: str = "available_now",
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Upsert each batch into the current-version table at ``target`` by ``doc_id``.
-
-    A batch is first reduced to its own latest version per document, then merged
-    with the stored table by the greatest ``(saved_at, body)``, so a late, older save
-    never displaces a newer one and a replayed batch leaves the table unchanged.
+    """Upsert each batch into the merge-on-read current-version table at ``target``.
+
+    Each batch records its own latest version per document (see
+    ``recordflow.plans.snapshot``), so a batch costs time in proportion to its size;
+    every ``compact_every`` batches the recorded changes are folded into a new base.
+    Readers take the greatest ``(saved_at, body)`` per document over the base and the
+    later changes, so a late, older save never displaces a newer one, and a replayed
+    batch leaves the table unchanged. Read it with ``plans.snapshot.read_latest``.
     """
     spark = stream.sparkSession
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        reduced = latest_versions(batch, count_versions=None)
-        upsert_latest(spark, reduced, target, SAVED_DOCUMENT)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_changes(spark, batch, target, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, target, SAVED_DOCUMENT, batch_id)
 
     return (
         stream.writeStream.foreachBatch(merge)

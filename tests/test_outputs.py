@@ -19,7 +19,7 @@ from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
 from recordflow.streaming.versions import latest_versions_stream
-from recordflow.plans.snapshot import read_snapshot
+from recordflow.plans.snapshot import read_latest, read_snapshot
 from tests import reference
 from tests.conftest import data_dir
 
@@ -123,9 +123,10 @@ def test_streamed_versions_equal_batch_versions(spark, scratch):
     split_into_files(table, f"{scratch}/source", 5)
     base = f"{scratch}/out"
     for _ in range(2):
-        stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 2)
-        latest_versions_stream(stream, f"{base}/current", f"{base}/_checkpoint").awaitTermination()
-    got = read_snapshot(spark, f"{base}/current", SAVED_DOCUMENT)
+        stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
+        latest_versions_stream(stream, f"{base}/current", f"{base}/_checkpoint", compact_every=2).awaitTermination()
+    assert any(name.startswith("base-") for name in os.listdir(f"{base}/current"))
+    got = read_latest(spark, f"{base}/current", SAVED_DOCUMENT)
     docs = spark.createDataFrame(table.to_pylist(), SAVED_DOCUMENT)
     want = latest_versions(docs, count_versions=None).select("doc_id", "coll", "saved_at", "body")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

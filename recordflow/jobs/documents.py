@@ -27,7 +27,7 @@ from recordflow.plans.export import classify_documents, export_documents
 from recordflow.plans.match import match_pipeline, run_match_requests as run_requests
 from recordflow.plans.snapshot import read_snapshot, upsert_latest
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
-from recordflow.sources.collections import Collection, load_table
+from recordflow.sources.collections import documents_as_table
 from recordflow.sources.tables import read_table, spread
 from recordflow.workspace import fresh_path
 
@@ -186,14 +186,13 @@ def load_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_collection_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the bodies as a JSON Lines collection and load it back with columns and types inferred.
+    """The saved documents as a table whose columns and types are inferred from the documents.
 
-    Text that is not a JSON object lands in ``_corrupt_record``; an array body gives
-    one row per element, as Spark's JSON reader does.
+    Each top-level member of the object documents becomes a column; rows whose
+    body is not a document give nulls. See ``recordflow.sources.documents_as_table``.
     """
-    collection = Collection(fresh_path(spark, "collections"), "export", "members")
-    saved_documents(spark, folder).select("body").write.text(f"{collection.path}/save-inferred")
-    return load_table(spark, collection)
+    docs = with_parsed(documents_to_parse(spark, folder).select("body"))
+    return documents_as_table(docs, "_doc", root="$[0]")
 
 
 # Width of the age bands in ``age_bands_by_collection``.

@@ -2,6 +2,7 @@
 
 from recordflow.sources.collections import (
     Collection,
+    documents_as_table,
     load_documents,
     load_table,
     read_collection,
@@ -13,6 +14,7 @@ from recordflow.sources.tables import read_table
 
 __all__ = [
     "Collection",
+    "documents_as_table",
     "from_range",
     "from_rdd",
     "from_records",

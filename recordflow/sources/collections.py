@@ -99,44 +99,53 @@ def _spark_type(variant_type: str) -> str:
     return variant_type.replace("OBJECT<", "STRUCT<")
 
 
-def infer_members(docs: DataFrame, column: str = "doc") -> list[tuple[str, str]]:
+def infer_members(docs: DataFrame, column: str = "doc", root: str = "$") -> list[tuple[str, str]]:
     """Top-level member names of the object documents in ``column`` and a Spark type for each.
 
-    One distributed pass: documents are split into members, and each member's
-    variant schemas are merged per name with partial aggregation. Names are
-    compared exactly, so ``age`` and ``Age`` are separate members; members whose
-    values disagree in type are typed ``VARIANT``. Only the short list of names and
-    types reaches the driver.
+    ``root`` is the path of the document inside the variant (``$[0]`` for documents
+    parsed by ``recordflow.functions.strict_json``). One distributed pass: documents
+    are split into members, and each member's variant schemas are merged per name
+    with partial aggregation. Names are compared exactly, so ``age`` and ``Age`` are
+    separate members; members whose values disagree in type are typed ``VARIANT``.
+    Only the short list of names and types reaches the driver.
     """
-    members = docs.select(F.explode(F.try_variant_get(F.col(column), "$", "map<string,variant>")).alias("member", "value"))
+    members = docs.select(F.explode(F.try_variant_get(F.col(column), root, "map<string,variant>")).alias("member", "value"))
     merged = members.groupBy("member").agg(F.schema_of_variant_agg("value").alias("type")).orderBy("member")
     return [(row.member, _spark_type(row.type)) for row in merged.collect()]
 
 
+def documents_as_table(docs: DataFrame, column: str = "doc", root: str = "$") -> DataFrame:
+    """One column per top-level member of the documents in ``column``, typed by inference.
+
+    Columns come in alphabetical order, integers at 64 bits (see ``infer_members``).
+    Because ``age`` and ``Age`` are different members but Spark resolves column
+    names without regard to case, colliding names are made distinct by
+    ``distinct_names``. Documents that are not objects give rows of nulls.
+    """
+    members = infer_members(docs, column, root)
+    names = distinct_names([member for member, _ in members])
+    return docs.select(
+        *[
+            F.try_variant_get(F.col(column), _member_path(member, root), data_type).alias(name)
+            for (member, data_type), name in zip(members, names)
+        ]
+    )
+
+
 def load_table(spark: SparkSession, collection: Collection) -> DataFrame:
     """Scan a collection as a table without a given schema; columns and types are inferred.
 
-    Each top-level member becomes a column, in alphabetical order, with integers at
-    64 bits (see ``infer_members``). Because ``age`` and ``Age`` are different
-    members but Spark resolves column names without regard to case, colliding names
-    are made distinct by ``distinct_names``. Bind the result with
+    See ``documents_as_table``. Bind the result with
     ``recordflow.operators.as_records`` to get the user record.
     """
     if not collection.is_files:
         return spark.read.format(collection.format).options(**collection.options).load()
-    docs = load_documents(spark, collection)
-    members = infer_members(docs)
-    names = distinct_names([member for member, _ in members])
-    columns = [
-        F.try_variant_get(F.col("doc"), _member_path(member), data_type).alias(name)
-        for (member, data_type), name in zip(members, names)
-    ]
-    return docs.select(*columns)
+    return documents_as_table(load_documents(spark, collection))
 
 
-def _member_path(name: str) -> str:
+def _member_path(name: str, root: str = "$") -> str:
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    return f"{root}['{escaped}']"
 
 
 def load_documents(spark: SparkSession, collection: Collection, column: str = "doc") -> DataFrame:

@@ -30,7 +30,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     the same place again, without the sort a round-robin repartition would add; and
     unlike partitioning on the data, many equal rows are still spread evenly.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (such as Spark Connect) keep the scan as it is.
+        return df
+    if splits >= wanted:
         return df
     return df.repartition(2 * wanted, F.monotonically_increasing_id())

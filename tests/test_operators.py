@@ -239,8 +239,8 @@ NUMBER_SPELLINGS = [
 
 def test_age_kind_matches_python_reading(spark):
     from recordflow.functions.documents import age_kind
-    from tests import reference
+    from tests import brute_force
 
     docs = spark.createDataFrame([(b,) for b in NUMBER_SPELLINGS], "body STRING").withColumn("doc", strict_json(F.col("body")))
     got = [r.k for r in docs.select(age_kind(F.col("body"), F.col("doc")).alias("k")).collect()]
-    assert got == [reference.age_kind(b) for b in NUMBER_SPELLINGS]
+    assert got == [brute_force.age_kind(b) for b in NUMBER_SPELLINGS]

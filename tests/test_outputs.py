@@ -20,7 +20,7 @@ from recordflow.streaming.counts import hourly_saves, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.plans.snapshot import read_latest, read_snapshot
-from tests import reference
+from tests import brute_force
 from tests.conftest import data_dir
 
 
@@ -73,9 +73,9 @@ def test_export_partitions_by_collection_and_quarantines_the_rest(spark, odd_dir
     written = export_documents(spark, docs, target, quarantine)
     rows = stored_docs().to_pylist()
     want = Counter(
-        (r["doc_id"], r["coll"], r["saved_at"], reference.text_name(r["body"]), reference.held_age(r["body"]))
+        (r["doc_id"], r["coll"], r["saved_at"], brute_force.text_name(r["body"]), brute_force.held_age(r["body"]))
         for r in rows
-        if reference.held_age(r["body"]) is not None
+        if brute_force.held_age(r["body"]) is not None
     )
     assert Counter(tuple(r) for r in written.collect()) == want
     assert any(name.startswith("coll=") for name in os.listdir(target))
@@ -106,15 +106,15 @@ def test_resumed_ingestion_writes_each_row_once(spark, scratch):
     run()
     rows = table.to_pylist()
     want = Counter(
-        (r["doc_id"], r["coll"], r["saved_at"], reference.text_name(r["body"]), reference.held_age(r["body"]))
+        (r["doc_id"], r["coll"], r["saved_at"], brute_force.text_name(r["body"]), brute_force.held_age(r["body"]))
         for r in rows
-        if reference.held_age(r["body"]) is not None
+        if brute_force.held_age(r["body"]) is not None
     )
     assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
     quarantined = read_ingested(spark, f"{base}/documents", "quarantine")
     assert quarantined.columns == ["doc_id", "saved_at", "body"]
     assert Counter(tuple(r) for r in quarantined.collect()) == Counter(
-        (r["doc_id"], r["saved_at"], r["body"]) for r in rows if reference.held_age(r["body"]) is None
+        (r["doc_id"], r["saved_at"], r["body"]) for r in rows if brute_force.held_age(r["body"]) is None
     )
 
 
@@ -169,12 +169,12 @@ def test_upsert_never_replaces_with_older_and_is_idempotent(spark, scratch):
     assert [(r[0], r[3], r[4]) for r in first] == [("d1", "new", 2), ("d2", "b", 4), ("d3", "x", None)]
 
 
-def _relaxed_reference(text):
+def _relaxed_brute_force(text):
     """Read a pipeline text whose member names may be unquoted (a test-only approximation)."""
     if text is None:
         return False, None
     quoted = re.sub(r'([{,]\s*)([A-Za-z_$][A-Za-z0-9_$]*)\s*:', r'\1"\2":', text)
-    return reference.strict(quoted)
+    return brute_force.strict(quoted)
 
 
 def _valid_stages(value):
@@ -188,7 +188,7 @@ def _valid_stages(value):
             if not isinstance(ops, dict) or not ops:
                 return None
             for op, lit in ops.items():
-                if op not in ("$gt", "$gte", "$lt", "$lte", "$eq") or not reference.is_int_literal(lit):
+                if op not in ("$gt", "$gte", "$lt", "$lte", "$eq") or not brute_force.is_int_literal(lit):
                     return None
                 conditions.append((field, op, lit))
     return conditions
@@ -201,7 +201,7 @@ def test_run_match_requests_matches_brute_force(spark, odd_dir):
                "$lte": lambda a, b: a <= b, "$eq": lambda a, b: a == b}
     want = {}
     for req in requests:
-        ok, value = _relaxed_reference(req["pipeline"].strip() if req["pipeline"] else None)
+        ok, value = _relaxed_brute_force(req["pipeline"].strip() if req["pipeline"] else None)
         conditions = _valid_stages(value) if ok else None
         if conditions is None:
             want[req["request_id"]] = ("invalid", None)
@@ -210,7 +210,7 @@ def test_run_match_requests_matches_brute_force(spark, odd_dir):
         for doc in docs:
             if req["coll"] is not None and doc["coll"] != req["coll"]:
                 continue
-            if all((v := reference.held_age(doc["body"], f)) is not None and compare[op](v, lit) for f, op, lit in conditions):
+            if all((v := brute_force.held_age(doc["body"], f)) is not None and compare[op](v, lit) for f, op, lit in conditions):
                 n += 1
         want[req["request_id"]] = ("ok", n)
     got = run_match_requests(spark.read.schema(MATCH_REQUEST).parquet(f"{odd_dir}/match_requests.parquet"),
@@ -243,9 +243,9 @@ def test_ingestion_stopped_mid_stream_resumes_exactly_once(spark, scratch):
     ingest_documents(stream, f"{base}/documents", f"{base}/_checkpoint").awaitTermination()
     rows = table.to_pylist()
     want = Counter(
-        (r["doc_id"], r["coll"], r["saved_at"], reference.text_name(r["body"]), reference.held_age(r["body"]))
+        (r["doc_id"], r["coll"], r["saved_at"], brute_force.text_name(r["body"]), brute_force.held_age(r["body"]))
         for r in rows
-        if reference.held_age(r["body"]) is not None
+        if brute_force.held_age(r["body"]) is not None
     )
     assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
     assert read_ingested(spark, f"{base}/documents", "quarantine").count() == len(rows) - sum(want.values())

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
+from recordflow.streaming.ingest import ingest_documents, read_ingested, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.workspace import fresh_path
 
-TABLE_FILE = "member_docs.parquet"
+TABLE = "member_docs"
 
 
 def _stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_document_stream(spark, folder, TABLE_FILE, max_files_per_trigger)
+    return read_table_stream(spark, folder, TABLE, max_files_per_trigger)
 
 
 def _finish(*queries) -> None:

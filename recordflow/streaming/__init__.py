@@ -7,7 +7,7 @@ idempotent, so a replayed batch changes nothing.
 """
 
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
+from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
 
 __all__ = [
@@ -17,5 +17,6 @@ __all__ = [
     "latest_versions_stream",
     "read_document_stream",
     "read_ingested",
+    "read_table_stream",
     "young_counts",
 ]

@@ -16,6 +16,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from recordflow.plans.export import QUARANTINE_COLUMNS, USER_COLUMNS, classify_documents
 from recordflow.schemas import SAVED_DOCUMENT
+from recordflow.sources.tables import table_path
+from recordflow.workspace import is_dir
 
 USERS = "users"
 QUARANTINE = "quarantine"
@@ -51,6 +53,23 @@ def read_document_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the saved documents of stored table ``name`` in ``folder``.
+
+    A table stored as a folder of files is streamed from that folder; a table
+    stored as one file is streamed from its folder, picking that file by name.
+    """
+    path = table_path(folder, name)
+    if is_dir(spark, path):
+        return read_document_stream(spark, path, "*", max_files_per_trigger)
+    return read_document_stream(spark, folder, path.rsplit("/", 1)[-1], max_files_per_trigger)
+
+
 def trigger_options(mode: str, interval: str = "10 seconds") -> dict:
     """Keyword arguments for ``DataStreamWriter.trigger``: ``available_now``, ``once`` or a processing interval."""
     if mode == "available_now":

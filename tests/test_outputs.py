@@ -272,3 +272,11 @@ def test_watermarked_hours_drop_rows_after_their_hour_closed(spark, scratch):
     hourly_saves_watermarked(stream, f"{scratch}/hours", f"{scratch}/_hours", lateness="1 hour").awaitTermination()
     got = {(r.coll, r.window_start): r.n for r in spark.read.parquet(f"{scratch}/hours").collect()}
     assert got == {("crm.members", datetime(2026, 3, 1, 10)): 2, ("crm.members", datetime(2026, 3, 1, 11)): 1}
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, scratch):
+    split_into_files(stored_docs("sf0.001"), f"{scratch}/member_docs.parquet", 3)
+    from_folder = streams.stream_docs_to_users(spark, scratch)
+    from_file = streams.stream_docs_to_users(spark, small_dir)
+    assert Counter(map(tuple, from_folder.collect())) == Counter(map(tuple, from_file.collect()))
+    assert from_file.count() > 0

@@ -45,8 +45,13 @@ def stream_docs_to_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_collection_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the collection one input file per batch, so a stopped run resumes after its last committed batch."""
-    return ingest_to_users(spark, folder, fresh_path(spark, "resumable-export"), max_files_per_trigger=1)
+    """Export the collection in committed batches, so a stopped run resumes after its last committed batch.
+
+    A batch takes twice as many input files as the cluster has cores: enough to keep
+    every core busy, small enough that a restart repeats little work.
+    """
+    files_per_batch = 2 * spark.sparkContext.defaultParallelism
+    return ingest_to_users(spark, folder, fresh_path(spark, "resumable-export"), max_files_per_trigger=files_per_batch)
 
 
 def stream_young_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from recordflow.sources.collections import Collection, load_documents, load_tabl
 from recordflow.sources.memory import from_range, from_rdd, from_records, from_values
 from recordflow.sources.parquet import read_parquet, write_parquet
 
+# Users made up for these tests.
 MASKS = [("okame", 45), ("hyottoko", 19), ("okina", 37)]
 ANIMALS = [("bear", 10), ("rabbit", 5)]
 
@@ -152,7 +153,8 @@ def test_typed_match_reaches_the_scan(spark, scratch):
     assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,5)]" in plan
 
 
-# Irregular document bodies and the integer age each one holds (None when it holds none).
+# Irregular document bodies, made up for this test (many deliberately malformed), and the
+# integer age each one holds (None when it holds none).
 IRREGULAR = [
     ('{"name":"ok","age":7}', 7),
     ('  {"name":"ok","age":-7}\n', -7),
@@ -191,6 +193,7 @@ def test_held_age_on_irregular_documents(spark):
 
 
 def test_kinds_and_names(spark):
+    # Bodies made up for this test.
     rows = [('{"name":"\\u00e9"}', "object", "é"), ("[1]", "array", None), ('"s"', "string", None), ("12", "number", None),
             (" true ", "boolean", None), ("null", "null", None), ('{"name":5}', "object", None), ("nope", None, None)]
     docs = spark.createDataFrame([(b,) for b, _, _ in rows], "body STRING").withColumn("doc", strict_json(F.col("body")))
@@ -199,6 +202,7 @@ def test_kinds_and_names(spark):
 
 
 def test_relaxed_reading(spark):
+    # Bodies made up for this test, several of them deliberately malformed.
     rows = [
         ('{age: 7}', None, 7),
         ('{ name : "x" , age : 5 }', "x", 5),
@@ -228,7 +232,8 @@ def test_caller_functions(spark):
     assert udf_filter(users.where("age > 100"), lambda r: True).count() == 0
 
 
-# Bodies that spell a number or an age unusually; the kind of each must match the Python reading.
+# Bodies made up for this test that spell a number or an age unusually; the kind of each
+# must match the Python reading.
 NUMBER_SPELLINGS = [
     '{"age":99999999999999999999}', '{"age":-99999999999999999999}', '{"age":1e400}', '{"age":1E2}',
     '{"age":12345678901234567890123456789012345678901234567890}', '{"age":1.0e1}', '{"age":10000000000000000000.0}',

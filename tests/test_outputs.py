@@ -149,6 +149,7 @@ def test_streamed_counts_equal_batch_counts(spark, odd_dir, scratch):
 
 
 def test_upsert_never_replaces_with_older_and_is_idempotent(spark, scratch):
+    # Saves made up for this test.
     rows = [
         ("d1", "crm.members", "2026-01-01 10:00:00", '{"name":"old","age":1}'),
         ("d1", "crm.members", "2026-01-02 10:00:00", '{"name":"new","age":2}'),
@@ -256,6 +257,7 @@ def test_watermarked_hours_drop_rows_after_their_hour_closed(spark, scratch):
 
     from recordflow.streaming.counts import hourly_saves_watermarked
 
+    # Saves made up for this test.
     def save(hour, minute):
         return {"doc_id": f"d{hour}{minute}", "coll": "crm.members", "saved_at": datetime(2026, 3, 1, hour, minute), "body": "{}"}
 

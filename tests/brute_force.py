@@ -8,6 +8,7 @@ Infinity, nothing but white space around it.
 from __future__ import annotations
 
 import json
+import re
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -99,3 +100,47 @@ def age_kind(text, name="age"):
     if is_int_literal(age):
         return "integer" if INT_MIN <= age <= INT_MAX else "big_integer"
     return "fraction"
+
+
+MATCH_OPERATORS = {
+    "$gt": lambda a, b: a > b,
+    "$gte": lambda a, b: a >= b,
+    "$lt": lambda a, b: a < b,
+    "$lte": lambda a, b: a <= b,
+    "$eq": lambda a, b: a == b,
+}
+
+
+def relaxed(text):
+    """Read text whose member names may be unquoted identifiers (for texts without such patterns in strings)."""
+    if text is None:
+        return False, None
+    quoted = re.sub(r'([{,]\s*)([A-Za-z_$][A-Za-z0-9_$]*)\s*:', r'\1"\2":', text)
+    return strict(quoted)
+
+
+def match_conditions(text):
+    """The ``(field, op, literal)`` conditions of a stored stage list, or None when it is invalid."""
+    ok, value = relaxed(text.strip() if text is not None else None)
+    if not ok or not isinstance(value, list):
+        return None
+    conditions = []
+    for stage in value:
+        if not isinstance(stage, dict) or list(stage) != ["$match"] or not isinstance(stage["$match"], dict):
+            return None
+        for field, ops in stage["$match"].items():
+            if not isinstance(ops, dict) or not ops:
+                return None
+            for op, literal in ops.items():
+                if op not in MATCH_OPERATORS or not is_int_literal(literal):
+                    return None
+                conditions.append((field, op, literal))
+    return conditions
+
+
+def count_matches(conditions, bodies):
+    """How many bodies satisfy every condition, each field read as a held 32-bit integer."""
+    return sum(
+        all((v := held_age(body, f)) is not None and MATCH_OPERATORS[op](v, lit) for f, op, lit in conditions)
+        for body in bodies
+    )

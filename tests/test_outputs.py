@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 
 import pyarrow as pa
@@ -170,50 +169,17 @@ def test_upsert_never_replaces_with_older_and_is_idempotent(spark, scratch):
     assert [(r[0], r[3], r[4]) for r in first] == [("d1", "new", 2), ("d2", "b", 4), ("d3", "x", None)]
 
 
-def _relaxed_brute_force(text):
-    """Read a pipeline text whose member names may be unquoted (a test-only approximation)."""
-    if text is None:
-        return False, None
-    quoted = re.sub(r'([{,]\s*)([A-Za-z_$][A-Za-z0-9_$]*)\s*:', r'\1"\2":', text)
-    return brute_force.strict(quoted)
-
-
-def _valid_stages(value):
-    if not isinstance(value, list):
-        return None
-    conditions = []
-    for stage in value:
-        if not isinstance(stage, dict) or list(stage) != ["$match"] or not isinstance(stage["$match"], dict):
-            return None
-        for field, ops in stage["$match"].items():
-            if not isinstance(ops, dict) or not ops:
-                return None
-            for op, lit in ops.items():
-                if op not in ("$gt", "$gte", "$lt", "$lte", "$eq") or not brute_force.is_int_literal(lit):
-                    return None
-                conditions.append((field, op, lit))
-    return conditions
-
-
 def test_run_match_requests_matches_brute_force(spark, odd_dir):
     requests = pq.read_table(f"{odd_dir}/match_requests.parquet").to_pylist()
     docs = stored_docs().to_pylist()
-    compare = {"$gt": lambda a, b: a > b, "$gte": lambda a, b: a >= b, "$lt": lambda a, b: a < b,
-               "$lte": lambda a, b: a <= b, "$eq": lambda a, b: a == b}
     want = {}
     for req in requests:
-        ok, value = _relaxed_brute_force(req["pipeline"].strip() if req["pipeline"] else None)
-        conditions = _valid_stages(value) if ok else None
+        conditions = brute_force.match_conditions(req["pipeline"])
         if conditions is None:
             want[req["request_id"]] = ("invalid", None)
-            continue
-        n = 0
-        for doc in docs:
-            if req["coll"] is not None and doc["coll"] != req["coll"]:
-                continue
-            if all((v := brute_force.held_age(doc["body"], f)) is not None and compare[op](v, lit) for f, op, lit in conditions):
-                n += 1
-        want[req["request_id"]] = ("ok", n)
+        else:
+            scope = [d["body"] for d in docs if req["coll"] is None or d["coll"] == req["coll"]]
+            want[req["request_id"]] = ("ok", brute_force.count_matches(conditions, scope))
     got = run_match_requests(spark.read.schema(MATCH_REQUEST).parquet(f"{odd_dir}/match_requests.parquet"),
                              documents.saved_documents(spark, odd_dir).select("coll", "body"))
     assert {r.request_id: (r.status, r.n_matched) for r in got.collect()} == want

@@ -63,3 +63,65 @@ def test_strict_reading_agrees_with_python(spark, texts):
         for t in texts
     ]
     assert [tuple(r) for r in got] == want
+
+
+FIELDS = st.sampled_from(["age", "visits", "Age", "name"])
+OPERATORS = st.sampled_from(["$gt", "$gte", "$lt", "$lte", "$eq", "$eq", "$in", "$ne"])
+LITERALS = st.integers(min_value=-5, max_value=60) | st.sampled_from([2**31, 7.5, 5.0, "5", None, [1, 2]])
+
+
+@st.composite
+def pipelines(draw):
+    """A stored stage list made up for the test, sometimes invalid or spoiled on purpose."""
+    stages = []
+    for _ in range(draw(st.integers(min_value=0, max_value=3))):
+        if draw(st.integers(min_value=0, max_value=9)) == 0:
+            stages.append({"$group": {"_id": "$age"}})
+            continue
+        conditions = {
+            draw(FIELDS): {draw(OPERATORS): draw(LITERALS) for _ in range(draw(st.integers(min_value=0, max_value=2)))}
+            for _ in range(draw(st.integers(min_value=0, max_value=2)))
+        }
+        stages.append({"$match": conditions})
+    text = json.dumps(stages)
+    spoil = draw(st.sampled_from(["none", "none", "none", "unquote", "space", "truncate", "trail"]))
+    if spoil == "unquote":
+        text = text.replace('"$match"', "$match").replace('"age"', "age")
+    elif spoil == "space":
+        text = f"  {text} \n"
+    elif spoil == "truncate" and len(text) > 1:
+        text = text[:-1]
+    elif spoil == "trail":
+        text += " ]"
+    return text
+
+
+# Documents made up for the test, with usable and unusable ages and visit counts.
+MATCH_DOCUMENTS = [
+    ("crm.members", '{"name":"a","age":4}'), ("crm.members", '{"name":"b","age":5,"visits":100}'),
+    ("crm.members", '{"name":"c","age":9}'), ("crm.members", '{"name":"d","age":"7"}'),
+    ("shop.accounts", '{"name":"e","age":10}'), ("shop.accounts", '{"name":"f","age":42,"visits":7}'),
+    ("shop.accounts", '{"name":"g","Age":3}'), ("shop.accounts", '{"name":"h","age":7.0}'),
+    ("club.guests", '{"age":60}'), ("club.guests", '{name:"i",age:6}'), ("club.guests", ""),
+    ("club.guests", '{"age":-1}'), ("club.guests", '{"age":2147483647}'), ("crm.members", '{"age":1,"age":2}'),
+]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.tuples(st.sampled_from([None, "crm.members", "club.guests", "nowhere.empty"]), pipelines()), min_size=5, max_size=25))
+def test_stored_requests_agree_with_python(spark, requests):
+    from recordflow.plans.match import run_match_requests
+
+    rows = [(i, coll, text) for i, (coll, text) in enumerate(requests)]
+    request_df = spark.createDataFrame(rows, "request_id BIGINT, coll STRING, pipeline STRING")
+    docs = spark.createDataFrame(MATCH_DOCUMENTS, "coll STRING, body STRING")
+    got = {r.request_id: (r.status, r.n_matched) for r in run_match_requests(request_df, docs).collect()}
+    want = {}
+    for i, coll, text in rows:
+        conditions = brute_force.match_conditions(text)
+        if conditions is None:
+            want[i] = ("invalid", None)
+        else:
+            scope = [body for c, body in MATCH_DOCUMENTS if coll is None or c == coll]
+            want[i] = ("ok", brute_force.count_matches(conditions, scope))
+    assert got == want

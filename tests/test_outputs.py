@@ -248,3 +248,19 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, small_dir, scratch):
     from_file = streams.stream_docs_to_users(spark, small_dir)
     assert Counter(map(tuple, from_folder.collect())) == Counter(map(tuple, from_file.collect()))
     assert from_file.count() > 0
+
+
+def test_running_counts_survive_a_restart(spark, odd_dir, scratch):
+    paths = split_into_files(stored_docs(), f"{scratch}/all", 4)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    for path in paths[:2]:
+        os.link(path, f"{source}/{os.path.basename(path)}")
+    young_counts(read_document_stream(spark, source, "*.parquet", 1), f"{scratch}/young", f"{scratch}/_young").awaitTermination()
+    for path in paths[2:]:
+        os.link(path, f"{source}/{os.path.basename(path)}")
+    young_counts(read_document_stream(spark, source, "*.parquet", 1), f"{scratch}/young", f"{scratch}/_young").awaitTermination()
+    schema = "coll STRING, n_young BIGINT, n_rows BIGINT"
+    got = {r.coll: (r.n_young, r.n_rows) for r in read_snapshot(spark, f"{scratch}/young", schema).collect()}
+    want = {r.coll: (r.n_young, r.n_rows) for r in documents.young_docs_per_collection(spark, odd_dir).collect()}
+    assert got == want

@@ -8,12 +8,13 @@ from recordflow.sources.collections import (
     read_collection,
     save_documents,
 )
-from recordflow.sources.memory import from_range, from_rdd, from_records, from_values
+from recordflow.sources.memory import distribute_arrow, from_range, from_rdd, from_records, from_values
 from recordflow.sources.parquet import read_parquet, write_parquet
 from recordflow.sources.tables import read_table
 
 __all__ = [
     "Collection",
+    "distribute_arrow",
     "documents_as_table",
     "from_range",
     "from_rdd",

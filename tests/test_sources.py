@@ -64,3 +64,13 @@ def test_spread_leaves_well_split_tables_alone(spark):
     spread_out = spread(few)
     assert spread_out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+
+def test_cli_finds_jobs_by_name():
+    from recordflow.cli import find_job
+    from recordflow.jobs import documents
+
+    assert find_job("documents.latest_doc_versions") is documents.latest_doc_versions
+    for bad in ["nope.x", "documents", "documents.nope", "os.system"]:
+        with pytest.raises(ValueError):
+            find_job(bad)

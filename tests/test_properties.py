@@ -48,7 +48,7 @@ def bodies(draw):
     return text
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(bodies(), min_size=20, max_size=60))
 def test_strict_reading_agrees_with_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "body STRING").withColumn("doc", strict_json(F.col("body")))
@@ -107,7 +107,7 @@ MATCH_DOCUMENTS = [
 ]
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(st.tuples(st.sampled_from([None, "crm.members", "club.guests", "nowhere.empty"]), pipelines()), min_size=5, max_size=25))
 def test_stored_requests_agree_with_python(spark, requests):
     from recordflow.plans.match import run_match_requests

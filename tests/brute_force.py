@@ -144,3 +144,58 @@ def count_matches(conditions, bodies):
         all((v := held_age(body, f)) is not None and MATCH_OPERATORS[op](v, lit) for f, op, lit in conditions)
         for body in bodies
     )
+
+
+def quote_names(text: str) -> str:
+    """Quote unquoted member names (identifiers followed by a colon) outside strings."""
+    out = []
+    i, n = 0, len(text)
+    in_string = False
+    while i < n:
+        c = text[i]
+        if in_string:
+            out.append(c)
+            if c == "\\" and i + 1 < n:
+                out.append(text[i + 1])
+                i += 2
+                continue
+            in_string = c != '"'
+            i += 1
+            continue
+        if c == '"':
+            in_string = True
+            out.append(c)
+            i += 1
+            continue
+        if c.isalpha() or c in "_$":
+            j = i
+            while j < n and (text[j].isalnum() or text[j] in "_$"):
+                j += 1
+            k = j
+            while k < n and text[k] in " \t\n\r":
+                k += 1
+            word = text[i:j]
+            out.append(f'"{word}"' if k < n and text[k] == ":" else word)
+            i = j
+            continue
+        out.append(c)
+        i += 1
+    return "".join(out)
+
+
+def relaxed_user(text):
+    """``(name, age)`` of a body read as one object whose member names may be unquoted; last repeat wins."""
+    if text is None:
+        return None, None
+    try:
+        value = json.loads(quote_names(text), parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return None, None
+    if not isinstance(value, dict):
+        return None, None
+    name = value.get("name")
+    age = value.get("age", _MISSING)
+    return (
+        name if isinstance(name, str) else None,
+        age if is_int_literal(age) and INT_MIN <= age <= INT_MAX else None,
+    )

@@ -7,7 +7,7 @@ import json
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from recordflow.functions.documents import age_kind, held_int, json_kind, strict_json, text_member
+from recordflow.functions.documents import age_kind, held_int, json_kind, relaxed_user, strict_json, text_member
 from tests import brute_force
 
 NAMES = st.sampled_from(["age", "name", "Age", "a", "b", "né", "x y"])
@@ -57,12 +57,20 @@ def test_strict_reading_agrees_with_python(spark, texts):
         age_kind(F.col("body"), F.col("doc")).alias("age_kind"),
         held_int("doc", "age").alias("age"),
         text_member("doc", "name").alias("name"),
+        relaxed_user(F.col("body")).alias("relaxed"),
     ).collect()
     want = [
-        (brute_force.kind(t), brute_force.age_kind(t), brute_force.held_age(t), brute_force.text_name(t))
+        (
+            brute_force.kind(t),
+            brute_force.age_kind(t),
+            brute_force.held_age(t),
+            brute_force.text_name(t),
+            brute_force.relaxed_user(t),
+        )
         for t in texts
     ]
-    assert [tuple(r) for r in got] == want
+    got = [(r.kind, r.age_kind, r.age, r.name, (r.relaxed.name, r.relaxed.age)) for r in got]
+    assert got == want
 
 
 FIELDS = st.sampled_from(["age", "visits", "Age", "name"])

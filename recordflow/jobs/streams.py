@@ -20,8 +20,8 @@ from recordflow.workspace import fresh_path
 TABLE = "member_docs"
 
 
-def _stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_table_stream(spark, folder, TABLE, max_files_per_trigger)
+def _stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
+    return read_table_stream(spark, folder, TABLE, max_files_per_trigger, spread_single_file=spread)
 
 
 def _finish(*queries) -> None:
@@ -57,7 +57,7 @@ def resume_collection_export(spark: SparkSession, folder: str) -> DataFrame:
 def stream_young_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-collection counts of all saves and of saves younger than ten."""
     base = fresh_path(spark, "young-counts")
-    _finish(young_counts(_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoint"))
+    _finish(young_counts(_stream(spark, folder, spread=True), f"{base}/counts", f"{base}/_checkpoint"))
     return read_snapshot(spark, f"{base}/counts", "coll STRING, n_young BIGINT, n_rows BIGINT")
 
 

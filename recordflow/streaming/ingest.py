@@ -58,16 +58,24 @@ def read_table_stream(
     folder: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    spread_single_file: bool = False,
 ) -> DataFrame:
     """Stream the saved documents of stored table ``name`` in ``folder``.
 
-    A table stored as a folder of files is streamed from that folder; a table
-    stored as one file is streamed from its folder, picking that file by name.
+    A table stored as a folder of files is streamed from that folder, and each
+    batch of files splits across tasks by itself. A table stored as one file is
+    streamed from its folder, picking that file by name; such a batch is a single
+    task, so with ``spread_single_file`` its rows are spread over the cluster's
+    cores for per-row work such as parsing (a replayed batch reads the same rows in
+    the same order, so the spread repeats exactly).
     """
     path = table_path(folder, name)
     if is_dir(spark, path):
         return read_document_stream(spark, path, "*", max_files_per_trigger)
-    return read_document_stream(spark, folder, path.rsplit("/", 1)[-1], max_files_per_trigger)
+    stream = read_document_stream(spark, folder, path.rsplit("/", 1)[-1], max_files_per_trigger)
+    if spread_single_file:
+        return stream.repartition(2 * spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def trigger_options(mode: str, interval: str = "10 seconds") -> dict:

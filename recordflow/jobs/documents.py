@@ -22,7 +22,7 @@ from recordflow.functions.documents import (
     text_member,
 )
 from recordflow.operators.binding import documents_to_records, parsed_to_records
-from recordflow.operators.versions import latest_versions
+from recordflow.operators.versions import latest_versions, version_history
 from recordflow.plans.export import classify_documents, export_documents
 from recordflow.plans.match import match_pipeline, run_match_requests as run_requests
 from recordflow.plans.snapshot import read_snapshot, upsert_latest
@@ -82,6 +82,16 @@ def latest_doc_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("doc_id", "coll", "saved_at", "body", F.col("n_versions").cast("bigint"))
 
 
+def doc_versions_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's distinct versions in save order, with when each became and stopped being current.
+
+    For auditing edits and late saves: ``version`` numbers a document's versions by
+    ``(saved_at, body)``, ``valid_to`` is the next version's ``saved_at`` (null for the
+    current one). A very hot document is split across tasks, not held in one.
+    """
+    return version_history(saved_documents(spark, folder))
+
+
 DROP_REDELIVERED_DOCS_SQL = "SELECT DISTINCT doc_id, coll, saved_at, body FROM member_docs"
 
 

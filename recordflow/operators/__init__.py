@@ -4,7 +4,7 @@ from recordflow.operators.binding import as_records, bind_with_rejects, document
 from recordflow.operators.grouping import count_rows, group_by_key, reduce_sum
 from recordflow.operators.records import first_row, key_by, map_values
 from recordflow.operators.udfs import udf_filter, udf_map, udf_reduce
-from recordflow.operators.versions import latest_versions
+from recordflow.operators.versions import latest_versions, version_history
 
 __all__ = [
     "as_records",
@@ -20,4 +20,5 @@ __all__ = [
     "udf_filter",
     "udf_map",
     "udf_reduce",
+    "version_history",
 ]

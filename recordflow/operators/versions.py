@@ -14,7 +14,9 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from recordflow.workspace import shared_dir
 
 
 def latest_versions(
@@ -36,3 +38,62 @@ def latest_versions(
     if count_versions:
         columns.append(F.col(count_versions))
     return latest.select(*columns)
+
+
+def version_history(
+    df: DataFrame,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Every distinct version of every key in save order, with the span it was current.
+
+    Returns the key, the ``carry`` columns, ``version`` (1 for the first save), ``time``
+    renamed ``valid_from``, ``valid_to`` (the next version's time, null for the
+    current one), ``is_current`` and the body.
+
+    A window over each key would put a very hot key in one task. Instead the
+    distinct versions are range-partitioned on ``(key, time, body)``, which cuts a
+    hot key's versions into consecutive chunks of about equal size, one per range
+    partition. Positions and successors are computed within each ``(key, chunk)``,
+    and a small table with one row per chunk (its first time and its size) supplies
+    the successor of each chunk's last version and the count of earlier versions.
+
+    Range boundaries come from sampling, so the chunked versions are checkpointed
+    once (to the shared checkpoint folder) and both uses read the same chunks.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry])
+    ranged = versions.repartitionByRange(n, key, time, body).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(time, body)
+    local = ranged.select(
+        key, "_chunk", *carry, time, body,
+        F.lead(time).over(in_chunk).alias("_next"),
+        F.row_number().over(in_chunk).alias("_position"),
+    )
+    chunks = ranged.groupBy(key, "_chunk").agg(
+        F.min(F.struct(time, body)).getField(time).alias("_first"),
+        F.count(F.lit(1)).alias("_size"),
+    )
+    across = Window.partitionBy(key).orderBy("_chunk")
+    bounds = chunks.select(
+        key,
+        "_chunk",
+        F.lead("_first").over(across).alias("_next_chunk"),
+        F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_chunk"))
+    return local.join(bounds, [key, "_chunk"]).select(
+        key,
+        *carry,
+        (F.col("_before") + F.col("_position")).cast("bigint").alias("version"),
+        F.col(time).alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        body,
+    )

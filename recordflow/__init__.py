@@ -14,6 +14,7 @@ Packages:
 * ``recordflow.streaming`` – Structured Streaming jobs with checkpointed, exactly-once sinks.
 * ``recordflow.jobs``      – runnable jobs, each a function of ``(spark, folder)`` that reads
   the stored tables in ``folder`` and returns its result DataFrame.
+* ``recordflow.cli``       – runs one job from the command line and writes its result.
 """
 
 __version__ = "0.1.0"

@@ -17,12 +17,18 @@ from pyspark.sql.types import StructType
 
 
 def udf_filter(df: DataFrame, predicate: Callable[[Row], object]) -> DataFrame:
-    """Keep the rows for which ``predicate(record)`` is true; the record is a ``Row`` of all columns."""
+    """Keep the rows for which ``predicate(record)`` is true; the record is a ``Row`` of all columns.
+
+    A result of ``None`` counts as false, as a null condition does in SQL.
+    """
     names = df.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mask = [predicate(Row(**record)) is True for record in batch.to_pylist()]
+            mask = []
+            for record in batch.to_pylist():
+                verdict = predicate(Row(**record))
+                mask.append(verdict is not None and bool(verdict))
             yield batch.filter(pa.array(mask, type=pa.bool_()))
 
     return df.select(*names).mapInArrow(keep, df.schema)

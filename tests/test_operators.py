@@ -230,6 +230,10 @@ def test_caller_functions(spark):
     pairs = udf_map(users, lambda r: (r.age, r.name), "key INT, value STRING")
     assert sorted(map(tuple, pairs.collect()), key=repr) == sorted([(4, "a"), (None, "b"), (12, None), (9, "d")], key=repr)
     assert udf_filter(users.where("age > 100"), lambda r: True).count() == 0
+    import numpy as np
+
+    assert udf_filter(users, lambda r: np.bool_(r.age is not None and r.age > 10)).count() == 1
+    assert udf_filter(users, lambda r: None).count() == 0
 
 
 # Bodies made up for this test that spell a number or an age unusually; the kind of each

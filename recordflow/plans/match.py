@@ -25,6 +25,9 @@ MATCH_OPERATORS = ("$gt", "$gte", "$lt", "$lte", "$eq")
 
 # Requests are joined to documents by broadcasting them when there are at most this many.
 MAX_BROADCAST_REQUESTS = 100_000
+# Fields named by requests are read by direct path when there are at most this many;
+# beyond that every integer member of a document is read into a map instead.
+MAX_DIRECT_FIELDS = 64
 
 
 def _compare(value: Column, operator: str | Column, literal: Column | int) -> Column:
@@ -146,6 +149,13 @@ def parse_match_requests(requests: DataFrame, pipeline: str = "pipeline") -> Dat
     return requests.withColumn("valid", valid).withColumn("conditions", F.when(valid, conditions))
 
 
+def integer_members(doc: Column | str) -> Column:
+    """``MAP<STRING, INT>`` of a parsed document's top-level members that hold 32-bit integer literals."""
+    members = F.try_variant_get(F.col(doc) if isinstance(doc, str) else doc, "$[0]", "map<string,variant>")
+    ints = F.map_filter(members, lambda _k, v: F.schema_of_variant(v) == "BIGINT")
+    return F.map_filter(F.transform_values(ints, lambda _k, v: F.try_variant_get(v, "$", "int")), lambda _k, v: v.isNotNull())
+
+
 def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Count, for every stored request, the documents of its collection that match it.
 
@@ -154,7 +164,8 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     ``status`` (``ok`` or ``invalid``) and ``n_matched`` (null when invalid).
 
     The request table is small and its size is checked. Only the fields its valid
-    requests name are read from each document, by direct path; documents are then
+    requests name are read from each document, by direct path (or, when requests
+    name very many fields, all integer members are read into a map); documents are then
     reduced to ``(coll, field values, count)`` with map-side partial aggregation, so
     repeated shapes (and a very hot document) collapse before anything is joined.
     Each shape is paired with the requests of its collection and with the requests
@@ -166,14 +177,20 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     small = active.limit(MAX_BROADCAST_REQUESTS + 1).count() <= MAX_BROADCAST_REQUESTS
     if small:
         active = F.broadcast(active)
-    names = sorted(r.field for r in active.select(F.explode("conditions.field").alias("field")).distinct().collect())
+    named = active.select(F.explode("conditions.field").alias("field")).distinct()
+    names = sorted(r.field for r in named.limit(MAX_DIRECT_FIELDS + 1).collect())
 
     parsed = parse_documents(documents.select("coll", "body"), "body", "_doc")
-    read = [held_int("_doc", name).alias(f"_f{i}") for i, name in enumerate(names)]
-    shapes = parsed.groupBy("coll", *read).agg(F.count(F.lit(1)).alias("cnt"))
-    values = F.create_map(*[part for i, name in enumerate(names) for part in (F.lit(name), F.col(f"_f{i}"))])
-    if not names:
-        values = values.cast("map<string,int>")
+    if len(names) <= MAX_DIRECT_FIELDS:
+        read = [held_int("_doc", name).alias(f"_f{i}") for i, name in enumerate(names)]
+        shapes = parsed.groupBy("coll", *read).agg(F.count(F.lit(1)).alias("cnt"))
+        values = F.create_map(*[part for i, name in enumerate(names) for part in (F.lit(name), F.col(f"_f{i}"))])
+        if not names:
+            values = values.cast("map<string,int>")
+    else:
+        entries = F.array_sort(F.map_entries(F.coalesce(integer_members("_doc"), F.create_map().cast("map<string,int>"))))
+        shapes = parsed.groupBy("coll", entries.alias("_entries")).agg(F.count(F.lit(1)).alias("cnt"))
+        values = F.map_from_entries("_entries")
     scoped = shapes.select(
         F.explode(F.array(F.col("coll"), F.lit(None).cast("string"))).alias("scope"), values.alias("fields"), "cnt"
     )

@@ -264,3 +264,14 @@ def test_running_counts_survive_a_restart(spark, odd_dir, scratch):
     got = {r.coll: (r.n_young, r.n_rows) for r in read_snapshot(spark, f"{scratch}/young", schema).collect()}
     want = {r.coll: (r.n_young, r.n_rows) for r in documents.young_docs_per_collection(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_match_requests_naming_many_fields_use_the_member_map(spark, odd_dir, monkeypatch):
+    import recordflow.plans.match as match
+
+    requests = spark.read.schema(MATCH_REQUEST).parquet(f"{odd_dir}/match_requests.parquet")
+    docs = documents.saved_documents(spark, odd_dir).select("coll", "body")
+    direct = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
+    monkeypatch.setattr(match, "MAX_DIRECT_FIELDS", 0)
+    through_map = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
+    assert through_map == direct

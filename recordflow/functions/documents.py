@@ -31,6 +31,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 # JSON's four white-space characters: space, tab, line feed, carriage return.
 _FIRST_CHAR = r"(?s)^[ \t\n\r]*(.)"
 
+# Tokens of a body: whole string literals, or an unquoted member name with the
+# character before it and the colon after it. Strings are matched first so that
+# text inside them is never taken for a name; possessive quantifiers keep the
+# regex engine from backtracking (and from deep recursion on long strings).
+_STRING_OR_BARE_NAME = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{,][ \t\n\r]*+[^ \t\n\r"{}\[\],:]++[ \t\n\r]*+:'
+# An unquoted member name must be an identifier: a letter, _ or $, then letters, digits, _ or $.
+_IDENTIFIER_NAME = r"^[{,][ \t\n\r]*[\p{L}_$][\p{L}\p{N}_$]*[ \t\n\r]*:$"
+
 # Relaxed reading accepts unquoted member names but no other extension of JSON.
 RELAXED_JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
@@ -164,16 +172,21 @@ def member_count(doc: Column | str) -> Column:
 def relaxed_user(text: Column | str) -> Column:
     """``STRUCT<name STRING, age INT>`` read from a body whose member names may be unquoted.
 
-    The body must be one JSON object with white space around it allowed; when a name
-    repeats, its last occurrence counts. ``name`` is kept only when it is a JSON string
-    and ``age`` only when it is an integer literal within 32 bits. Anything else gives
-    nulls. As in ``strict_json``, a hash of the body placed after it detects trailing text.
+    The body must be one JSON object with white space around it allowed; unquoted
+    member names must be identifiers; when a name repeats, its last occurrence
+    counts. ``name`` is kept only when it is a JSON string and ``age`` only when it is
+    an integer literal within 32 bits. Anything else gives nulls. As in
+    ``strict_json``, a hash of the body placed after it detects trailing text.
+    Spark's parser accepts some unquoted names that are not identifiers (``1a``,
+    ``a-b``), so those are looked for in the text first.
     """
     text = _col(text)
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"s":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(wrapped, "d STRUCT<name: VARIANT, age: VARIANT>, s BIGINT", RELAXED_JSON_OPTIONS)
-    ok = parsed.getField("s") == seal
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_BARE_NAME), 0)
+    bad_name = F.exists(tokens, lambda t: ~t.startswith('"') & ~t.rlike(_IDENTIFIER_NAME))
+    ok = (parsed.getField("s") == seal) & ~bad_name
     name = parsed.getField("d").getField("name")
     age = parsed.getField("d").getField("age")
     return F.struct(

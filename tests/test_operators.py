@@ -215,6 +215,10 @@ def test_relaxed_reading(spark):
         ('[{"age": 7}]', None, None),
         ('{"name":"x"', None, None),
         ("", None, None),
+        ("{1a: 5, age: 3}", None, None),
+        ("{a-b: 1, age: 3}", None, None),
+        ("{$x: 1, _y: 2, né: 3, age: 4}", None, 4),
+        ('{name: "a, b: c", age: 5}', "a, b: c", 5),
     ]
     docs = spark.createDataFrame([(b,) for b, _, _ in rows], "body STRING")
     got = docs.select(relaxed_user(F.col("body")).alias("u")).collect()
@@ -253,3 +257,16 @@ def test_age_kind_matches_python_reading(spark):
     docs = spark.createDataFrame([(b,) for b in NUMBER_SPELLINGS], "body STRING").withColumn("doc", strict_json(F.col("body")))
     got = [r.k for r in docs.select(age_kind(F.col("body"), F.col("doc")).alias("k")).collect()]
     assert got == [brute_force.age_kind(b) for b in NUMBER_SPELLINGS]
+
+
+def test_relaxed_reading_of_long_strings(spark):
+    # Bodies made up for this test: long string values, one with many escapes,
+    # and a non-identifier name after a long string.
+    rows = [
+        ('{name: "x", notes: "' + "word, other: " * 20000 + '", age: 4}', "x", 4),
+        ('{name: "y", notes: "' + '\\"\\u00e9' * 20000 + '", age: 5}', "y", 5),
+        ('{name: "z", notes: "' + "a" * 50000 + '", 1a: 2, age: 6}', None, None),
+    ]
+    docs = spark.createDataFrame([(b,) for b, _, _ in rows], "body STRING")
+    got = docs.select(relaxed_user(F.col("body")).alias("u")).collect()
+    assert [(r.u.name, r.u.age) for r in got] == [(n, a) for _, n, a in rows]

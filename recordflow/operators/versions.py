@@ -28,7 +28,10 @@ def latest_versions(
     count_versions: str | None = "n_versions",
 ) -> DataFrame:
     """One row per ``key``: the current version's columns and, optionally, how many versions it had."""
-    versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry])
+    if carry:
+        versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry])
+    else:
+        versions = df.select(key, time, body).distinct()
     winner = F.max(F.struct(F.col(time), F.col(body), *[F.col(c) for c in carry])).alias("_win")
     aggregates = [winner]
     if count_versions:
@@ -97,3 +100,29 @@ def version_history(
         valid_to.isNull().alias("is_current"),
         body,
     )
+
+
+def stale_rows(
+    snapshot: DataFrame,
+    history: DataFrame,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+) -> DataFrame:
+    """Rows of a keyed snapshot that a newer save in ``history`` would replace.
+
+    ``snapshot`` holds one row per key with its ``time`` and ``body``; ``history`` is
+    the save history. A snapshot row is stale when the key's current version in the
+    history is greater by ``(time, body)``. Returns the snapshot row's columns plus
+    ``newer_saved_at``, the time of that current version.
+
+    The history is first reduced to one current version per key (see
+    ``latest_versions``, which spreads a hot key), so the join that follows has one
+    row per key on each side and no key can dominate a task.
+    """
+    current = latest_versions(history.select(key, time, body), key, time, body, carry=(), count_versions=None)
+    newer = current.select(key, F.struct(time, body).alias("_newest"))
+    joined = snapshot.join(newer, key)
+    return joined.where(F.col("_newest") > F.struct(F.col(time), F.col(body))).select(
+        *snapshot.columns, F.col("_newest").getField(time).alias(f"newer_{time}")
+    )

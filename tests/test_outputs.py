@@ -275,3 +275,25 @@ def test_match_requests_naming_many_fields_use_the_member_map(spark, odd_dir, mo
     monkeypatch.setattr(match, "MAX_DIRECT_FIELDS", 0)
     through_map = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
     assert through_map == direct
+
+
+def test_stale_rows_are_those_a_newer_save_replaces(spark):
+    from recordflow.operators.versions import stale_rows
+
+    # Snapshot rows and saves made up for this test.
+    snapshot = spark.createDataFrame(
+        [("d1", "2026-01-02 00:00:00", "b"), ("d2", "2026-01-02 00:00:00", "b"), ("d3", "2026-01-02 00:00:00", "b")],
+        "doc_id STRING, saved_at STRING, body STRING",
+    ).withColumn("saved_at", F.col("saved_at").cast("timestamp_ntz"))
+    history = spark.createDataFrame(
+        [
+            ("d1", "2026-01-03 00:00:00", "a"),
+            ("d2", "2026-01-02 00:00:00", "c"),
+            ("d3", "2026-01-01 00:00:00", "z"),
+            ("d3", "2026-01-02 00:00:00", "b"),
+            ("d4", "2026-01-05 00:00:00", "a"),
+        ],
+        "doc_id STRING, saved_at STRING, body STRING",
+    ).withColumn("saved_at", F.col("saved_at").cast("timestamp_ntz"))
+    got = sorted((r.doc_id, str(r.newer_saved_at)) for r in stale_rows(snapshot, history).collect())
+    assert got == [("d1", "2026-01-03 00:00:00"), ("d2", "2026-01-02 00:00:00")]

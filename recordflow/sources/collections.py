@@ -72,19 +72,25 @@ def distinct_names(names: list[str]) -> list[str]:
     """Make column names unique without regard to case, as Spark's default resolution needs.
 
     In each group of names equal but for case, the all-lower-case spelling (or else
-    the first) keeps its name and the others get a numbered suffix: ``age``, ``Age_2``.
+    the first) keeps its name and the others get the lowest numbered suffix not
+    already taken: ``age``, ``Age_2``.
     """
     groups: dict[str, list[str]] = {}
     for name in names:
         groups.setdefault(name.lower(), []).append(name)
+    taken = {name.lower() for name in names}
     renamed = {}
     for lowered, spellings in groups.items():
         keeper = lowered if lowered in spellings else spellings[0]
         number = 2
         for spelling in spellings:
-            if spelling != keeper:
-                renamed[spelling] = f"{spelling}_{number}"
+            if spelling == keeper:
+                continue
+            while f"{spelling}_{number}".lower() in taken:
                 number += 1
+            renamed[spelling] = f"{spelling}_{number}"
+            taken.add(renamed[spelling].lower())
+            number += 1
     return [renamed.get(name, name) for name in names]
 
 

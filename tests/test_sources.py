@@ -43,6 +43,7 @@ def test_empty_collection_reads_as_empty(spark, scratch):
 def test_distinct_names_keeps_lower_case_spelling():
     assert distinct_names(["Age", "age", "name", "NAME", "Name"]) == ["Age_2", "age", "name", "NAME_2", "Name_3"]
     assert distinct_names(["B", "a"]) == ["B", "a"]
+    assert distinct_names(["Age", "Age_2", "age"]) == ["Age_3", "Age_2", "age"]
 
 
 def test_fresh_paths_live_under_the_shared_folder(spark):

@@ -55,9 +55,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _member_path(name: str, prefix: str = "$") -> str:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"{prefix}['{escaped}']"
+def member_path(name: str, prefix: str = "$") -> str | None:
+    """A variant path to member ``name`` below ``prefix``, or None when no path can name it.
+
+    Bracketed names are taken literally, quoted with ``'`` or ``"``; a name holding
+    both quote characters has no path and is read through a map instead.
+    """
+    if "'" not in name:
+        return f"{prefix}['{name}']"
+    if '"' not in name:
+        return f'{prefix}["{name}"]'
+    return None
+
+
+def variant_member(value: Column, name: str, prefix: str = "$", data_type: str = "variant") -> Column:
+    """Member ``name`` of the object at ``prefix`` in ``value``, as ``data_type``; null when absent."""
+    path = member_path(name, prefix)
+    if path is not None:
+        return F.try_variant_get(value, path, data_type)
+    members = F.try_variant_get(value, prefix, "map<string,variant>")
+    return F.try_variant_get(F.try_element_at(members, F.lit(name)), "$", data_type)
 
 
 def strict_json(text: Column | str) -> Column:
@@ -117,7 +134,7 @@ def is_object(text: Column | str, doc: Column | str) -> Column:
 
 def member(doc: Column | str, name: str) -> Column:
     """The member named exactly ``name`` of an object, as ``VARIANT``; null when absent or not an object."""
-    return F.try_variant_get(_col(doc), _member_path(name, "$[0]"), "variant")
+    return variant_member(_col(doc), name, "$[0]")
 
 
 def held_int(doc: Column | str, name: str = "age") -> Column:
@@ -148,7 +165,8 @@ def age_kind(text: Column | str, doc: Column | str, name: str = "age") -> Column
     text = _col(text)
     value = member(doc, name)
     schema = F.schema_of_variant(value)
-    raw = F.get_json_object(text, _member_path(name))
+    raw_path = member_path(name)
+    raw = F.get_json_object(text, raw_path) if raw_path else F.lit(None).cast("string")
     return (
         F.when(~is_object(text, doc), "not_object")
         .when(value.isNull(), "missing")

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from recordflow.functions.documents import variant_member
 from recordflow.workspace import path_exists
 
 
@@ -128,7 +129,7 @@ def documents_as_table(docs: DataFrame, column: str = "doc", root: str = "$") ->
     names = distinct_names([member for member, _ in members])
     return docs.select(
         *[
-            F.try_variant_get(F.col(column), _member_path(member, root), data_type).alias(name)
+            variant_member(F.col(column), member, root, data_type).alias(name)
             for (member, data_type), name in zip(members, names)
         ]
     )
@@ -145,11 +146,6 @@ def load_table(spark: SparkSession, collection: Collection) -> DataFrame:
     return documents_as_table(load_documents(spark, collection))
 
 
-def _member_path(name: str, root: str = "$") -> str:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"{root}['{escaped}']"
-
-
 def load_documents(spark: SparkSession, collection: Collection, column: str = "doc") -> DataFrame:
     """Scan a collection as raw schemaless documents: one ``VARIANT`` column per stored document."""
     return (

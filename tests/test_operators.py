@@ -270,3 +270,19 @@ def test_relaxed_reading_of_long_strings(spark):
     docs = spark.createDataFrame([(b,) for b, _, _ in rows], "body STRING")
     got = docs.select(relaxed_user(F.col("body")).alias("u")).collect()
     assert [(r.u.name, r.u.age) for r in got] == [(n, a) for _, n, a in rows]
+
+
+def test_members_with_quotes_and_backslashes_in_their_names(spark):
+    from recordflow.sources.collections import documents_as_table
+
+    # A body made up for this test whose member names hold quotes, a backslash and a bracket.
+    body = '{"it\'s": 5, "a\\"b\'c": 6, "x\\\\y": 7, "a]b": 8}'
+    docs = spark.createDataFrame([(body,), ('{"it\'s": 9}',)], "body STRING").withColumn("doc", strict_json(F.col("body")))
+    names = ["it's", "a\"b'c", "x\\y", "a]b"]
+    got = docs.select(*[held_int("doc", n).alias(f"c{i}") for i, n in enumerate(names)]).collect()
+    assert [tuple(r) for r in got] == [(5, 6, 7, 8), (9, None, None, None)]
+    table = documents_as_table(docs, "doc", root="$[0]")
+    assert sorted(table.columns) == sorted(names)
+    rows = [r.asDict() for r in table.collect()]
+    assert rows[0] == {"it's": 5, "a\"b'c": 6, "x\\y": 7, "a]b": 8}
+    assert rows[1] == {"it's": 9, "a\"b'c": None, "x\\y": None, "a]b": None}

@@ -49,7 +49,12 @@ def _compare(value: Column, operator: str | Column, literal: Column | int) -> Co
     )
 
 
-def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] = F.col) -> Column:
+def column_named(name: str) -> Column:
+    """The column whose name is exactly ``name`` (dots and other characters taken literally)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] = column_named) -> Column:
     """One Column predicate for a list of ``$match`` stages; ``field(name)`` reads a field.
 
     The predicate is meant for ``DataFrame.filter``: where a field is absent or null

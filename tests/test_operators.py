@@ -138,6 +138,8 @@ def test_match_on_typed_rows(spark):
     kept = match_pipeline(users, [{"$match": {"age": {"$gte": 5}}}])
     assert sorted(r.age for r in kept.collect()) == [5, 9, 10]
     assert match_pipeline(users, []).count() == 5
+    dotted = users.withColumnRenamed("age", "user.age")
+    assert match_pipeline(dotted, [{"$match": {"user.age": {"$lt": 5}}}]).count() == 1
     with pytest.raises(ValueError, match="unsupported stage"):
         match_pipeline(users, [{"$group": {"_id": "$age"}}])
     with pytest.raises(ValueError, match="unsupported operator"):

@@ -12,7 +12,7 @@ from recordflow.schemas import USER, USER_STORED
 from recordflow.sources.collections import Collection, read_collection, save_documents
 from recordflow.sources.parquet import read_parquet, write_parquet
 from recordflow.sources.tables import read_table
-from recordflow.workspace import fresh_path
+from recordflow.workspace import fresh_path, path_exists
 
 TABLE = "member_rows"
 YOUNG_AGE = 10
@@ -139,6 +139,9 @@ def write_users(spark: SparkSession, records: DataFrame, target: str, rejects: s
 
     Fails, leaving ``target`` unchanged, when it already exists. Returns the table read back.
     """
+    for path in (target, rejects):
+        if path_exists(spark, path):
+            raise FileExistsError(f"already exists: {path}")
     good, bad = bind_with_rejects(records, USER)
     write_parquet(good, target)
     write_parquet(bad, rejects)

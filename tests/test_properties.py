@@ -133,3 +133,57 @@ def test_stored_requests_agree_with_python(spark, requests):
             scope = [body for c, body in MATCH_DOCUMENTS if coll is None or c == coll]
             want[i] = ("ok", brute_force.count_matches(conditions, scope))
     assert got == want
+
+
+# Pairs made up for the test: few keys (so some are hot), values with case and blank variants.
+PAIR_ROWS = st.lists(
+    st.tuples(st.sampled_from([None, 0, 1, 2, 7]), st.sampled_from([None, "a", "A", " a", "b", "é", "é"])),
+    max_size=120,
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(PAIR_ROWS, st.integers(min_value=1, max_value=9))
+def test_grouping_agrees_with_python(spark, rows, partitions):
+    from recordflow.operators.grouping import group_by_key
+
+    df = spark.createDataFrame(rows, "key INT, value STRING").repartition(partitions)
+    got = {r.key: (r.items, r.n) for r in group_by_key(df).collect()}
+    want = {}
+    for key, value in rows:
+        want.setdefault(key, []).append(value)
+    want = {k: ([None] * v.count(None) + sorted(x for x in v if x is not None), len(v)) for k, v in want.items()}
+    assert got == want
+
+
+# Saves made up for the test: a few documents, coarse times so that ties occur, short bodies.
+SAVES = st.lists(
+    st.tuples(st.sampled_from(["d1", "d2", "hot"]), st.integers(min_value=0, max_value=20), st.sampled_from(["{}", "{\"a\":1}", "b", "B"])),
+    max_size=150,
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(SAVES, st.integers(min_value=1, max_value=7))
+def test_versions_agree_with_python(spark, saves, partitions):
+    from datetime import datetime, timedelta
+
+    from recordflow.operators.versions import latest_versions, version_history
+
+    start = datetime(2026, 1, 1)
+    rows = [(d, "c", start + timedelta(minutes=m), b) for d, m, b in saves]
+    df = spark.createDataFrame(rows, "doc_id STRING, coll STRING, saved_at TIMESTAMP_NTZ, body STRING").repartition(partitions)
+    versions = {}
+    for d, _, t, b in rows:
+        versions.setdefault(d, set()).add((t, b))
+    want_latest = {d: (max(v), len(v)) for d, v in versions.items()}
+    got_latest = {r.doc_id: ((r.saved_at, r.body), r.n_versions) for r in latest_versions(df).collect()}
+    assert got_latest == want_latest
+    want_history = set()
+    for d, v in versions.items():
+        ordered = sorted(v)
+        for i, (t, b) in enumerate(ordered):
+            nxt = ordered[i + 1][0] if i + 1 < len(ordered) else None
+            want_history.add((d, i + 1, t, nxt, b))
+    got_history = {(r.doc_id, r.version, r.valid_from, r.valid_to, r.body) for r in version_history(df, partitions=partitions).collect()}
+    assert got_history == want_history

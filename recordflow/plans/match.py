@@ -199,7 +199,17 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     scoped = shapes.select(
         F.explode(F.array(F.col("coll"), F.lit(None).cast("string"))).alias("scope"), values.alias("fields"), "cnt"
     )
-    pairs = scoped.join(active, scoped["scope"].eqNullSafe(active["scope"]))
+    if small:
+        pairs = scoped.join(active, scoped["scope"].eqNullSafe(active["scope"]))
+    else:
+        # Too many requests to broadcast: scopes are few, so spread each scope's
+        # requests over salts and give every salt a copy of the (pre-aggregated) shapes.
+        salts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = active.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)))
+        copies = scoped.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+        pairs = copies.join(
+            salted, copies["scope"].eqNullSafe(salted["scope"]) & (copies["_salt"] == salted["_salt"])
+        )
     matched = F.coalesce(
         F.forall("conditions", lambda c: _compare(F.try_element_at("fields", c["field"]), c["op"], c["lit"])),
         F.lit(False),

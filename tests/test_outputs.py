@@ -297,3 +297,15 @@ def test_stale_rows_are_those_a_newer_save_replaces(spark):
     ).withColumn("saved_at", F.col("saved_at").cast("timestamp_ntz"))
     got = sorted((r.doc_id, str(r.newer_saved_at)) for r in stale_rows(snapshot, history).collect())
     assert got == [("d1", "2026-01-03 00:00:00"), ("d2", "2026-01-02 00:00:00")]
+
+
+def test_match_requests_too_many_to_broadcast_use_salted_join(spark, odd_dir, monkeypatch):
+    import recordflow.plans.match as match
+
+    requests = spark.read.schema(MATCH_REQUEST).parquet(f"{odd_dir}/match_requests.parquet")
+    docs = documents.saved_documents(spark, odd_dir).select("coll", "body")
+    broadcast = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
+    monkeypatch.setattr(match, "MAX_BROADCAST_REQUESTS", 1)
+    salted = match.run_match_requests(requests, docs)
+    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in salted.collect()} == broadcast

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import SAVED_DOCUMENT
-from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, young_counts
+from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_ingested, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.workspace import fresh_path
@@ -61,6 +61,15 @@ def stream_young_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot(spark, f"{base}/counts", "coll STRING, n_young BIGINT, n_rows BIGINT")
 
 
+STREAM_LATEST_VERSIONS_SQL = """
+SELECT doc_id, coll, saved_at, body FROM (
+  SELECT doc_id, coll, saved_at, body,
+         ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY saved_at DESC, body DESC, coll DESC) AS rn
+  FROM member_docs)
+WHERE rn = 1
+"""
+
+
 def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every document, upserted batch by batch."""
     base = fresh_path(spark, "latest-versions")
@@ -68,11 +77,16 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{base}/current", SAVED_DOCUMENT)
 
 
+STREAM_HOURLY_SAVES_SQL = (
+    "SELECT coll, date_trunc('hour', saved_at) AS window_start, COUNT(*) AS n FROM member_docs GROUP BY 1, 2"
+)
+
+
 def stream_hourly_saves(spark: SparkSession, folder: str) -> DataFrame:
     """Saves per collection per hour of save time; late rows counted in their own hour."""
     base = fresh_path(spark, "hourly-saves")
     _finish(hourly_saves(_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoint"))
-    return read_snapshot(spark, f"{base}/counts", "coll STRING, window_start TIMESTAMP_NTZ, n BIGINT")
+    return read_hourly(spark, f"{base}/counts")
 
 
 def stream_hourly_saves_watermarked(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,25 +122,24 @@ def _attempt() -> str:
     return f"attempt-{uuid.uuid4().hex}"
 
 
-def append_changes(
-    spark: SparkSession,
-    updates: DataFrame,
-    root: str,
-    batch_id: int,
-    key: str = "doc_id",
-    time: str = "saved_at",
-    body: str = "body",
-    carry: tuple[str, ...] = ("coll",),
-) -> None:
-    """Record batch ``batch_id`` of a merge-on-read table: its latest version per key."""
-    base = [key, *carry, time, body]
-    reduced = latest_versions(updates.select(*base), key, time, body, carry, count_versions=None)
-    reduced.select(*base).write.mode("errorifexists").parquet(f"{root}/changes/batch={batch_id:012d}/{_attempt()}")
+def append_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: int) -> None:
+    """Record the rows of batch ``batch_id`` of a merge-on-read table as they are."""
+    rows.write.mode("errorifexists").parquet(f"{root}/changes/batch={batch_id:012d}/{_attempt()}")
 
 
-def _merged_view(
-    spark: SparkSession, root: str, stored: StructType, upto: int | None, key: str, time: str, body: str, carry: tuple[str, ...]
+def read_merged(
+    spark: SparkSession,
+    root: str,
+    stored: StructType,
+    reduce: Callable[[DataFrame], DataFrame],
+    upto: int | None = None,
 ) -> DataFrame:
+    """A merge-on-read table: the newest committed base plus later changes (up to ``upto``).
+
+    ``reduce`` collapses the rows of one key to its current row; it must be
+    associative, commutative and idempotent (a greatest version, a largest count),
+    so the order of batches and a replayed batch do not matter.
+    """
     bases = _committed_attempts(spark, root, _BASE)
     folded = max(bases) if bases else -1
     parts = []
@@ -158,7 +157,35 @@ def _merged_view(
     combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if not changes:
         return combined
-    return latest_versions(combined, key, time, body, carry, count_versions=None).select(*[f.name for f in stored.fields])
+    return reduce(combined).select(*[f.name for f in stored.fields])
+
+
+def compact_merged(
+    spark: SparkSession, root: str, stored: StructType, reduce: Callable[[DataFrame], DataFrame], upto: int
+) -> None:
+    """Fold the changes up to batch ``upto`` into a new base ``base-<upto>``; nothing if one is committed."""
+    if upto in _committed_attempts(spark, root, _BASE):
+        return
+    read_merged(spark, root, stored, reduce, upto).write.mode("errorifexists").parquet(f"{root}/base-{upto:012d}/{_attempt()}")
+
+
+def _latest(key: str, time: str, body: str, carry: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
+    return lambda df: latest_versions(df, key, time, body, carry, count_versions=None)
+
+
+def append_changes(
+    spark: SparkSession,
+    updates: DataFrame,
+    root: str,
+    batch_id: int,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+) -> None:
+    """Record batch ``batch_id`` of a merge-on-read version table: its latest version per key."""
+    base = [key, *carry, time, body]
+    append_batch(spark, _latest(key, time, body, carry)(updates.select(*base)).select(*base), root, batch_id)
 
 
 def read_latest(
@@ -170,8 +197,8 @@ def read_latest(
     body: str = "body",
     carry: tuple[str, ...] = ("coll",),
 ) -> DataFrame:
-    """The current rows of a merge-on-read table: newest committed base plus later changes."""
-    return _merged_view(spark, root, stored, None, key, time, body, carry)
+    """The current rows of a merge-on-read version table: newest committed base plus later changes."""
+    return read_merged(spark, root, stored, _latest(key, time, body, carry))
 
 
 def compact(
@@ -184,12 +211,5 @@ def compact(
     body: str = "body",
     carry: tuple[str, ...] = ("coll",),
 ) -> None:
-    """Fold the changes up to batch ``upto`` into a new base snapshot ``base-<upto>``.
-
-    Nothing happens when a base for ``upto`` is already committed, so a replayed
-    batch does not fold twice.
-    """
-    if upto in _committed_attempts(spark, root, _BASE):
-        return
-    view = _merged_view(spark, root, stored, upto, key, time, body, carry)
-    view.write.mode("errorifexists").parquet(f"{root}/base-{upto:012d}/{_attempt()}")
+    """Fold the changes of a version table up to batch ``upto`` into a new base snapshot."""
+    compact_merged(spark, root, stored, _latest(key, time, body, carry), upto)

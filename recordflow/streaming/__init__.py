@@ -6,7 +6,7 @@ metadata log) or ``foreachBatch`` into a versioned snapshot whose merge is
 idempotent, so a replayed batch changes nothing.
 """
 
-from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, young_counts
+from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
 
@@ -16,6 +16,7 @@ __all__ = [
     "ingest_documents",
     "latest_versions_stream",
     "read_document_stream",
+    "read_hourly",
     "read_ingested",
     "read_table_stream",
     "young_counts",

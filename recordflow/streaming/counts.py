@@ -1,20 +1,25 @@
 """Running counts over streamed documents.
 
-Counts per collection and per collection and hour are small results, so each
-batch writes the complete result as a new committed snapshot of the output table
-(see ``recordflow.plans.snapshot``); a replayed batch rewrites the same contents.
-The watermarked variant closes each hour once event time has passed it by the
-lateness allowance, drops rows that arrive later, and appends closed hours
-through the exactly-once file sink.
+Counts per collection are a small result, so each batch writes the complete result
+as a new committed snapshot of the output table (see ``recordflow.plans.snapshot``);
+a replayed batch rewrites the same contents.
+
+Counts per collection and hour keep growing with the time covered, so each batch
+records only the hours it changed, with their current counts, in a merge-on-read
+table: an hour's count never decreases, so its current value is the largest one
+recorded, whatever the order of batches or a replay. The watermarked variant
+closes each hour once event time has passed it by the lateness allowance, drops
+rows that arrive later, and appends closed hours through the exactly-once file sink.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from recordflow.functions.documents import held_int, strict_json
-from recordflow.plans.snapshot import write_snapshot
+from recordflow.plans.snapshot import append_batch, compact_merged, read_merged, write_snapshot
 from recordflow.streaming.ingest import trigger_options
 
 
@@ -56,19 +61,54 @@ def _hourly(stream: DataFrame) -> DataFrame:
     return stream.groupBy("coll", F.window("saved_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_saves(stream: DataFrame, target: str, checkpoint: str, trigger: str = "available_now") -> StreamingQuery:
-    """Keep ``coll, window_start, n`` for every hour of save time, late rows counted in their own hour."""
+# Rows of the hourly count table.
+HOURLY = StructType(
+    [
+        StructField("coll", StringType()),
+        StructField("window_start", TimestampNTZType()),
+        StructField("n", LongType()),
+    ]
+)
+
+
+def _largest_count(df: DataFrame) -> DataFrame:
+    return df.groupBy("coll", "window_start").agg(F.max("n").alias("n"))
+
+
+def hourly_saves(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: str = "available_now",
+    compact_every: int = 10,
+) -> StreamingQuery:
+    """Keep ``coll, window_start, n`` for every hour of save time, late rows counted in their own hour.
+
+    Every hour stays in the aggregation state, since a late row may arrive for any
+    of them; each batch writes only the hours it changed. Read with ``read_hourly``.
+    """
     spark = stream.sparkSession
     counts = _hourly(stream).select("coll", F.col("w.start").alias("window_start"), "n")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_batch(spark, batch, target, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_merged(spark, target, HOURLY, _largest_count, batch_id)
+
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(spark, target))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
     )
 
 
+def read_hourly(spark: SparkSession, target: str) -> DataFrame:
+    """The hourly counts written by ``hourly_saves``: one row per collection and hour."""
+    return read_merged(spark, target, HOURLY, _largest_count)
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 

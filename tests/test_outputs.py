@@ -15,7 +15,7 @@ from recordflow.operators.versions import latest_versions
 from recordflow.plans.export import export_documents
 from recordflow.plans.match import run_match_requests
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
-from recordflow.streaming.counts import hourly_saves, young_counts
+from recordflow.streaming.counts import hourly_saves, read_hourly, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.plans.snapshot import read_latest, read_snapshot
@@ -140,8 +140,9 @@ def test_streamed_counts_equal_batch_counts(spark, odd_dir, scratch):
     want = {r.coll: (r.n_young, r.n_rows) for r in documents.young_docs_per_collection(spark, odd_dir).collect()}
     assert got == want
     stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
-    hourly_saves(stream, f"{scratch}/hourly", f"{scratch}/_hourly").awaitTermination()
-    hours = read_snapshot(spark, f"{scratch}/hourly", "coll STRING, window_start TIMESTAMP_NTZ, n BIGINT")
+    hourly_saves(stream, f"{scratch}/hourly", f"{scratch}/_hourly", compact_every=3).awaitTermination()
+    assert any(name.startswith("base-") for name in os.listdir(f"{scratch}/hourly"))
+    hours = read_hourly(spark, f"{scratch}/hourly")
     rows = table.to_pylist()
     want_hours = Counter((r["coll"], r["saved_at"].replace(minute=0, second=0, microsecond=0)) for r in rows)
     assert {(r.coll, r.window_start): r.n for r in hours.collect()} == dict(want_hours)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from recordflow.workspace import shared_dir
+from recordflow.workspace import shared_dir, shuffle_partitions
 
 
 def latest_versions(
@@ -69,7 +69,7 @@ def version_history(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry])
     ranged = versions.repartitionByRange(n, key, time, body).withColumn("_chunk", F.spark_partition_id()).checkpoint()
 

@@ -19,6 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from recordflow.functions.documents import RELAXED_JSON_OPTIONS, held_int, parse_documents
+from recordflow.workspace import shuffle_partitions
 
 # The comparison operators a $match condition may use.
 MATCH_OPERATORS = ("$gt", "$gte", "$lt", "$lte", "$eq")
@@ -204,7 +205,7 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     else:
         # Too many requests to broadcast: scopes are few, so spread each scope's
         # requests over salts and give every salt a copy of the (pre-aggregated) shapes.
-        salts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(requests.sparkSession)
         salted = active.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)))
         copies = scoped.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
         pairs = copies.join(

@@ -59,3 +59,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or twice the cores when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return 2 * spark.sparkContext.defaultParallelism

@@ -147,7 +147,12 @@ def load_table(spark: SparkSession, collection: Collection) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, collection: Collection, column: str = "doc") -> DataFrame:
-    """Scan a collection as raw schemaless documents: one ``VARIANT`` column per stored document."""
+    """Scan a collection as raw schemaless documents: one ``VARIANT`` column per stored document.
+
+    A collection with nothing saved yet reads as an empty table.
+    """
+    if not path_exists(spark, collection.path):
+        return spark.createDataFrame([], f"`{column}` VARIANT")
     return (
         spark.read.option("singleVariantColumn", column)
         .option("recursiveFileLookup", "true")

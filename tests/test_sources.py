@@ -37,7 +37,12 @@ def test_writers_refuse_modes_that_delete(spark, scratch):
 
 
 def test_empty_collection_reads_as_empty(spark, scratch):
-    assert read_collection(spark, Collection(scratch, "db", "none"), USER_STORED).count() == 0
+    from recordflow.sources.collections import load_documents
+
+    empty = Collection(scratch, "db", "none")
+    assert read_collection(spark, empty, USER_STORED).count() == 0
+    assert load_documents(spark, empty).count() == 0
+    assert load_table(spark, empty).count() == 0
 
 
 def test_distinct_names_keeps_lower_case_spelling():

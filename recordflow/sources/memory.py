@@ -14,37 +14,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from recordflow.schemas import INT_VALUES
 
-_ARROW_TYPES = {
-    IntegerType: pa.int32(),
-    LongType: pa.int64(),
-    StringType: pa.string(),
-    DoubleType: pa.float64(),
-    BooleanType: pa.bool_(),
-    TimestampNTZType: pa.timestamp("us"),
-}
-
-
-def _arrow_type(data_type: DataType) -> pa.DataType:
-    for spark_type, arrow_type in _ARROW_TYPES.items():
-        if isinstance(data_type, spark_type):
-            return arrow_type
-    raise TypeError(f"unsupported column type for in-memory input: {data_type.simpleString()}")
-
 
 def _nullable(schema: StructType) -> StructType:
     # Spark reads Arrow input as nullable; required fields are checked by binding.
@@ -92,7 +66,7 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], schema: Struc
     rows = list(records)
     columns = {}
     for index, field in enumerate(schema.fields):
-        columns[field.name] = pa.array([row[index] for row in rows], type=_arrow_type(field.dataType))
+        columns[field.name] = pa.array([row[index] for row in rows], type=to_arrow_type(field.dataType))
     return distribute_arrow(spark, pa.table(columns), schema)
 
 

@@ -187,3 +187,20 @@ def test_versions_agree_with_python(spark, saves, partitions):
             want_history.add((d, i + 1, t, nxt, b))
     got_history = {(r.doc_id, r.version, r.valid_from, r.valid_to, r.body) for r in version_history(df, partitions=partitions).collect()}
     assert got_history == want_history
+
+
+# Users made up for the test, with nulls and repeats.
+USERS = st.lists(st.tuples(st.sampled_from([None, "a", "b", "A"]), st.sampled_from([None, 1, 2])), max_size=40)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(USERS, USERS)
+def test_bag_difference_agrees_with_python(spark, before, after):
+    from collections import Counter
+
+    from recordflow.jobs.users import bag_difference
+
+    schema = "name STRING, age INT"
+    got = bag_difference(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).first()
+    b, a = Counter(before), Counter(after)
+    assert tuple(got) == (len(before), len(after), sum((b - a).values()), sum((a - b).values()))

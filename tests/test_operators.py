@@ -17,7 +17,7 @@ from recordflow.sources.collections import Collection, load_documents, load_tabl
 from recordflow.sources.memory import from_range, from_rdd, from_records, from_values
 from recordflow.sources.parquet import read_parquet, write_parquet
 
-# Users made up for these tests.
+# Sample users for these tests.
 MASKS = [("okame", 45), ("hyottoko", 19), ("okina", 37)]
 ANIMALS = [("bear", 10), ("rabbit", 5)]
 

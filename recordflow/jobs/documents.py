@@ -19,10 +19,11 @@ from recordflow.functions.documents import (
     member_count,
     parse_documents,
     relaxed_user,
+    strict_json,
     text_member,
 )
 from recordflow.operators.binding import documents_to_records, parsed_to_records
-from recordflow.operators.versions import latest_versions, version_history
+from recordflow.operators.versions import latest_versions, name_changes, version_history
 from recordflow.plans.export import classify_documents, export_documents
 from recordflow.plans.match import match_pipeline, run_match_requests as run_requests
 from recordflow.plans.snapshot import read_snapshot, upsert_latest
@@ -92,6 +93,16 @@ def doc_versions_history(spark: SparkSession, folder: str) -> DataFrame:
     return version_history(saved_documents(spark, folder))
 
 
+def doc_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each document whose user name differs from the version before, to audit renames.
+
+    The name is the body's member ``name`` when it is a JSON string, else null; a
+    change to or from null counts. Versions are ordered by ``(saved_at, body)``.
+    """
+    name = text_member(strict_json(F.col("body")), "name")
+    return name_changes(saved_documents(spark, folder), name)
+
+
 DROP_REDELIVERED_DOCS_SQL = "SELECT DISTINCT doc_id, coll, saved_at, body FROM member_docs"
 
 

@@ -4,7 +4,7 @@ from recordflow.operators.binding import as_records, bind_with_rejects, document
 from recordflow.operators.grouping import count_rows, group_by_key, reduce_sum
 from recordflow.operators.records import first_row, key_by, map_values
 from recordflow.operators.udfs import udf_filter, udf_map, udf_reduce
-from recordflow.operators.versions import latest_versions, stale_rows, version_history
+from recordflow.operators.versions import latest_versions, name_changes, stale_rows, version_history, with_neighbours
 
 __all__ = [
     "as_records",
@@ -16,10 +16,12 @@ __all__ = [
     "key_by",
     "latest_versions",
     "map_values",
+    "name_changes",
     "reduce_sum",
     "stale_rows",
     "udf_filter",
     "udf_map",
     "udf_reduce",
     "version_history",
+    "with_neighbours",
 ]

@@ -14,7 +14,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from recordflow.workspace import shared_dir, shuffle_partitions
 
@@ -43,65 +43,123 @@ def latest_versions(
     return latest.select(*columns)
 
 
-def version_history(
-    df: DataFrame,
-    key: str = "doc_id",
-    time: str = "saved_at",
-    body: str = "body",
-    carry: tuple[str, ...] = ("coll",),
+def with_neighbours(
+    versions: DataFrame,
+    key: str,
+    order: list[str],
+    values: list[str],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Every distinct version of every key in save order, with the span it was current.
-
-    Returns the key, the ``carry`` columns, ``version`` (1 for the first save), ``time``
-    renamed ``valid_from``, ``valid_to`` (the next version's time, null for the
-    current one), ``is_current`` and the body.
-
-    A window over each key would put a very hot key in one task. Instead the
-    distinct versions are range-partitioned on ``(key, time, body)``, which cuts a
-    hot key's versions into consecutive chunks of about equal size, one per range
-    partition. Positions and successors are computed within each ``(key, chunk)``,
-    and a small table with one row per chunk (its first time and its size) supplies
-    the successor of each chunk's last version and the count of earlier versions.
-
-    Range boundaries come from sampling, so the chunked versions are checkpointed
-    once (to the shared checkpoint folder) and both uses read the same chunks.
+    """Add each row's rank within its key and its neighbours' ``values``, in ``order``.
+
+    ``versions`` holds one row per ``(key, *order)``. Adds ``_version`` (1 for the
+    first row of a key), ``_has_prev`` and ``_has_next``, and ``_prev_<v>`` and
+    ``_next_<v>`` for every column ``v`` in ``values``.
+
+    A window over each key would put a very hot key in one task. Instead the rows
+    are range-partitioned on ``(key, *order)``, which cuts a hot key into
+    consecutive chunks of about equal size, one per range partition. Ranks and
+    neighbours are computed within each ``(key, chunk)``; a small table with one
+    row per chunk (its first and last row and its size) supplies the neighbours
+    across chunk edges and the count of earlier rows. Range boundaries come from
+    sampling, so the chunked rows are checkpointed once (to the shared checkpoint
+    folder) and both uses read the same chunks.
     """
-    spark = df.sparkSession
+    spark = versions.sparkSession
     shared_dir(spark)
     n = partitions or shuffle_partitions(spark)
-    versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry])
-    ranged = versions.repartitionByRange(n, key, time, body).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    ranged = versions.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
 
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(time, body)
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
     local = ranged.select(
-        key, "_chunk", *carry, time, body,
-        F.lead(time).over(in_chunk).alias("_next"),
+        *ranged.columns,
         F.row_number().over(in_chunk).alias("_position"),
+        *[F.lag(v).over(in_chunk).alias(f"_lag_{v}") for v in values],
+        *[F.lead(v).over(in_chunk).alias(f"_lead_{v}") for v in values],
     )
+    edge = [*order, *[v for v in values if v not in order]]
     chunks = ranged.groupBy(key, "_chunk").agg(
-        F.min(F.struct(time, body)).getField(time).alias("_first"),
+        F.min(F.struct(*edge)).alias("_first"),
+        F.max(F.struct(*edge)).alias("_last"),
         F.count(F.lit(1)).alias("_size"),
     )
     across = Window.partitionBy(key).orderBy("_chunk")
     bounds = chunks.select(
         key,
         "_chunk",
+        "_size",
+        F.lag("_last").over(across).alias("_prev_chunk"),
         F.lead("_first").over(across).alias("_next_chunk"),
         F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    valid_to = F.coalesce(F.col("_next"), F.col("_next_chunk"))
-    return local.join(bounds, [key, "_chunk"]).select(
+    joined = local.join(bounds, [key, "_chunk"])
+    first, last = F.col("_position") == 1, F.col("_position") == F.col("_size")
+    return joined.select(
+        *versions.columns,
+        (F.col("_before") + F.col("_position")).cast("bigint").alias("_version"),
+        (~first | F.col("_prev_chunk").isNotNull()).alias("_has_prev"),
+        (~last | F.col("_next_chunk").isNotNull()).alias("_has_next"),
+        *[F.when(first, F.col("_prev_chunk").getField(v)).otherwise(F.col(f"_lag_{v}")).alias(f"_prev_{v}") for v in values],
+        *[F.when(last, F.col("_next_chunk").getField(v)).otherwise(F.col(f"_lead_{v}")).alias(f"_next_{v}") for v in values],
+    )
+
+
+def version_history(
+    df: DataFrame,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Every distinct version of every key in save order, with the span it was current.
+
+    Returns the key, the ``carry`` columns, ``version`` (1 for the first save), ``time``
+    renamed ``valid_from``, ``valid_to`` (the next version's time, null for the
+    current one), ``is_current`` and the body. Versions are ordered by
+    ``(time, body)``; a very hot key is split across tasks (see ``with_neighbours``).
+    """
+    versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry]) if carry else df.select(key, time, body).distinct()
+    linked = with_neighbours(versions, key, [time, body], [time], partitions)
+    return linked.select(
         key,
         *carry,
-        (F.col("_before") + F.col("_position")).cast("bigint").alias("version"),
+        F.col("_version").alias("version"),
         F.col(time).alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        F.col(f"_next_{time}").alias("valid_to"),
+        (~F.col("_has_next")).alias("is_current"),
         body,
     )
 
 
+def name_changes(
+    df: DataFrame,
+    name: Column,
+    key: str = "doc_id",
+    time: str = "saved_at",
+    body: str = "body",
+    carry: tuple[str, ...] = ("coll",),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Versions whose ``name`` differs from the version before them, null compared as a value.
+
+    ``name`` is a Column computed from a version's row (for documents, the name read
+    from the body). Returns the key, the ``carry`` columns, ``changed_at`` (the time
+    of the version with the new name), ``old_name`` and ``new_name``.
+    """
+    versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry]) if carry else df.select(key, time, body).distinct()
+    named = versions.withColumn("_name", name)
+    linked = with_neighbours(named, key, [time, body], ["_name"], partitions)
+    changed = linked.where(F.col("_has_prev") & ~F.col("_name").eqNullSafe(F.col("_prev__name")))
+    return changed.select(
+        key,
+        *carry,
+        F.col(time).alias("changed_at"),
+        F.col("_prev__name").alias("old_name"),
+        F.col("_name").alias("new_name"),
+    )
+
+
 def stale_rows(
     snapshot: DataFrame,
     history: DataFrame,

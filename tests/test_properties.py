@@ -168,7 +168,7 @@ SAVES = st.lists(
 def test_versions_agree_with_python(spark, saves, partitions):
     from datetime import datetime, timedelta
 
-    from recordflow.operators.versions import latest_versions, version_history
+    from recordflow.operators.versions import latest_versions, name_changes, version_history
 
     start = datetime(2026, 1, 1)
     rows = [(d, "c", start + timedelta(minutes=m), b) for d, m, b in saves]
@@ -187,6 +187,14 @@ def test_versions_agree_with_python(spark, saves, partitions):
             want_history.add((d, i + 1, t, nxt, b))
     got_history = {(r.doc_id, r.version, r.valid_from, r.valid_to, r.body) for r in version_history(df, partitions=partitions).collect()}
     assert got_history == want_history
+    want_changes = set()
+    for d, v in versions.items():
+        ordered = sorted(v)
+        for (_, old), (t, new) in zip(ordered, ordered[1:]):
+            if old != new:
+                want_changes.add((d, t, old, new))
+    changes = name_changes(df, F.col("body"), partitions=partitions).collect()
+    assert {(r.doc_id, r.changed_at, r.old_name, r.new_name) for r in changes} == want_changes
 
 
 # Users made up for the test, with nulls and repeats.

@@ -7,10 +7,12 @@ from recordflow.functions.documents import (
     is_object,
     json_kind,
     member_count,
+    member_path,
     parse_documents,
     relaxed_user,
     strict_json,
     text_member,
+    variant_member,
 )
 from recordflow.functions.integers import is_odd, plus_one, remainder_of_two, render_decimal
 
@@ -22,6 +24,7 @@ __all__ = [
     "is_odd",
     "json_kind",
     "member_count",
+    "member_path",
     "parse_documents",
     "plus_one",
     "relaxed_user",
@@ -29,4 +32,5 @@ __all__ = [
     "render_decimal",
     "strict_json",
     "text_member",
+    "variant_member",
 ]

@@ -2,17 +2,29 @@
 
 from recordflow.plans.export import classify_documents, export_documents
 from recordflow.plans.match import match_condition, match_pipeline, parse_match_requests, run_match_requests
-from recordflow.plans.snapshot import append_changes, compact, read_latest, read_snapshot, upsert_latest
+from recordflow.plans.snapshot import (
+    append_batch,
+    append_changes,
+    compact,
+    compact_merged,
+    read_latest,
+    read_merged,
+    read_snapshot,
+    upsert_latest,
+)
 
 __all__ = [
+    "append_batch",
     "append_changes",
     "classify_documents",
     "compact",
+    "compact_merged",
     "export_documents",
     "match_condition",
     "match_pipeline",
     "parse_match_requests",
     "read_latest",
+    "read_merged",
     "read_snapshot",
     "run_match_requests",
     "upsert_latest",

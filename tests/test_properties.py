@@ -212,3 +212,44 @@ def test_bag_difference_agrees_with_python(spark, before, after):
     got = bag_difference(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).first()
     b, a = Counter(before), Counter(after)
     assert tuple(got) == (len(before), len(after), sum((b - a).values()), sum((a - b).values()))
+
+
+# Member names made up for the test: identifiers, names that need quotes, and names
+# that are not identifiers (which relaxed reading must refuse when left unquoted).
+RELAXED_KEYS = st.sampled_from(["age", "name", "Age", "_x", "$y", "né", "a1", "x y", "1a", "a-b"])
+RELAXED_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(min_value=-(2**40), max_value=2**40) | st.text(max_size=6),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(RELAXED_KEYS, inner, max_size=3),
+    max_leaves=8,
+)
+
+
+def _relaxed_text(value, unquote: bool) -> str:
+    """Serialize ``value`` with identifier member names left unquoted when ``unquote`` is set."""
+    if isinstance(value, dict):
+        parts = []
+        for k, v in value.items():
+            bare = unquote and (k[0].isalpha() or k[0] in "_$") and all(c.isalnum() or c in "_$" for c in k)
+            parts.append(f"{k if bare else json.dumps(k)}: {_relaxed_text(v, unquote)}")
+        return "{" + ", ".join(parts) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(_relaxed_text(v, unquote) for v in value) + "]"
+    return json.dumps(value)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(
+    st.lists(
+        st.tuples(st.dictionaries(RELAXED_KEYS, RELAXED_VALUES, max_size=5), st.booleans(), st.sampled_from(["", "1a: 1, ", "a-b: 2, "])),
+        min_size=10,
+        max_size=40,
+    )
+)
+def test_relaxed_reading_agrees_with_python(spark, items):
+    texts = []
+    for doc, unquote, extra in items:
+        text = _relaxed_text(doc, unquote)
+        texts.append("{" + extra + text[1:] if extra and text != "{}" else text)
+    df = spark.createDataFrame([(t,) for t in texts], "body STRING")
+    got = [(r.u.name, r.u.age) for r in df.select(relaxed_user(F.col("body")).alias("u")).collect()]
+    assert got == [brute_force.relaxed_user(t) for t in texts]

@@ -39,19 +39,24 @@ def ingest_to_users(spark: SparkSession, folder: str, base: str, max_files_per_t
     return read_ingested(spark, f"{base}/documents")
 
 
-def stream_docs_to_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest newly saved documents into the typed user table, quarantining unusable ones."""
-    return ingest_to_users(spark, folder, fresh_path(spark, "ingest"))
+def stream_docs_to_users(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Ingest newly saved documents into the typed user table, quarantining unusable ones.
+
+    Run again with the same ``base`` to resume after a stop (only new files are
+    read); without one, each call starts a fresh ingestion.
+    """
+    return ingest_to_users(spark, folder, base or fresh_path(spark, "ingest"))
 
 
-def resume_collection_export(spark: SparkSession, folder: str) -> DataFrame:
+def resume_collection_export(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Export the collection in committed batches, so a stopped run resumes after its last committed batch.
 
     A batch takes twice as many input files as the cluster has cores: enough to keep
-    every core busy, small enough that a restart repeats little work.
+    every core busy, small enough that a restart repeats little work. Restart with
+    the same ``base`` to resume; without one, each call starts a fresh export.
     """
     files_per_batch = 2 * spark.sparkContext.defaultParallelism
-    return ingest_to_users(spark, folder, fresh_path(spark, "resumable-export"), max_files_per_trigger=files_per_batch)
+    return ingest_to_users(spark, folder, base or fresh_path(spark, "resumable-export"), max_files_per_trigger=files_per_batch)
 
 
 def stream_young_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -310,3 +310,12 @@ def test_match_requests_too_many_to_broadcast_use_salted_join(spark, odd_dir, mo
     salted = match.run_match_requests(requests, docs)
     assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in salted.collect()} == broadcast
+
+
+def test_export_job_resumes_with_the_same_base(spark, scratch):
+    split_into_files(stored_docs("sf0.001"), f"{scratch}/member_docs.parquet", 4)
+    first = streams.resume_collection_export(spark, scratch, base=f"{scratch}/export")
+    rows = Counter(map(tuple, first.collect()))
+    again = streams.resume_collection_export(spark, scratch, base=f"{scratch}/export")
+    assert Counter(map(tuple, again.collect())) == rows
+    assert sum(rows.values()) == sum(1 for r in stored_docs("sf0.001").to_pylist() if brute_force.held_age(r["body"]) is not None)

@@ -1,9 +1,10 @@
 """Streaming jobs over the save history, run to completion over the rows available now.
 
-Each job reads ``member_docs`` as a file stream, keeps its progress in a fresh
-checkpoint folder and returns its output table once every available row has been
-processed. Deployed continuously, the same functions in ``recordflow.streaming``
-run with a processing-time trigger instead.
+Each job reads ``member_docs`` as a file stream, keeps its progress in a checkpoint
+folder and returns its output table once every available row has been processed.
+Without a ``base`` folder each call starts afresh; with the same ``base`` a job
+resumes after its last committed batch. Deployed continuously, the same functions
+in ``recordflow.streaming`` run with a processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -59,9 +60,9 @@ def resume_collection_export(spark: SparkSession, folder: str, base: str | None
     return ingest_to_users(spark, folder, base or fresh_path(spark, "resumable-export"), max_files_per_trigger=files_per_batch)
 
 
-def stream_young_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_young_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Running per-collection counts of all saves and of saves younger than ten."""
-    base = fresh_path(spark, "young-counts")
+    base = base or fresh_path(spark, "young-counts")
     _finish(young_counts(_stream(spark, folder, spread=True), f"{base}/counts", f"{base}/_checkpoint"))
     return read_snapshot(spark, f"{base}/counts", "coll STRING, n_young BIGINT, n_rows BIGINT")
 
@@ -75,9 +76,9 @@ WHERE rn = 1
 """
 
 
-def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_versions(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The current version of every document, upserted batch by batch."""
-    base = fresh_path(spark, "latest-versions")
+    base = base or fresh_path(spark, "latest-versions")
     _finish(latest_versions_stream(_stream(spark, folder), f"{base}/current", f"{base}/_checkpoint"))
     return read_latest(spark, f"{base}/current", SAVED_DOCUMENT)
 
@@ -87,15 +88,15 @@ STREAM_HOURLY_SAVES_SQL = (
 )
 
 
-def stream_hourly_saves(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_saves(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Saves per collection per hour of save time; late rows counted in their own hour."""
-    base = fresh_path(spark, "hourly-saves")
+    base = base or fresh_path(spark, "hourly-saves")
     _finish(hourly_saves(_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoint"))
     return read_hourly(spark, f"{base}/counts")
 
 
-def stream_hourly_saves_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_saves_watermarked(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Saves per collection per hour, each hour closed one hour after event time passes it."""
-    base = fresh_path(spark, "hourly-saves-watermarked")
+    base = base or fresh_path(spark, "hourly-saves-watermarked")
     _finish(hourly_saves_watermarked(_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoint"))
     return spark.read.schema("coll STRING, window_start TIMESTAMP_NTZ, n BIGINT").parquet(f"{base}/counts")

@@ -21,7 +21,7 @@ def data_dir(name: str) -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="recordflow-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("recordflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

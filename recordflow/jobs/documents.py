@@ -320,9 +320,12 @@ def upsert_users(spark: SparkSession, updates: DataFrame, root: str) -> DataFram
     return read_snapshot(spark, root, SNAPSHOT_SCHEMA).select("doc_id", "coll", "saved_at", "name", "age")
 
 
-def upsert_user_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the save history into a new user table keyed by document id."""
-    return upsert_users(spark, saved_documents(spark, folder), fresh_path(spark, "user-snapshot"))
+def upsert_user_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the save history into a user table keyed by document id (a new one unless ``target`` is given).
+
+    Merging the same history into the same ``target`` again leaves its rows unchanged.
+    """
+    return upsert_users(spark, saved_documents(spark, folder), target or fresh_path(spark, "user-snapshot"))
 
 
 def run_match_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -319,3 +319,10 @@ def test_export_job_resumes_with_the_same_base(spark, scratch):
     again = streams.resume_collection_export(spark, scratch, base=f"{scratch}/export")
     assert Counter(map(tuple, again.collect())) == rows
     assert sum(rows.values()) == sum(1 for r in stored_docs("sf0.001").to_pylist() if brute_force.held_age(r["body"]) is not None)
+
+
+def test_upsert_job_rerun_leaves_the_target_unchanged(spark, small_dir, scratch):
+    first = sorted(map(tuple, documents.upsert_user_snapshot(spark, small_dir, target=f"{scratch}/users").collect()), key=repr)
+    again = sorted(map(tuple, documents.upsert_user_snapshot(spark, small_dir, target=f"{scratch}/users").collect()), key=repr)
+    assert first == again
+    assert len(first) == len({r[0] for r in first})

@@ -294,9 +294,13 @@ def distinct_doc_users(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- exports and merges
 
 
-def export_collection_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the collection to a Parquet user table partitioned by collection, with a quarantine."""
-    base = fresh_path(spark, "export")
+def export_collection_parquet(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Export the collection to a Parquet user table partitioned by collection, with a quarantine.
+
+    Writes ``base``/users and ``base``/quarantine (``base`` is new unless given) and
+    fails, writing nothing, when either exists.
+    """
+    base = base or fresh_path(spark, "export")
     return export_documents(spark, documents_to_parse(spark, folder), f"{base}/users", f"{base}/quarantine")
 
 

@@ -148,9 +148,13 @@ def write_users(spark: SparkSession, records: DataFrame, target: str, rejects: s
     return read_parquet(spark, target, USER_STORED)
 
 
-def write_users_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the stored users to a fresh Parquet table and return it as read back."""
-    base = fresh_path(spark, "write-users")
+def write_users_parquet(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Write the stored users to a new Parquet table (``base``/users) and return it as read back.
+
+    Rows without the required age go to ``base``/rejects; ``base`` is new unless given,
+    and the job fails, leaving things as they were, when either output exists.
+    """
+    base = base or fresh_path(spark, "write-users")
     return write_users(spark, users(spark, folder), f"{base}/users", f"{base}/rejects")
 
 

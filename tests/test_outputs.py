@@ -326,3 +326,12 @@ def test_upsert_job_rerun_leaves_the_target_unchanged(spark, small_dir, scratch)
     again = sorted(map(tuple, documents.upsert_user_snapshot(spark, small_dir, target=f"{scratch}/users").collect()), key=repr)
     assert first == again
     assert len(first) == len({r[0] for r in first})
+
+
+def test_output_jobs_refuse_existing_targets(spark, small_dir, scratch):
+    documents.export_collection_parquet(spark, small_dir, base=f"{scratch}/export")
+    with pytest.raises(FileExistsError):
+        documents.export_collection_parquet(spark, small_dir, base=f"{scratch}/export")
+    users.write_users_parquet(spark, small_dir, base=f"{scratch}/write")
+    with pytest.raises(FileExistsError):
+        users.write_users_parquet(spark, small_dir, base=f"{scratch}/write")

@@ -83,6 +83,19 @@ def latest_doc_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("doc_id", "coll", "saved_at", "body", F.col("n_versions").cast("bigint"))
 
 
+DOC_VERSIONS_HISTORY_SQL = """
+WITH v AS (SELECT doc_id, saved_at, body, MAX(coll) AS coll FROM member_docs GROUP BY doc_id, saved_at, body)
+SELECT doc_id, coll,
+       CAST(ROW_NUMBER() OVER w AS BIGINT) AS version,
+       saved_at AS valid_from,
+       LEAD(saved_at) OVER w AS valid_to,
+       LEAD(saved_at) OVER w IS NULL AS is_current,
+       body
+FROM v
+WINDOW w AS (PARTITION BY doc_id ORDER BY saved_at, body)
+"""
+
+
 def doc_versions_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's distinct versions in save order, with when each became and stopped being current.
 

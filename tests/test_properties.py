@@ -253,3 +253,28 @@ def test_relaxed_reading_agrees_with_python(spark, items):
     df = spark.createDataFrame([(t,) for t in texts], "body STRING")
     got = [(r.u.name, r.u.age) for r in df.select(relaxed_user(F.col("body")).alias("u")).collect()]
     assert got == [brute_force.relaxed_user(t) for t in texts]
+
+
+# Exported rows made up for the test: 64-bit ages around the 32-bit limits, nulls included.
+EXPORTED = st.lists(
+    st.tuples(
+        st.sampled_from([None, "a", "b"]),
+        st.none() | st.sampled_from([-(2**31) - 1, -(2**31), -1, 0, 7, 2**31 - 1, 2**31]) | st.integers(min_value=-(2**62), max_value=2**62),
+    ),
+    max_size=40,
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(EXPORTED)
+def test_binding_with_rejects_agrees_with_python(spark, rows):
+    from recordflow.operators.binding import bind_with_rejects
+    from recordflow.schemas import USER
+
+    data = [(f"id{i}", name, age) for i, (name, age) in enumerate(rows)]
+    df = spark.createDataFrame(data, "_id STRING, name STRING, age BIGINT")
+    good, bad = bind_with_rejects(df, USER, keep=("_id",))
+    want_good = {(i, n, a) for i, n, a in data if a is not None and -(2**31) <= a <= 2**31 - 1}
+    want_bad = {(i, "null_age" if a is None else "age_out_of_range") for i, n, a in data if (i, n, a) not in want_good}
+    assert {tuple(r) for r in good.collect()} == want_good
+    assert {tuple(r) for r in bad.collect()} == want_bad

@@ -64,7 +64,3 @@ MATCH_REQUEST = StructType(
     ]
 )
 
-
-def ddl(schema: StructType) -> str:
-    """Render a schema as a DDL string such as ``name STRING, age INT``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -2,8 +2,9 @@
 
 Every job keeps its progress in a checkpoint folder and writes through a sink that
 is exactly-once on restart: Spark's file sink (which commits files through its
-metadata log) or ``foreachBatch`` into a versioned snapshot whose merge is
-idempotent, so a replayed batch changes nothing.
+metadata log), or ``foreachBatch`` into a versioned snapshot or a merge-on-read
+table (see ``recordflow.plans.snapshot``) whose merge rule is idempotent and
+order-free, so a replayed batch changes nothing.
 """
 
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts

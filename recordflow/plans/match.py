@@ -169,14 +169,15 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     ``pipeline``; ``documents`` has ``coll`` and ``body``. Returns ``request_id``,
     ``status`` (``ok`` or ``invalid``) and ``n_matched`` (null when invalid).
 
-    The request table is small and its size is checked. Only the fields its valid
-    requests name are read from each document, by direct path (or, when requests
-    name very many fields, all integer members are read into a map); documents are then
-    reduced to ``(coll, field values, count)`` with map-side partial aggregation, so
-    repeated shapes (and a very hot document) collapse before anything is joined.
-    Each shape is paired with the requests of its collection and with the requests
-    for every collection through an equi-join on the scope, with the requests
-    broadcast, and the matching counts are summed per request.
+    Only the fields the valid requests name are read from each document, by direct
+    path (or, when requests name very many fields, all integer members are read
+    into a map). Documents are then reduced to ``(coll, field values, count)`` with
+    map-side partial aggregation, so repeated shapes (and a very hot document)
+    collapse before anything is joined. Each shape is paired with the requests of
+    its collection and with the requests for every collection through an equi-join
+    on the scope; the requests are broadcast when their count is within
+    ``MAX_BROADCAST_REQUESTS``, and otherwise salted so no scope lands in one task.
+    The matching counts are summed per request.
     """
     checked = parse_match_requests(requests).select("request_id", "coll", "valid", "conditions")
     active = checked.where("valid").select("request_id", F.col("coll").alias("scope"), "conditions")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -35,12 +36,33 @@ def find_job(name: str):
     return job
 
 
+def list_jobs() -> list[tuple[str, str]]:
+    """``(name, first line of its docstring)`` for every job, in module order."""
+    found = []
+    for module_name in JOB_MODULES:
+        module = importlib.import_module(f"recordflow.jobs.{module_name}")
+        for name, value in vars(module).items():
+            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == module.__name__:
+                params = list(inspect.signature(value).parameters)
+                if params[:2] == ["spark", "folder"]:
+                    summary = (value.__doc__ or "").strip().splitlines()
+                    found.append((f"{module_name}.{name}", summary[0] if summary else ""))
+    return found
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a recordflow job and write its result as Parquet.")
-    parser.add_argument("job", help="<module>.<function>, e.g. documents.latest_doc_versions")
-    parser.add_argument("folder", help="folder holding the stored tables")
-    parser.add_argument("output", help="Parquet path for the result; must not exist")
+    parser.add_argument("job", nargs="?", help="<module>.<function>, e.g. documents.latest_doc_versions")
+    parser.add_argument("folder", nargs="?", help="folder holding the stored tables")
+    parser.add_argument("output", nargs="?", help="Parquet path for the result; must not exist")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
+    if args.list:
+        for name, summary in list_jobs():
+            print(f"{name:40s} {summary}")
+        return
+    if not (args.job and args.folder and args.output):
+        parser.error("job, folder and output are required")
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"recordflow {args.job}").getOrCreate()
     try:

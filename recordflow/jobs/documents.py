@@ -250,6 +250,7 @@ def age_bands_by_collection(spark: SparkSession, folder: str, width: int = AGE_B
 
 
 def classified(spark: SparkSession, folder: str) -> DataFrame:
+    """The save history with ``name``, ``age`` and ``usable`` read from each body."""
     return classify_documents(documents_to_parse(spark, folder))
 
 

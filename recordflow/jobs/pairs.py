@@ -12,6 +12,7 @@ TABLE = "age_name_pairs"
 
 
 def pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored key/value pairs under ``key INT, value STRING``."""
     return read_table(spark, folder, TABLE, PAIRS)
 
 

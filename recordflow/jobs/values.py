@@ -17,6 +17,7 @@ TABLE = "int_values"
 
 
 def values(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored integers under ``value INT``."""
     return read_table(spark, folder, TABLE, INT_VALUES)
 
 

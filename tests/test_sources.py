@@ -80,3 +80,11 @@ def test_cli_finds_jobs_by_name():
     for bad in ["nope.x", "documents", "documents.nope", "os.system"]:
         with pytest.raises(ValueError):
             find_job(bad)
+
+
+def test_cli_lists_every_job():
+    from recordflow.cli import list_jobs
+
+    names = {name for name, _ in list_jobs()}
+    assert {"documents.latest_doc_versions", "users.young_ages_summary", "streams.stream_hourly_saves"} <= names
+    assert all(summary for _, summary in list_jobs())

@@ -14,16 +14,17 @@ from recordflow.jobs import documents, exports, streams, users
 from recordflow.operators.versions import latest_versions
 from recordflow.plans.export import export_documents
 from recordflow.plans.match import run_match_requests
+from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, read_hourly, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
 from recordflow.streaming.versions import latest_versions_stream
-from recordflow.plans.snapshot import read_latest, read_snapshot
 from tests import brute_force
 from tests.conftest import data_dir
 
 
 def stored_docs(folder="odd"):
+    """The stored save history of a test folder, read directly with Arrow."""
     return pq.read_table(f"{data_dir(folder)}/member_docs.parquet")
 
 

@@ -1,6 +1,7 @@
 """Runnable jobs. Each is a function of ``(spark, folder)`` that reads the stored
 tables in ``folder`` and returns its result as a DataFrame.
 
-Jobs that write files put them under a fresh folder inside the shared checkpoint
-folder (see ``recordflow.workspace``); library functions they call take explicit paths.
+Jobs that write files take an optional output folder; without one they use a
+fresh folder inside the shared checkpoint folder (see ``recordflow.workspace``).
+The library functions they call always take explicit paths.
 """

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.llm.text import binary_column, byte_table, encoded, joined_bytes, text_slices, word_bounds
 from recordflow.sources.tables import read_table
@@ -138,7 +139,7 @@ def with_repetition(docs: DataFrame, text: str = "text", min_repeat: int = MIN_R
             found = measure(binary_column(batch, text), min_repeat)
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(found[k], pa.int64()) for k in FIELDS)], names=[*names, *FIELDS])
 
-    schema = docs.schema
+    schema = StructType([*docs.schema])
     for name, kind in FIELDS.items():
         schema = schema.add(name, kind)
     return docs.mapInArrow(figures, schema)

@@ -202,9 +202,12 @@ def relaxed_user(text: Column | str) -> Column:
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"s":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(wrapped, "d STRUCT<name: VARIANT, age: VARIANT>, s BIGINT", RELAXED_JSON_OPTIONS)
+    # Further members after the body would pass as members of the wrapper, but not as elements of an array.
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")), "array<string>", RELAXED_JSON_OPTIONS)
+    alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == seal.cast("string"))
     tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_BARE_NAME), 0)
     bad_name = F.exists(tokens, lambda t: ~t.startswith('"') & ~t.rlike(_IDENTIFIER_NAME))
-    ok = (parsed.getField("s") == seal) & ~bad_name
+    ok = (parsed.getField("s") == seal) & alone & ~bad_name
     name = parsed.getField("d").getField("name")
     age = parsed.getField("d").getField("age")
     return F.struct(

@@ -135,14 +135,14 @@ WRITE_USERS_PARQUET_SQL = "SELECT name, age FROM member_rows WHERE age IS NOT NU
 
 
 def write_users(spark: SparkSession, records: DataFrame, target: str, rejects: str) -> DataFrame:
-    """Write user records to a new Parquet table at ``target``; rows without the required age go to ``rejects``.
+    """Write user records to a new Parquet table at ``target``; rows without the required age go to ``rejects``, whole and with a reason.
 
     Fails, leaving ``target`` unchanged, when it already exists. Returns the table read back.
     """
     for path in (target, rejects):
         if path_exists(spark, path):
             raise FileExistsError(f"already exists: {path}")
-    good, bad = bind_with_rejects(records, USER)
+    good, bad = bind_with_rejects(records, USER, whole_rejects=True)
     write_parquet(good, target)
     write_parquet(bad, rejects)
     return read_parquet(spark, target, USER_STORED)
@@ -194,9 +194,9 @@ def roundtrip_bag_check(spark: SparkSession, folder: str) -> DataFrame:
 SAVE_USERS_COLLECTION_SQL = "SELECT name, age FROM member_rows"
 
 
-def save_users_collection(spark: SparkSession, folder: str) -> DataFrame:
-    """Append every stored user as one document to a collection and return this save read back."""
-    collection = Collection(fresh_path(spark, "collections"), "crm", "users")
+def save_users_collection(spark: SparkSession, folder: str, collection: Collection | None = None) -> DataFrame:
+    """Append every stored user as one document to ``collection`` (a new one unless given) and return this save read back."""
+    collection = collection or Collection(fresh_path(spark, "collections"), "crm", "users")
     saved = save_documents(users(spark, folder), collection)
     return read_collection(spark, collection, USER_STORED, path=saved)
 

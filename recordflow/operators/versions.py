@@ -5,11 +5,10 @@ by the greatest body in code point order; exact repeats are one version. This is
 ``max`` over a struct, which is associative and commutative, so arrival order and
 batch boundaries never matter and partial aggregation applies on the map side.
 
-Two aggregation steps keep a very hot key from landing in one task: first the
+Partial aggregation leaves one winner per key and task to shuffle, so a very hot key
+does not land in one task. Only where versions are counted does a step come before: the
 distinct versions ``(key, saved_at, body)`` are formed, shuffled on all three
-columns (a hot key's versions spread over many tasks); then each key's versions
-are reduced, and only one partial winner per key per task crosses the second
-shuffle.
+columns (a hot key's versions spread over many tasks).
 """
 
 from __future__ import annotations
@@ -28,15 +27,13 @@ def latest_versions(
     count_versions: str | None = "n_versions",
 ) -> DataFrame:
     """One row per ``key``: the current version's columns and, optionally, how many versions it had."""
-    if carry:
-        versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry])
-    else:
-        versions = df.select(key, time, body).distinct()
     winner = F.max(F.struct(F.col(time), F.col(body), *[F.col(c) for c in carry])).alias("_win")
-    aggregates = [winner]
     if count_versions:
-        aggregates.append(F.count(F.lit(1)).alias(count_versions))
-    latest = versions.groupBy(key).agg(*aggregates)
+        # Distinct versions first: a hot key's spread over many tasks, and repeats are one version.
+        versions = df.groupBy(key, time, body).agg(*[F.max(c).alias(c) for c in carry]) if carry else df.select(key, time, body).distinct()
+        latest = versions.groupBy(key).agg(winner, F.count(F.lit(1)).alias(count_versions))
+    else:
+        latest = df.groupBy(key).agg(winner)
     columns = [F.col(key)] + [F.col(f"_win.{c}").alias(c) for c in carry] + [F.col(f"_win.{time}").alias(time), F.col(f"_win.{body}").alias(body)]
     if count_versions:
         columns.append(F.col(count_versions))

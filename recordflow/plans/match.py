@@ -101,6 +101,10 @@ def match_pipeline(df: DataFrame, stages: Sequence[Mapping], body: str | None =
     return match_pipeline(parsed, stages, doc="_match_doc").drop("_match_doc")
 
 
+# Variant types of integer literals: 64-bit ones, and longer ones without a fraction.
+_INTEGER_LITERAL = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+
+
 def parse_match_requests(requests: DataFrame, pipeline: str = "pipeline") -> DataFrame:
     """Check each stored request's stage list and flatten its conditions.
 
@@ -111,19 +115,25 @@ def parse_match_requests(requests: DataFrame, pipeline: str = "pipeline") -> Dat
     """
     text = F.col(pipeline)
     seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"p":'), text, F.lit(',"s":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, "p VARIANT, s BIGINT", RELAXED_JSON_OPTIONS)
+    # A hash of the text placed after it is the second of two elements only if nothing follows the list.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")), "array<variant>", RELAXED_JSON_OPTIONS)
+    sealed = (F.size(parsed) == 2) & (F.try_variant_get(F.get(parsed, F.lit(1)), "$", "bigint") == seal)
     stage_type = "array<map<string,map<string,map<string,variant>>>>"
-    stages = F.when(parsed.getField("s") == seal, F.try_variant_get(parsed.getField("p"), "$", stage_type))
+    stages = F.when(sealed, F.try_variant_get(F.get(parsed, F.lit(0)), "$", stage_type))
 
     def operators_ok(ops: Column) -> Column:
         return (
             ops.isNotNull()
             & (F.size(ops) > 0)
             & F.forall(F.map_keys(ops), lambda k: k.isin(*MATCH_OPERATORS))
-            & F.forall(F.map_values(ops), lambda v: F.schema_of_variant(v) == "BIGINT")
+            & F.forall(F.map_values(ops), lambda v: F.schema_of_variant(v).rlike(_INTEGER_LITERAL))
         )
 
+    def literal(value: Column) -> Column:
+        # Integers beyond 64 bits compare with 32-bit fields as the nearest 64-bit one does.
+        wide = F.try_variant_get(value, "$", "decimal(38,0)")
+        return F.greatest(F.least(wide, F.lit(2**63 - 1)), F.lit(-(2**63))).cast("bigint")
+
     def stage_ok(stage: Column) -> Column:
         conditions = stage.getItem("$match")
         return (
@@ -145,7 +155,7 @@ def parse_match_requests(requests: DataFrame, pipeline: str = "pipeline") -> Dat
                         lambda oe: F.struct(
                             fe["key"].alias("field"),
                             oe["key"].alias("op"),
-                            F.try_variant_get(oe["value"], "$", "bigint").alias("lit"),
+                            literal(oe["value"]).alias("lit"),
                         ),
                     ),
                 ),

@@ -13,6 +13,7 @@ unchanged.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -97,9 +98,8 @@ def distinct_names(names: list[str]) -> list[str]:
 
 def _spark_type(variant_type: str) -> str:
     # Variant schemas name objects OBJECT<...> and untyped nulls VOID; the rest is Spark DDL.
-    if variant_type == "VOID":
-        return "string"
-    return variant_type.replace("OBJECT<", "STRUCT<")
+    # A type that stays untyped anywhere (an empty list, a member that is always null) is read as text there.
+    return re.sub(r"\bVOID\b(?!:)", "STRING", variant_type.replace("OBJECT<", "STRUCT<"))
 
 
 def infer_members(docs: DataFrame, column: str = "doc", root: str = "$") -> list[tuple[str, str]]:
@@ -149,8 +149,12 @@ def load_table(spark: SparkSession, collection: Collection) -> DataFrame:
 def load_documents(spark: SparkSession, collection: Collection, column: str = "doc") -> DataFrame:
     """Scan a collection as raw schemaless documents: one ``VARIANT`` column per stored document.
 
-    A collection with nothing saved yet reads as an empty table.
+    A collection with nothing saved yet reads as an empty table. Through a connector,
+    each row it returns becomes one document with the row's columns as members.
     """
+    if not collection.is_files:
+        rows = spark.read.format(collection.format).options(**collection.options).load()
+        return rows.select(F.to_variant_object(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns])).alias(column))
     if not path_exists(spark, collection.path):
         return spark.createDataFrame([], f"`{column}` VARIANT")
     return (

@@ -36,6 +36,10 @@ INGESTED = StructType(
 )
 
 
+#: Spark skips files that are older than the newest by more than this; its default is a week.
+MAX_FILE_AGE = "36500d"
+
+
 def read_document_stream(
     spark: SparkSession,
     folder: str,
@@ -46,8 +50,9 @@ def read_document_stream(
 
     New files are taken in modification-time order, each exactly once; with
     ``max_files_per_trigger`` a backlog is worked off in batches of that many files.
+    Files count however old they are, as when they are restored with their old times.
     """
-    reader = spark.readStream.schema(SAVED_DOCUMENT).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(SAVED_DOCUMENT).option("pathGlobFilter", pattern).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -288,3 +288,49 @@ def test_members_with_quotes_and_backslashes_in_their_names(spark):
     rows = [r.asDict() for r in table.collect()]
     assert rows[0] == {"it's": 5, "a\"b'c": 6, "x\\y": 7, "a]b": 8}
     assert rows[1] == {"it's": 9, "a\"b'c": None, "x\\y": None, "a]b": None}
+
+
+@pytest.mark.parametrize("select", [lambda df: df.count(), lambda df: df.select("name").collect()])
+def test_required_fields_are_checked_whatever_is_read(spark, select):
+    with pytest.raises(Exception, match="age is required"):
+        select(as_records(spark.createDataFrame([("a", 1), ("b", None)], "name STRING, age INT")))
+    with pytest.raises(Exception, match="no usable integer age"):
+        select(documents_to_records(spark.createDataFrame([('{"name":"a"}',)], "body STRING")))
+
+
+@pytest.mark.parametrize("values", ["7.5D", "CAST(7.5 AS DECIMAL(3,1))", "'7'", "parse_json('7.5')", "parse_json('\"7\"')"])
+def test_values_that_are_no_integers_are_refused(spark, values):
+    df = spark.sql(f"SELECT 'a' AS name, {values} AS age")
+    with pytest.raises(Exception, match="age is not an integer"):
+        as_records(df).count()
+    good, bad = bind_with_rejects(df, whole_rejects=True)
+    assert good.count() == 0 and [(r.name, r.reason) for r in bad.collect()] == [("a", "age_not_an_integer")]
+
+
+def test_whole_numbers_of_other_types_are_bound(spark):
+    df = spark.sql("SELECT 'a' AS name, 7D AS age")
+    assert as_records(df).first().age == 7
+    assert as_records(spark.sql("SELECT 'a' AS name, parse_json('8') AS age")).first().age == 8
+
+
+def test_text_after_a_document_or_request_makes_it_invalid(spark):
+    from recordflow.functions.documents import relaxed_user
+    from recordflow.plans.match import parse_match_requests
+
+    bodies = ['{name:"a",age:7}', ' {"age":7} ', '{"name":"a","age":7}, "x": 1', '{"age":7},"d":{"age":8}', '{"age":7},{"age":8}', '{"age":7}],[{"age":8}']
+    df = spark.createDataFrame([(b,) for b in bodies], "body STRING").select(relaxed_user("body").alias("u"))
+    assert [r.u.age for r in df.collect()] == [7, 7, None, None, None, None]
+    texts = ['[{$match: {age: {$lt: 10}}}]', '[{"$group":1}],"p":[]', '[{"$match":{"age":{"$lt":99999999999999999999}}}]', '[{"$match":{"age":{"$lt":7.5}}}]']
+    found = parse_match_requests(spark.createDataFrame([(t,) for t in texts], "pipeline STRING")).collect()
+    assert [r.valid for r in found] == [True, False, True, False]
+    assert found[2].conditions[0].lit == 2**63 - 1
+
+
+def test_current_versions_take_one_shuffle(spark):
+    from recordflow.operators.versions import latest_versions
+
+    rows = [("a", 1, "x", "c"), ("a", 2, "y", "c"), ("b", 1, "z", "c")]
+    latest = latest_versions(spark.createDataFrame(rows, "doc_id STRING, saved_at INT, body STRING, coll STRING"), count_versions=None)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r.doc_id, r.body) for r in latest.collect()) == [("a", "y"), ("b", "z")]

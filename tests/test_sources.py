@@ -88,3 +88,39 @@ def test_cli_lists_every_job():
     names = {name for name, _ in list_jobs()}
     assert {"documents.latest_doc_versions", "users.young_ages_summary", "streams.stream_hourly_saves"} <= names
     assert all(summary for _, summary in list_jobs())
+
+
+def test_fields_that_never_hold_a_typed_value_load_as_text(spark, scratch):
+    from recordflow.sources.collections import documents_as_table
+
+    bodies = ['{"a":1,"tags":[],"addr":{"line2":null}}', '{"a":2,"tags":[]}']
+    docs = spark.createDataFrame([(b,) for b in bodies], "body STRING").selectExpr("parse_json(body) AS doc")
+    assert [r.a for r in documents_as_table(docs).collect()] == [1, 2]
+
+
+def test_documents_load_through_a_connector(spark, scratch):
+    from recordflow.sources.collections import Collection, load_documents
+
+    spark.createDataFrame([("a", 7)], "name STRING, age INT").write.parquet(f"{scratch}/stand-in")
+    found = load_documents(spark, Collection(scratch, "db", "c", format="parquet", options={"path": f"{scratch}/stand-in"}))
+    assert [r.age for r in found.selectExpr("variant_get(doc, '$.age', 'int') AS age").collect()] == [7]
+
+
+def test_old_files_are_streamed_too(spark, scratch):
+    import os
+    import time
+
+    from recordflow.streaming.ingest import read_document_stream
+
+    row = "SELECT '{0}' AS doc_id, 'c' AS coll, TIMESTAMP_NTZ'2026-01-01' AS saved_at, '{{}}' AS body"
+
+    def run(name, age_days):
+        spark.sql(row.format(name)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        newest = max((os.path.join(f"{scratch}/in", f) for f in os.listdir(f"{scratch}/in") if f.startswith("part")), key=os.path.getmtime)
+        os.utime(newest, (time.time() - age_days * 86400,) * 2)
+        stream = read_document_stream(spark, f"{scratch}/in").writeStream.option("checkpointLocation", f"{scratch}/state")
+        stream.trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
+        return sorted(r.doc_id for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    assert run("new", 0) == ["new"]
+    assert run("restored", 8) == ["new", "restored"]

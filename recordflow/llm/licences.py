@@ -148,17 +148,18 @@ def examples(corpus: list[str], seed: int = 5) -> tuple[list[str], np.ndarray]:
     pick = np.random.default_rng(seed)
     texts, labels = [], []
     notice_words = [word for notices in TEMPLATES.values() for notice in notices for word in notice.split()]
+    others = lambda least: [f"other{n}" for n in pick.integers(0, 99, int(pick.integers(least, 4)))]
     for family, notices in enumerate(TEMPLATES.values(), 1):
         for notice in notices:
             words = notice.split()
             for turn in range(40):
-                size = len(words) if turn % 2 else int(pick.integers(min(6, len(words)), len(words) + 1))
+                # A few words out of a long notice are ordinary language.
+                phrase = turn % 4 == 3 and len(words) > 12
+                size = int(pick.integers(3, 7)) if phrase else len(words) if turn % 2 else int(pick.integers(min(9, len(words)), len(words) + 1))
                 start = int(pick.integers(0, len(words) - size + 1))
                 part = [word for word in words[start : start + size] if pick.random() > 0.05]
-                # A part without a word that names the family tells it only where the notice is its own.
-                around = [f"other{n}" for n in pick.integers(0, 99, int(pick.integers(0, 4)))]
-                texts.append(" ".join([*around, *part] if turn % 4 < 2 else [*part, *around]))
-                labels.append(family)
+                texts.append(" ".join([*others(int(phrase)), *part, *others(0)]))
+                labels.append(0 if phrase else family)
     for _ in range(600):
         texts.append(" ".join(pick.choice(notice_words, int(pick.integers(1, 30)))))
         labels.append(0)

@@ -26,8 +26,8 @@ def _before(bucket: str, *group: str) -> Column:
 def interleave(rows: DataFrame, n_shards: int, *, key: str = "doc_id", source: str = "source", seed: int = 17) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, without gaps from 0) to each row.
 
-    Shard sizes differ by one row at most, and each shard's rows of a source by about
-    one. Rows without a source count as the source "". The order depends on ``key``
+    Shard sizes differ by one row at most, and each shard holds its share of every
+    source to within a few rows. Rows without a source count as the source "". The order depends on ``key``
     and ``seed``; rows with equal keys are told apart by their other columns. All
     columns travel through two shuffles, so pass long texts by their key.
     """

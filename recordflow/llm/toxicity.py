@@ -29,7 +29,7 @@ BASE = -10.0
 PREFIXES = (4, 6, 8)
 #: Labelled documents that must hold a word before it can tell anything, and its least log-ratio between toxic and other documents.
 MIN_DOCUMENTS = 5
-MIN_RATIO = 1.5
+MIN_RATIO = 2.0
 
 APART = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 STOPS = byte_table(b".!?\n")
@@ -71,7 +71,7 @@ def soft_plus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
-def fit(slots: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, weights: np.ndarray, steps: int = 150, rate: float = 0.1, shrink: float = 2e-4) -> ToxicityModel:
+def fit(slots: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, weights: np.ndarray, steps: int = 150, rate: float = 0.1, shrink: float = 0.4) -> ToxicityModel:
     """Fit word weights to document labels by proximal gradient steps on the noisy-or likelihood.
 
     ``weights`` are the first guess; ``shrink`` draws those that explain no label to zero.
@@ -88,7 +88,7 @@ def fit(slots: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-6
         weights = weights - rate * mean / (1 - 0.9**step) / scale
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * shrink / scale, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * shrink, 0)
         unexplained = min(0.5, max(1e-4, unexplained * float(np.exp(-slope.sum()))))
     return ToxicityModel(weights, unexplained)
 

@@ -34,7 +34,7 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Stands for "never" among merge ranks.
 LAST = np.iinfo(np.int64).max
 #: Bytes of text encoded at once; more text has fewer distinct runs for its size.
-ENCODED_BYTES = 3 << 20
+ENCODED_BYTES = 4 << 20
 
 
 def substring_hash(prefixes: np.ndarray, start: int, stop: int) -> np.ndarray:

@@ -26,6 +26,8 @@ as ``DOUBLE``. That distinction is what "an integer literal" means below.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # JSON's four white-space characters: space, tab, line feed, carriage return.
@@ -187,30 +189,101 @@ def member_count(doc: Column | str) -> Column:
     return F.when(members.isNotNull(), F.size(members)).cast("int")
 
 
-def relaxed_user(text: Column | str) -> Column:
-    """``STRUCT<name STRING, age INT>`` read from a body whose member names may be unquoted.
+def relaxed_object(text: Column | str, members: str) -> Column:
+    """The named ``members`` (a schema such as ``"age: VARIANT"``) of a body whose member names may be unquoted.
 
-    The body must be one JSON object with white space around it allowed; unquoted
-    member names must be identifiers; when a name repeats, its last occurrence
-    counts. ``name`` is kept only when it is a JSON string and ``age`` only when it is
-    an integer literal within 32 bits. Anything else gives nulls. As in
-    ``strict_json``, a hash of the body placed after it detects trailing text.
-    Spark's parser accepts some unquoted names that are not identifiers (``1a``,
-    ``a-b``), so those are looked for in the text first.
+    Null unless the body is one JSON object, with white space around it allowed.
+    Unquoted names must be identifiers; when a name repeats, its last occurrence
+    counts. As in ``strict_json``, a hash of the body placed after it detects
+    trailing text. Spark's parser accepts some unquoted names that are not
+    identifiers (``1a``, ``a-b``), so those are looked for in the text first.
     """
     text = _col(text)
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"d":'), text, F.lit(',"s":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, "d STRUCT<name: VARIANT, age: VARIANT>, s BIGINT", RELAXED_JSON_OPTIONS)
+    parsed = F.from_json(wrapped, f"d STRUCT<{members}>, s BIGINT", RELAXED_JSON_OPTIONS)
     # Further members after the body would pass as members of the wrapper, but not as elements of an array.
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")), "array<string>", RELAXED_JSON_OPTIONS)
     alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == seal.cast("string"))
     tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_BARE_NAME), 0)
     bad_name = F.exists(tokens, lambda t: ~t.startswith('"') & ~t.rlike(_IDENTIFIER_NAME))
-    ok = (parsed.getField("s") == seal) & alone & ~bad_name
-    name = parsed.getField("d").getField("name")
-    age = parsed.getField("d").getField("age")
+    return F.when((parsed.getField("s") == seal) & alone & ~bad_name, parsed.getField("d"))
+
+
+def relaxed_user(text: Column | str) -> Column:
+    """``STRUCT<name STRING, age INT>`` read from a body whose member names may be unquoted.
+
+    ``name`` is kept only when it is a JSON string and ``age`` only when it is an
+    integer literal within 32 bits. Anything else gives nulls; see ``relaxed_object``.
+    """
+    user = relaxed_object(text, "name: VARIANT, age: VARIANT")
+    name, age = user.getField("name"), user.getField("age")
     return F.struct(
-        F.when(ok & (F.schema_of_variant(name) == "STRING"), F.try_variant_get(name, "$", "string")).alias("name"),
-        F.when(ok & (F.schema_of_variant(age) == "BIGINT"), F.try_variant_get(age, "$", "int")).alias("age"),
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("name"),
+        F.when(F.schema_of_variant(age) == "BIGINT", F.try_variant_get(age, "$", "int")).alias("age"),
     )
+
+
+def _int_of_digits(value: Column) -> Column:
+    """A JSON string of ASCII digits with an optional minus, as a 32-bit integer."""
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
+
+
+def _int_of_number(value: Column) -> Column:
+    """A JSON number that is exactly a 32-bit integer, however it is written (``7``, ``7.0``, ``7e0``).
+
+    Numbers with an exponent or more than 38 digits are compared as 64-bit floats.
+    """
+    number = F.try_variant_get(value, "$", "double")
+    # A 32-bit integer has at most ten digits between its zeros; more are a fraction that a double may round away.
+    digits = F.regexp_replace(F.try_variant_get(value, "$", "string"), r"E.*|[-.]", "")
+    exact = (number == F.floor(number)) & (F.length(F.regexp_replace(digits, r"^0+|0+$", "")) <= 10)
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(is_number & exact & number.between(-(2**31), 2**31 - 1), number.cast("int"))
+
+
+def recovered_user(text: Column | str) -> Column:
+    """``STRUCT<name STRING, age INT>`` with every age that can be read without loss.
+
+    The body is read as in ``relaxed_object``. Its age may be a number equal to a
+    32-bit integer, a string of digits, or an object with ``$numberInt`` as its only
+    member and such a string. ``name`` is kept when it is a JSON string.
+    """
+    user = relaxed_object(text, "name: VARIANT, age: VARIANT")
+    name, age = user.getField("name"), user.getField("age")
+    written = relaxed_object(text, "age: STRING").getField("age")
+    # Read as a map, an object keeps repeated members in order.
+    wrapped = F.when(written.startswith("{"), F.from_json(written, "map<string,variant>", RELAXED_JSON_OPTIONS))
+    only = F.forall(F.map_keys(wrapped), lambda k: k == "$numberInt") & (F.size(wrapped) > 0)
+    extended = F.when(only, _int_of_digits(F.try_element_at(F.map_values(wrapped), F.lit(-1))))
+    return F.struct(
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("name"),
+        F.coalesce(_int_of_number(age), _int_of_digits(age), F.when(F.coalesce(F.schema_of_variant(age) != "STRING", F.lit(True)), extended)).alias("age"),
+    )
+
+
+def _text(value: str) -> str:
+    """Text that Spark can hold: half a surrogate pair becomes a question mark."""
+    return value.encode("utf-8", "replace").decode()
+
+
+def json_leaves(text: str) -> list[tuple[str, str, str | None, float | None]]:
+    """``(path, kind, text, number)`` of every leaf inside a strict JSON object; paths are JSON Pointers."""
+    document = json.loads(text, parse_int=float, strict=False)
+    leaves, open_values = [], [("", document)] if document else []
+    while open_values:
+        path, value = open_values.pop()
+        if value and isinstance(value, dict):
+            open_values += [(f"{path}/{_text(name).replace('~', '~0').replace('/', '~1')}", child) for name, child in value.items()]
+        elif value and isinstance(value, list):
+            open_values += [(f"{path}/{at}", child) for at, child in enumerate(value)]
+        elif isinstance(value, str):
+            leaves.append((path, "string", _text(value), None))
+        elif isinstance(value, bool):
+            leaves.append((path, "boolean", str(value).lower(), None))
+        elif isinstance(value, float):
+            leaves.append((path, "number", None, value))
+        else:
+            leaves.append((path, {dict: "object", list: "array"}.get(type(value), "null"), None, None))
+    return leaves

@@ -16,6 +16,7 @@ from recordflow.functions.documents import (
     held_int,
     is_object,
     json_kind,
+    json_leaves,
     member_count,
     parse_documents,
     relaxed_user,
@@ -24,16 +25,17 @@ from recordflow.functions.documents import (
 )
 from recordflow.operators.binding import documents_to_records, parsed_to_records
 from recordflow.operators.versions import latest_versions, name_changes, version_history
-from recordflow.plans.export import classify_documents, export_documents
+from recordflow.plans.export import classify_documents, export_documents, recover_quarantined
 from recordflow.plans.match import match_pipeline, run_match_requests as run_requests
 from recordflow.plans.snapshot import read_snapshot, upsert_latest
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.sources.collections import documents_as_table
-from recordflow.sources.tables import read_table, spread
+from recordflow.sources.tables import read_table
 from recordflow.workspace import fresh_path
 
 TABLE = "member_docs"
 YOUNG_AGE = 10
+PARSE_PARTITIONS = "spark.recordflow.parsePartitions"
 
 # The stored match condition of the raw-document read: age at least five.
 AGE_AT_LEAST_FIVE = [{"$match": {"age": {"$gte": 5}}}]
@@ -49,10 +51,14 @@ def saved_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_to_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The save history for jobs that parse bodies, the heavy per-row work of this module.
 
-    A scan that arrives in fewer splits than the cluster has cores is spread out
-    first (see ``recordflow.sources.tables.spread``); a large table is left as it is.
+    The setting ``spark.recordflow.parsePartitions`` spreads the rows over that many
+    tasks first. It helps a table stored as few large row groups, whose scan would
+    keep few cores busy; without it, tasks follow the scan.
     """
-    return spread(saved_documents(spark, folder))
+    docs = saved_documents(spark, folder)
+    partitions = spark.conf.get(PARSE_PARTITIONS, None)
+    # Row ids follow the scan's fixed order, so a retried task sends every row to the same place again.
+    return docs.repartition(int(partitions), F.monotonically_increasing_id()) if partitions else docs
 
 
 def with_parsed(docs: DataFrame) -> DataFrame:
@@ -190,33 +196,47 @@ def parse_docs_relaxed(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "saved_at", F.col("u.name").alias("name"), F.col("u.age").alias("age"))
 
 
-def raw_documents(docs: DataFrame) -> tuple[DataFrame, Observation]:
+def raw_documents(docs: DataFrame, counts: Observation) -> DataFrame:
     """Saved rows whose body is a JSON object, with its member count.
 
     ``doc`` is the verified body text itself: it parses to the same object, and
     numbers keep their written form (``7.0`` stays ``7.0``), which re-serializing
     the parsed value would not guarantee.
 
-    Rows that are not documents are left out; the returned ``Observation`` reports
-    ``documents`` and ``not_documents`` once an action has run on the result.
+    Rows that are not documents are left out; ``counts`` reports ``documents`` and
+    ``not_documents`` once an action has run on the result.
     """
-    observation = Observation("raw_documents")
     parsed = with_parsed(docs).withColumn("_is_doc", is_object(F.col("body"), F.col("_doc")))
     observed = parsed.observe(
-        observation,
+        counts,
         F.count_if("_is_doc").alias("documents"),
         F.count_if(~F.col("_is_doc")).alias("not_documents"),
     )
-    result = observed.where("_is_doc").select(
+    return observed.where("_is_doc").select(
         "doc_id", "coll", "saved_at", member_count("_doc").alias("n_members"), F.col("body").alias("doc")
     )
-    return result, observation
 
 
-def load_raw_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved rows that are JSON objects, one document each; other rows set aside and counted."""
-    result, _observation = raw_documents(documents_to_parse(spark, folder))
-    return result
+def load_raw_documents(spark: SparkSession, folder: str, counts: Observation | None = None) -> DataFrame:
+    """The saved rows that are JSON objects, one document each; other rows are set aside.
+
+    Pass an ``Observation`` as ``counts`` to read both numbers from it after an action.
+    """
+    return raw_documents(documents_to_parse(spark, folder), counts or Observation())
+
+
+LEAVES = "array<struct<path: string, kind: string, text: string, number: double>>"
+
+
+def flatten_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value in every saved document as a row, however deeply nested, with its JSON Pointer.
+
+    Bodies that are not one strict JSON object give no rows. The depth of a document is
+    unknown, so its values are listed by a function that Arrow feeds, not by a plan per level.
+    """
+    docs = with_parsed(documents_to_parse(spark, folder))
+    leaves = F.udf(json_leaves, LEAVES, useArrow=True)
+    return docs.where(is_object("body", "_doc")).select("doc_id", "coll", "saved_at", F.inline(leaves("body")))
 
 
 def load_collection_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,11 +331,21 @@ def distinct_doc_users(spark: SparkSession, folder: str) -> DataFrame:
 def export_collection_parquet(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Export the collection to a Parquet user table partitioned by collection, with a quarantine.
 
-    Writes ``base``/users and ``base``/quarantine (``base`` is new unless given) and
-    fails, writing nothing, when either exists.
+    ``base`` is a new folder unless given; the job fails, writing nothing, when it
+    exists. ``recordflow.plans.read_exported`` reads either output.
+    """
+    return export_documents(spark, documents_to_parse(spark, folder), base or fresh_path(spark, "export"))
+
+
+def recover_quarantined_docs(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Export the collection, then add the quarantined users whose age can be read without loss.
+
+    Returns the users recovered. They join the user table in ``base``/export; the
+    documents that remain set aside are the quarantine of ``base``/recovered.
     """
-    base = base or fresh_path(spark, "export")
-    return export_documents(spark, documents_to_parse(spark, folder), f"{base}/users", f"{base}/quarantine")
+    base = base or fresh_path(spark, "recovery")
+    export_documents(spark, documents_to_parse(spark, folder), f"{base}/export")
+    return recover_quarantined(spark, f"{base}/export", f"{base}/recovered")
 
 
 # The user snapshot keeps each current version's body, which breaks ties between saves.

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.plans.export import read_exported
 from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_ingested, read_table_stream
+from recordflow.streaming.ingest import ingest_documents, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
 from recordflow.workspace import fresh_path
 
@@ -33,11 +34,11 @@ def _finish(*queries) -> None:
 def ingest_to_users(spark: SparkSession, folder: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the document ingestion into ``base``/documents; restartable with the same ``base``.
 
-    Returns the typed user output; ``read_ingested(spark, base + "/documents", "quarantine")``
+    Returns the typed user output; ``read_exported(spark, base + "/documents", "quarantine")``
     gives the quarantine.
     """
     _finish(ingest_documents(_stream(spark, folder, max_files_per_trigger), f"{base}/documents", f"{base}/_checkpoint"))
-    return read_ingested(spark, f"{base}/documents")
+    return read_exported(spark, f"{base}/documents")
 
 
 def stream_docs_to_users(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from recordflow.functions.names import caseless, trimmed
+from recordflow.jobs.exports import exported
 from recordflow.operators.binding import bind_with_rejects
 from recordflow.operators.grouping import count_rows, group_by_key, joined_names
 from recordflow.operators.records import first_row, key_by
@@ -232,3 +234,46 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def count_users(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of the stored users as a one-row table."""
     return count_rows(users(spark, folder))
+
+
+RECONCILE_USER_STORES_SQL = """
+WITH held AS (
+  SELECT name, CAST(age AS BIGINT) AS age, 1 AS in_table FROM member_rows
+  UNION ALL
+  SELECT name, age, 0 FROM member_export)
+SELECT name, age, CAST(SUM(in_table) AS BIGINT) AS n_table, CAST(SUM(1 - in_table) AS BIGINT) AS n_collection
+FROM held GROUP BY name, age HAVING SUM(in_table) <> SUM(1 - in_table)
+"""
+
+
+def reconcile_user_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user that the user table and the loaded collection hold a different number of times.
+
+    Nulls equal nulls and names compare exactly. Both tables are counted in one
+    grouping, which needs no join and counts repeated users before the shuffle.
+    """
+    table = users(spark, folder).select("name", F.col("age").cast("bigint"), F.lit(1).alias("in_table"))
+    collection = exported(spark, folder).select("name", F.col("age").cast("bigint"), F.lit(0).alias("in_table"))
+    held = table.unionByName(collection).groupBy("name", "age")
+    counts = held.agg(F.sum("in_table").alias("n_table"), F.sum(1 - F.col("in_table")).alias("n_collection"))
+    return counts.where("n_table != n_collection")
+
+
+def standardize_names(people: DataFrame, name: str = "name") -> DataFrame:
+    """Add ``std_name``, the most frequent spelling among all names that are the same.
+
+    Names are the same when they match without regard to case, to how accents are
+    composed and to white space at the ends; ties go to the least spelling. Null names
+    stay null. Only the distinct spellings are compared, not every row.
+    """
+    spelt = people.withColumn("_spelling", trimmed(name))
+    spellings = spelt.where("_spelling IS NOT NULL").groupBy("_spelling").agg(F.count("*").alias("n"))
+    keyed = spellings.withColumn("_same", caseless("_spelling"))
+    best = keyed.groupBy("_same").agg(F.min(F.struct(-F.col("n"), "_spelling"))["_spelling"].alias("std_name"))
+    standard = keyed.join(best, "_same").select("_spelling", "std_name")
+    return spelt.join(standard, "_spelling", "left").select(*people.columns, "std_name")
+
+
+def standardize_user_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored user with one standard spelling of their name."""
+    return standardize_names(users(spark, folder))

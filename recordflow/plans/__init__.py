@@ -1,6 +1,6 @@
 """Multi-step plans: match stages, stored match requests, versioned snapshots and exports."""
 
-from recordflow.plans.export import classify_documents, export_documents
+from recordflow.plans.export import classify_documents, export_documents, read_exported, recover_quarantined
 from recordflow.plans.match import match_condition, match_pipeline, parse_match_requests, run_match_requests
 from recordflow.plans.snapshot import (
     append_batch,
@@ -23,9 +23,11 @@ __all__ = [
     "match_condition",
     "match_pipeline",
     "parse_match_requests",
+    "read_exported",
     "read_latest",
     "read_merged",
     "read_snapshot",
+    "recover_quarantined",
     "run_match_requests",
     "upsert_latest",
 ]

@@ -8,8 +8,7 @@ supported comparison operators are ``$gt``, ``$gte``, ``$lt``, ``$lte`` and
 
 Stored requests (``run_match_requests``) keep their stage lists as text in a
 table. They are parsed and checked in Spark, and every document is evaluated
-against every request of its collection in one distributed pass; only the names
-of the fields the requests compare reach the driver.
+against every request of its collection in one distributed pass.
 """
 
 from __future__ import annotations
@@ -19,17 +18,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from recordflow.functions.documents import RELAXED_JSON_OPTIONS, held_int, parse_documents
-from recordflow.workspace import shuffle_partitions
 
 # The comparison operators a $match condition may use.
 MATCH_OPERATORS = ("$gt", "$gte", "$lt", "$lte", "$eq")
 
-# Requests are joined to documents by broadcasting them when there are at most this many.
-MAX_BROADCAST_REQUESTS = 100_000
-# Fields named by requests are read by direct path when there are at most this many;
-# beyond that every integer member of a document is read into a map instead.
-MAX_DIRECT_FIELDS = 64
-
 
 def _compare(value: Column, operator: str | Column, literal: Column | int) -> Column:
     literal = F.lit(literal) if isinstance(literal, int) else literal
@@ -179,55 +171,27 @@ def run_match_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     ``pipeline``; ``documents`` has ``coll`` and ``body``. Returns ``request_id``,
     ``status`` (``ok`` or ``invalid``) and ``n_matched`` (null when invalid).
 
-    Only the fields the valid requests name are read from each document, by direct
-    path (or, when requests name very many fields, all integer members are read
-    into a map). Documents are then reduced to ``(coll, field values, count)`` with
-    map-side partial aggregation, so repeated shapes (and a very hot document)
-    collapse before anything is joined. Each shape is paired with the requests of
-    its collection and with the requests for every collection through an equi-join
-    on the scope; the requests are broadcast when their count is within
-    ``MAX_BROADCAST_REQUESTS``, and otherwise salted so no scope lands in one task.
-    The matching counts are summed per request.
+    Documents are first reduced to ``(coll, integer members, count)`` with map-side
+    partial aggregation, so repeated shapes (and a very hot document) collapse before
+    anything is joined, and requests with equal conditions are evaluated once. Each
+    shape meets the conditions of its collection and those for every collection
+    through an equi-join on the scope, which Spark broadcasts or splits by the
+    measured sizes. The matching counts are summed per set of conditions.
     """
-    checked = parse_match_requests(requests).select("request_id", "coll", "valid", "conditions")
-    active = checked.where("valid").select("request_id", F.col("coll").alias("scope"), "conditions")
-    small = active.limit(MAX_BROADCAST_REQUESTS + 1).count() <= MAX_BROADCAST_REQUESTS
-    if small:
-        active = F.broadcast(active)
-    named = active.select(F.explode("conditions.field").alias("field")).distinct()
-    names = sorted(r.field for r in named.limit(MAX_DIRECT_FIELDS + 1).collect())
-
+    checked = parse_match_requests(requests).select("request_id", "coll", "valid", F.to_json("conditions").alias("_key"), "conditions")
+    asked = checked.where("valid").select(F.col("coll").alias("scope"), "_key", "conditions").dropDuplicates(["scope", "_key"])
     parsed = parse_documents(documents.select("coll", "body"), "body", "_doc")
-    if len(names) <= MAX_DIRECT_FIELDS:
-        read = [held_int("_doc", name).alias(f"_f{i}") for i, name in enumerate(names)]
-        shapes = parsed.groupBy("coll", *read).agg(F.count(F.lit(1)).alias("cnt"))
-        values = F.create_map(*[part for i, name in enumerate(names) for part in (F.lit(name), F.col(f"_f{i}"))])
-        if not names:
-            values = values.cast("map<string,int>")
-    else:
-        entries = F.array_sort(F.map_entries(F.coalesce(integer_members("_doc"), F.create_map().cast("map<string,int>"))))
-        shapes = parsed.groupBy("coll", entries.alias("_entries")).agg(F.count(F.lit(1)).alias("cnt"))
-        values = F.map_from_entries("_entries")
-    scoped = shapes.select(
-        F.explode(F.array(F.col("coll"), F.lit(None).cast("string"))).alias("scope"), values.alias("fields"), "cnt"
-    )
-    if small:
-        pairs = scoped.join(active, scoped["scope"].eqNullSafe(active["scope"]))
-    else:
-        # Too many requests to broadcast: scopes are few, so spread each scope's
-        # requests over salts and give every salt a copy of the (pre-aggregated) shapes.
-        salts = shuffle_partitions(requests.sparkSession)
-        salted = active.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salts)))
-        copies = scoped.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-        pairs = copies.join(
-            salted, copies["scope"].eqNullSafe(salted["scope"]) & (copies["_salt"] == salted["_salt"])
-        )
+    members = F.array_sort(F.map_entries(F.coalesce(integer_members("_doc"), F.create_map().cast("map<string,int>"))))
+    shapes = parsed.groupBy("coll", members.alias("members")).agg(F.count(F.lit(1)).alias("cnt"))
+    scoped = shapes.select(F.explode(F.array_distinct(F.array(F.col("coll"), F.lit(None)))).alias("scope"), F.map_from_entries("members").alias("fields"), "cnt")
     matched = F.coalesce(
         F.forall("conditions", lambda c: _compare(F.try_element_at("fields", c["field"]), c["op"], c["lit"])),
         F.lit(False),
     )
-    counts = pairs.where(matched).groupBy("request_id").agg(F.sum("cnt").alias("n_matched"))
-    return checked.join(counts, "request_id", "left").select(
+    pairs = scoped.join(asked, scoped["scope"].eqNullSafe(asked["scope"])).where(matched)
+    counts = pairs.groupBy(asked["scope"], "_key").agg(F.sum("cnt").alias("n_matched")).withColumnRenamed("_key", "_asked")
+    found = checked.join(counts, checked["coll"].eqNullSafe(counts["scope"]) & (checked["_key"] == counts["_asked"]), "left")
+    return found.select(
         "request_id",
         F.when(F.col("valid"), "ok").otherwise("invalid").alias("status"),
         F.when(F.col("valid"), F.coalesce(F.col("n_matched"), F.lit(0))).cast("bigint").alias("n_matched"),

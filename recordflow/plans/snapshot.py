@@ -40,20 +40,22 @@ from recordflow.workspace import list_dir, path_exists
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    found = []
-    for name in list_dir(spark, root):
-        match = _VERSION.match(name)
-        if match:
-            committed = path_exists(spark, f"{root}/{name}/_SUCCESS")
-            found.append((int(match.group(1)), committed))
-    return sorted(found)
+def _numbered(spark: SparkSession, folder: str, pattern: re.Pattern) -> list[int]:
+    """Numbers of the entries of ``folder`` that match ``pattern``, the newest first."""
+    return sorted((int(match.group(1)) for match in map(pattern.match, list_dir(spark, folder)) if match), reverse=True)
+
+
+def _commit(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to the new folder ``path``; fail if Spark leaves no marker, as readers would skip the folder."""
+    rows.write.mode("errorifexists").parquet(path)
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        raise RuntimeError(f"no _SUCCESS marker in {path}; set mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest committed snapshot, or None for an empty table."""
-    committed = [number for number, ok in _versions(spark, root) if ok]
-    return committed[-1] if committed else None
+    numbers = _numbered(spark, root, _VERSION)
+    return next((number for number in numbers if path_exists(spark, f"{snapshot_path(root, number)}/_SUCCESS")), None)
 
 
 def snapshot_path(root: str, version: int) -> str:
@@ -70,9 +72,8 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType, version: i
 
 def write_snapshot(spark: SparkSession, df: DataFrame, root: str) -> int:
     """Write ``df`` as the next snapshot of the table at ``root`` and return its number."""
-    taken = [number for number, _ in _versions(spark, root)]
-    version = (taken[-1] if taken else 0) + 1
-    df.write.mode("errorifexists").parquet(snapshot_path(root, version))
+    version = max(_numbered(spark, root, _VERSION), default=0) + 1
+    _commit(df, snapshot_path(root, version))
     return version
 
 
@@ -104,18 +105,19 @@ _BASE = re.compile(r"^base-(\d{12})$")
 _CHANGE = re.compile(r"^batch=(\d{12})$")
 
 
-def _committed_attempts(spark: SparkSession, folder: str, pattern: re.Pattern) -> dict[int, str]:
-    """For each numbered entry of ``folder``, the path of its first committed attempt."""
-    found = {}
-    for name in sorted(list_dir(spark, folder)):
-        match = pattern.match(name)
-        if not match:
-            continue
-        for attempt in sorted(list_dir(spark, f"{folder}/{name}")):
-            if path_exists(spark, f"{folder}/{name}/{attempt}/_SUCCESS"):
-                found[int(match.group(1))] = f"{folder}/{name}/{attempt}"
-                break
-    return found
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the first committed attempt in ``folder``."""
+    attempts = (f"{folder}/{name}" for name in sorted(list_dir(spark, folder)))
+    return next((path for path in attempts if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def _newest_base(spark: SparkSession, root: str, upto: int | None = None) -> tuple[int, str | None]:
+    """Number and path of the newest committed base (no newer than ``upto``); -1 and None without one."""
+    for number in _numbered(spark, root, _BASE):
+        path = None if upto is not None and number > upto else _committed_attempt(spark, f"{root}/base-{number:012d}")
+        if path:
+            return number, path
+    return -1, None
 
 
 def _attempt() -> str:
@@ -124,7 +126,7 @@ def _attempt() -> str:
 
 def append_batch(spark: SparkSession, rows: DataFrame, root: str, batch_id: int) -> None:
     """Record the rows of batch ``batch_id`` of a merge-on-read table as they are."""
-    rows.write.mode("errorifexists").parquet(f"{root}/changes/batch={batch_id:012d}/{_attempt()}")
+    _commit(rows, f"{root}/changes/batch={batch_id:012d}/{_attempt()}")
 
 
 def read_merged(
@@ -140,16 +142,10 @@ def read_merged(
     associative, commutative and idempotent (a greatest version, a largest count),
     so the order of batches and a replayed batch do not matter.
     """
-    bases = _committed_attempts(spark, root, _BASE)
-    folded = max(bases) if bases else -1
-    parts = []
-    if bases:
-        parts.append(spark.read.schema(stored).parquet(bases[folded]))
-    changes = [
-        path
-        for number, path in sorted(_committed_attempts(spark, f"{root}/changes", _CHANGE).items())
-        if number > folded and (upto is None or number <= upto)
-    ]
+    folded, base = _newest_base(spark, root, upto)
+    parts = [spark.read.schema(stored).parquet(base)] if base else []
+    later = [n for n in _numbered(spark, f"{root}/changes", _CHANGE) if n > folded and (upto is None or n <= upto)]
+    changes = [path for n in later if (path := _committed_attempt(spark, f"{root}/changes/batch={n:012d}"))]
     if changes:
         parts.append(spark.read.schema(stored).parquet(*changes))
     if not parts:
@@ -164,9 +160,8 @@ def compact_merged(
     spark: SparkSession, root: str, stored: StructType, reduce: Callable[[DataFrame], DataFrame], upto: int
 ) -> None:
     """Fold the changes up to batch ``upto`` into a new base ``base-<upto>``; nothing if one is committed."""
-    if upto in _committed_attempts(spark, root, _BASE):
-        return
-    read_merged(spark, root, stored, reduce, upto).write.mode("errorifexists").parquet(f"{root}/base-{upto:012d}/{_attempt()}")
+    if _newest_base(spark, root, upto)[0] != upto:
+        _commit(read_merged(spark, root, stored, reduce, upto), f"{root}/base-{upto:012d}/{_attempt()}")
 
 
 def _latest(key: str, time: str, body: str, carry: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:

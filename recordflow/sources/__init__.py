@@ -2,6 +2,7 @@
 
 from recordflow.sources.collections import (
     Collection,
+    copy_collection,
     documents_as_table,
     load_documents,
     load_table,
@@ -14,6 +15,7 @@ from recordflow.sources.tables import read_table
 
 __all__ = [
     "Collection",
+    "copy_collection",
     "distribute_arrow",
     "documents_as_table",
     "from_range",

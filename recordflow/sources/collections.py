@@ -24,6 +24,10 @@ from recordflow.functions.documents import variant_member
 from recordflow.workspace import path_exists
 
 
+#: The most columns that a table inferred from documents may have.
+MAX_COLUMNS = 10_000
+
+
 @dataclass(frozen=True)
 class Collection:
     """Where a collection lives: a root folder, a database and a collection name."""
@@ -110,11 +114,15 @@ def infer_members(docs: DataFrame, column: str = "doc", root: str = "$") -> list
     are split into members, and each member's variant schemas are merged per name
     with partial aggregation. Names are compared exactly, so ``age`` and ``Age`` are
     separate members; members whose values disagree in type are typed ``VARIANT``.
-    Only the short list of names and types reaches the driver.
+    Only the list of names and types reaches the driver; documents with more than
+    ``MAX_COLUMNS`` names use data as names, which no table can hold, and fail.
     """
     members = docs.select(F.explode(F.try_variant_get(F.col(column), root, "map<string,variant>")).alias("member", "value"))
-    merged = members.groupBy("member").agg(F.schema_of_variant_agg("value").alias("type")).orderBy("member")
-    return [(row.member, _spark_type(row.type)) for row in merged.collect()]
+    merged = members.groupBy("member").agg(F.schema_of_variant_agg("value").alias("type"))
+    found = sorted((row.member, _spark_type(row.type)) for row in merged.limit(MAX_COLUMNS + 1).collect())
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the documents have more than {MAX_COLUMNS} different member names; load them as raw documents")
+    return found
 
 
 def documents_as_table(docs: DataFrame, column: str = "doc", root: str = "$") -> DataFrame:
@@ -162,3 +170,20 @@ def load_documents(spark: SparkSession, collection: Collection, column: str = "d
         .option("recursiveFileLookup", "true")
         .json(collection.path)
     )
+
+
+def copy_collection(spark: SparkSession, source: Collection, target: Collection) -> DataFrame:
+    """Copy every document of ``source`` to ``target``, each through its own store's format.
+
+    Documents are read raw, so no schema has to be known; the columns of the copy are
+    inferred from them. Returns the target's raw documents. Fails when ``source`` cannot
+    be read, also when nothing was ever saved there, and when a row is not a document.
+    """
+    if source.is_files and not path_exists(spark, source.path):
+        raise FileNotFoundError(f"no such collection: {source.path}")
+    found = F.col("doc")
+    is_document = F.schema_of_variant(found).startswith("OBJECT")
+    failed = F.raise_error(F.lit("the source holds a row that is not a document")).cast("boolean")
+    docs = load_documents(spark, source).where(F.when(is_document, True).otherwise(failed))
+    save_documents(documents_as_table(docs), target)
+    return load_documents(spark, target)

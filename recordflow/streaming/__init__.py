@@ -8,7 +8,7 @@ order-free, so a replayed batch changes nothing.
 """
 
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested, read_table_stream
+from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
 
 __all__ = [
@@ -18,7 +18,6 @@ __all__ = [
     "latest_versions_stream",
     "read_document_stream",
     "read_hourly",
-    "read_ingested",
     "read_table_stream",
     "young_counts",
 ]

@@ -5,37 +5,19 @@ one folder partitioned by ``output`` (``users`` or ``quarantine``) and ``coll``.
 Each body is therefore parsed once, and both outputs advance together in the same
 committed batches. The sink's metadata log makes the write exactly-once: after a
 stop and restart, batches resume after the last committed one and readers never
-see files of an uncommitted batch. Read the outputs with ``read_ingested``.
+see files of an uncommitted batch. Read the outputs with ``plans.export.read_exported``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from recordflow.plans.export import QUARANTINE_COLUMNS, USER_COLUMNS, classify_documents
+from recordflow.plans.export import PARTITIONS, classify_documents, routed
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.sources.tables import table_path
 from recordflow.workspace import is_dir
 
-USERS = "users"
-QUARANTINE = "quarantine"
-
-# Files of an ingestion folder: both outputs' columns, then the partition columns.
-INGESTED = StructType(
-    [
-        StructField("doc_id", StringType()),
-        StructField("saved_at", TimestampNTZType()),
-        StructField("name", StringType()),
-        StructField("age", IntegerType()),
-        StructField("body", StringType()),
-        StructField("output", StringType()),
-        StructField("coll", StringType()),
-    ]
-)
-
-
 #: Spark skips files that are older than the newest by more than this; its default is a week.
 MAX_FILE_AGE = "36500d"
 
@@ -104,31 +86,12 @@ def ingest_documents(
     A document is usable when its body is one strict JSON object holding a 32-bit
     integer ``age``. Quarantined rows keep their body unchanged.
     """
-    classified = classify_documents(stream)
-    rows = classified.select(
-        "doc_id",
-        "saved_at",
-        "name",
-        "age",
-        F.when(~F.col("usable"), F.col("body")).alias("body"),
-        F.when(F.col("usable"), F.lit(USERS)).otherwise(F.lit(QUARANTINE)).alias("output"),
-        "coll",
-    )
     return (
-        rows.writeStream.format("parquet")
-        .partitionBy("output", "coll")
+        routed(classify_documents(stream))
+        .writeStream.format("parquet")
+        .partitionBy(*PARTITIONS)
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger, interval))
         .start()
     )
-
-
-def read_ingested(spark: SparkSession, target: str, output: str = USERS) -> DataFrame:
-    """One output of an ingestion folder, committed batches only.
-
-    ``users`` has ``doc_id, coll, saved_at, name, age``; ``quarantine`` has
-    ``doc_id, saved_at, body``. The choice of output prunes partitions.
-    """
-    rows = spark.read.schema(INGESTED).parquet(target).where(F.col("output") == output)
-    return rows.select(*(USER_COLUMNS if output == USERS else QUARANTINE_COLUMNS))

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from recordflow.jobs import documents, exports, streams, users
 from recordflow.operators.versions import latest_versions
-from recordflow.plans.export import export_documents
+from recordflow.plans import snapshot
+from recordflow.plans.export import export_documents, read_exported
 from recordflow.plans.match import run_match_requests
 from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, read_hourly, young_counts
-from recordflow.streaming.ingest import ingest_documents, read_document_stream, read_ingested
+from recordflow.streaming.ingest import ingest_documents, read_document_stream
 from recordflow.streaming.versions import latest_versions_stream
+from recordflow.workspace import path_exists
 from tests import brute_force
 from tests.conftest import data_dir
 
@@ -69,8 +71,8 @@ def test_bind_export_quarantine_law(spark, odd_dir, scratch):
 
 def test_export_partitions_by_collection_and_quarantines_the_rest(spark, odd_dir, scratch):
     docs = documents.saved_documents(spark, odd_dir)
-    target, quarantine = f"{scratch}/users", f"{scratch}/quarantine"
-    written = export_documents(spark, docs, target, quarantine)
+    target = f"{scratch}/export"
+    written = export_documents(spark, docs, target)
     rows = stored_docs().to_pylist()
     want = Counter(
         (r["doc_id"], r["coll"], r["saved_at"], brute_force.text_name(r["body"]), brute_force.held_age(r["body"]))
@@ -78,12 +80,38 @@ def test_export_partitions_by_collection_and_quarantines_the_rest(spark, odd_dir
         if brute_force.held_age(r["body"]) is not None
     )
     assert Counter(tuple(r) for r in written.collect()) == want
-    assert any(name.startswith("coll=") for name in os.listdir(target))
-    held = spark.read.parquet(quarantine)
+    assert any(name.startswith("coll=") for name in os.listdir(f"{target}/output=users"))
+    held = read_exported(spark, target, "quarantine")
     assert held.columns == ["doc_id", "saved_at", "body"]
     assert held.count() + written.count() == len(rows)
     with pytest.raises(FileExistsError):
-        export_documents(spark, docs, target, f"{scratch}/quarantine2")
+        export_documents(spark, docs, target)
+
+
+def test_export_keeps_an_empty_collection_name(spark, scratch):
+    docs = spark.sql("SELECT 'd' AS doc_id, '' AS coll, timestamp_ntz'2026-01-01' AS saved_at, '{\"age\": 3}' AS body")
+    assert [(r.coll, r.age) for r in export_documents(spark, docs, f"{scratch}/export").collect()] == [("", 3)]
+
+
+def test_reading_a_merged_table_does_not_look_at_folded_batches(spark, scratch, monkeypatch):
+    changes = spark.createDataFrame([("a", 1)], "k STRING, n BIGINT")
+    largest = lambda df: df.groupBy("k").agg(F.max("n").alias("n"))
+    looked = []
+    monkeypatch.setattr(snapshot, "path_exists", lambda spark, path: looked.append(path) or path_exists(spark, path))
+    counts = []
+    for batch in range(6):
+        snapshot.append_batch(spark, changes, scratch, batch)
+        snapshot.compact_merged(spark, scratch, changes.schema, largest, batch)
+        looked.clear()
+        assert snapshot.read_merged(spark, scratch, changes.schema, largest).count() == 1
+        counts.append(len(looked))
+    assert set(counts) == {1}
+
+
+def test_a_snapshot_without_its_marker_is_an_error(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshot, "path_exists", lambda spark, path: False)
+    with pytest.raises(RuntimeError, match="_SUCCESS"):
+        snapshot.write_snapshot(spark, spark.range(1), scratch)
 
 
 def test_resumed_ingestion_writes_each_row_once(spark, scratch):
@@ -110,8 +138,8 @@ def test_resumed_ingestion_writes_each_row_once(spark, scratch):
         for r in rows
         if brute_force.held_age(r["body"]) is not None
     )
-    assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
-    quarantined = read_ingested(spark, f"{base}/documents", "quarantine")
+    assert Counter(tuple(r) for r in read_exported(spark, f"{base}/documents").collect()) == want
+    quarantined = read_exported(spark, f"{base}/documents", "quarantine")
     assert quarantined.columns == ["doc_id", "saved_at", "body"]
     assert Counter(tuple(r) for r in quarantined.collect()) == Counter(
         (r["doc_id"], r["saved_at"], r["body"]) for r in rows if brute_force.held_age(r["body"]) is None
@@ -206,7 +234,7 @@ def test_ingestion_stopped_mid_stream_resumes_exactly_once(spark, scratch):
     while time.time() < deadline and not any(p.get("numInputRows", 0) > 0 for p in running.recentProgress):
         time.sleep(0.2)
     running.stop()
-    partial = read_ingested(spark, f"{base}/documents").count()
+    partial = read_exported(spark, f"{base}/documents").count()
     assert 0 < partial
     stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
     ingest_documents(stream, f"{base}/documents", f"{base}/_checkpoint").awaitTermination()
@@ -216,8 +244,8 @@ def test_ingestion_stopped_mid_stream_resumes_exactly_once(spark, scratch):
         for r in rows
         if brute_force.held_age(r["body"]) is not None
     )
-    assert Counter(tuple(r) for r in read_ingested(spark, f"{base}/documents").collect()) == want
-    assert read_ingested(spark, f"{base}/documents", "quarantine").count() == len(rows) - sum(want.values())
+    assert Counter(tuple(r) for r in read_exported(spark, f"{base}/documents").collect()) == want
+    assert read_exported(spark, f"{base}/documents", "quarantine").count() == len(rows) - sum(want.values())
 
 
 def test_watermarked_hours_drop_rows_after_their_hour_closed(spark, scratch):
@@ -268,17 +296,6 @@ def test_running_counts_survive_a_restart(spark, odd_dir, scratch):
     assert got == want
 
 
-def test_match_requests_naming_many_fields_use_the_member_map(spark, odd_dir, monkeypatch):
-    import recordflow.plans.match as match
-
-    requests = spark.read.schema(MATCH_REQUEST).parquet(f"{odd_dir}/match_requests.parquet")
-    docs = documents.saved_documents(spark, odd_dir).select("coll", "body")
-    direct = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
-    monkeypatch.setattr(match, "MAX_DIRECT_FIELDS", 0)
-    through_map = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
-    assert through_map == direct
-
-
 def test_stale_rows_are_those_a_newer_save_replaces(spark):
     from recordflow.operators.versions import stale_rows
 
@@ -301,18 +318,6 @@ def test_stale_rows_are_those_a_newer_save_replaces(spark):
     assert got == [("d1", "2026-01-03 00:00:00"), ("d2", "2026-01-02 00:00:00")]
 
 
-def test_match_requests_too_many_to_broadcast_use_salted_join(spark, odd_dir, monkeypatch):
-    import recordflow.plans.match as match
-
-    requests = spark.read.schema(MATCH_REQUEST).parquet(f"{odd_dir}/match_requests.parquet")
-    docs = documents.saved_documents(spark, odd_dir).select("coll", "body")
-    broadcast = {tuple(r) for r in match.run_match_requests(requests, docs).collect()}
-    monkeypatch.setattr(match, "MAX_BROADCAST_REQUESTS", 1)
-    salted = match.run_match_requests(requests, docs)
-    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
-    assert {tuple(r) for r in salted.collect()} == broadcast
-
-
 def test_export_job_resumes_with_the_same_base(spark, scratch):
     split_into_files(stored_docs("sf0.001"), f"{scratch}/member_docs.parquet", 4)
     first = streams.resume_collection_export(spark, scratch, base=f"{scratch}/export")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from recordflow.schemas import USER, USER_STORED
-from recordflow.sources.collections import Collection, distinct_names, load_table, read_collection, save_documents
+from recordflow.sources import collections
+from recordflow.sources.collections import Collection, copy_collection, distinct_names, load_table, read_collection, save_documents
 from recordflow.sources.memory import from_records
 from recordflow.sources.parquet import write_parquet
-from recordflow.sources.tables import spread
 from recordflow.workspace import fresh_path, path_exists, shared_dir
 
 
@@ -63,13 +64,24 @@ def test_records_keep_timestamps_and_nulls(spark):
     assert [tuple(r) for r in from_records(spark, rows, schema).collect()] == rows
 
 
-def test_spread_leaves_well_split_tables_alone(spark):
-    many = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, 1, 1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+def test_copy_collection_goes_through_both_formats_and_needs_a_source(spark, scratch):
+    rows = [("1", "Ann ", 5_000_000_000), ("2", None, 7), ("3", "e\u0301", None)]
+    source = Collection(scratch, "crm", "from", "orc", {"path": f"{scratch}/from"})
+    target = Collection(scratch, "crm", "to", "parquet", {"path": f"{scratch}/to"})
+    save_documents(spark.createDataFrame(rows, "_id STRING, name STRING, age BIGINT"), source)
+    copied = copy_collection(spark, source, target)
+    members = [F.try_variant_get("doc", f"$.{name}", kind) for name, kind in [("_id", "string"), ("name", "string"), ("age", "bigint")]]
+    assert sorted(tuple(r) for r in copied.select(*members).collect()) == rows
+    for format_ in ("json", "orc"):
+        with pytest.raises(Exception, match="no such collection|PATH_NOT_FOUND"):
+            copy_collection(spark, Collection(scratch, "crm", "absent", format_, {"path": f"{scratch}/absent"}), target)
+
+
+def test_inference_refuses_documents_that_use_data_as_names(spark, monkeypatch):
+    monkeypatch.setattr(collections, "MAX_COLUMNS", 3)
+    docs = spark.range(5).select(F.parse_json(F.concat(F.lit('{"k'), "id", F.lit('": 1}'))).alias("doc"))
+    with pytest.raises(ValueError, match="more than 3"):
+        collections.documents_as_table(docs)
 
 
 def test_cli_finds_jobs_by_name():

@@ -29,6 +29,8 @@ from recordflow.sources.tables import read_table
 MAX_TOKENS = 2048
 #: The id that ends each document.
 END = 1
+#: A text that the vocabulary holds as one token, after all ranks.
+SPECIAL = "<|endoftext|>"
 #: Byte-level BPE ranks, one ``base64 id`` pair per line, and the pattern that splits texts before merging.
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +46,7 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a rank file, loaded once per worker process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def projected(texts: pa.LargeBinaryArray) -> np.ndarray:
@@ -145,7 +147,7 @@ def pack_documents(
     schema = schema.add("doc_tokens", "long").add("sequence_id", "long").add("offset", "long")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).encode_ordinary
+        encode = tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).encode
         packer = Packer(max_tokens, TaskContext.get().partitionId() << 40)
         kind = None
 
@@ -157,7 +159,7 @@ def pack_documents(
         for batch in text_slices(batches, "text"):
             kind, pieces = batch.schema.field("doc_id").type, []
             for doc, value in zip(batch.column("doc_id").to_pylist(), binary_column(batch, "text").to_pylist(), strict=True):
-                pieces += packer.add(doc, np.array([*encode(value.decode("utf-8", "replace")), END], "<u4"))
+                pieces += packer.add(doc, np.array([*encode(value.decode("utf-8", "replace"), allowed_special="all"), END], "<u4"))
             yield rows(pieces)
         if kind is not None:
             yield rows(list(packer.finish()))

@@ -15,7 +15,6 @@ def test_pieces_hold_every_token_once(spark):
     docs = spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts)], "doc_id long, text string, offset int")
     rows = pack_documents(docs, max_tokens=256).collect()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         ids = np.frombuffer(row.token_ids, "<u4").tolist()

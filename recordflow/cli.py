@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from recordflow.sources.parquet import write_parquet
 
-JOB_MODULES = ("users", "values", "pairs", "exports", "documents", "streams")
+JOB_MODULES = ("users", "values", "pairs", "exports", "documents", "accounts", "streams")
 
 
 def find_job(name: str):

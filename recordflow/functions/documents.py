@@ -250,16 +250,22 @@ def recovered_user(text: Column | str) -> Column:
     32-bit integer, a string of digits, or an object with ``$numberInt`` as its only
     member and such a string. ``name`` is kept when it is a JSON string.
     """
-    user = relaxed_object(text, "name: VARIANT, age: VARIANT")
-    name, age = user.getField("name"), user.getField("age")
-    written = relaxed_object(text, "age: STRING").getField("age")
+    user = relaxed_object(text, "name: VARIANT, age: VARIANT").alias("user")
+    written = relaxed_object(text, "age: STRING").getField("age").alias("written")
+    # Bound to a lambda variable, each reading is done once.
+    return F.transform(F.array(F.struct(user, written)), _recovered).getItem(0)
+
+
+def _recovered(read: Column) -> Column:
+    name, age = read["user"]["name"], read["user"]["age"]
     # Read as a map, an object keeps repeated members in order.
-    wrapped = F.when(written.startswith("{"), F.from_json(written, "map<string,variant>", RELAXED_JSON_OPTIONS))
-    only = F.forall(F.map_keys(wrapped), lambda k: k == "$numberInt") & (F.size(wrapped) > 0)
-    extended = F.when(only, _int_of_digits(F.try_element_at(F.map_values(wrapped), F.lit(-1))))
+    members = F.when(read["written"].startswith("{"), F.from_json(read["written"], "map<string,variant>", RELAXED_JSON_OPTIONS))
+    only = F.forall(F.map_keys(members), lambda k: k == "$numberInt") & (F.size(members) > 0)
+    extended = F.when(only, _int_of_digits(F.try_element_at(F.map_values(members), F.lit(-1))))
+    is_text = F.coalesce(F.schema_of_variant(age) == "STRING", F.lit(False))
     return F.struct(
         F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("name"),
-        F.coalesce(_int_of_number(age), _int_of_digits(age), F.when(F.coalesce(F.schema_of_variant(age) != "STRING", F.lit(True)), extended)).alias("age"),
+        F.when(is_text, _int_of_digits(age)).otherwise(F.coalesce(_int_of_number(age), extended)).alias("age"),
     )
 
 

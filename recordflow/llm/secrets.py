@@ -25,7 +25,7 @@ TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
 WHITE = r"[ \t\n\r\f\x0B]+"
 
 FEATURES = ["length", "digit_share", "upper_share", "distinct_share", "class_changes", "vowel_changes", "word_cover", "dots", "test_path", "named", "assigned", "quoted", "followed"]
-#: Most labelled findings that the forest is fitted on.
+#: Most labelled findings of either kind that the forest is fitted on; findings with equal features count once.
 MAX_LABELLED = 20_000
 REDACTED = "[SECRET]"
 
@@ -91,13 +91,18 @@ def label_clear_cases(findings: DataFrame) -> DataFrame:
 def judge_findings(findings: DataFrame, labelled: DataFrame, *, trees: int = 30, depth: int = 6, max_labelled: int = MAX_LABELLED, seed: int = 7) -> DataFrame:
     """Add ``score`` (0 to 1) and ``is_secret`` to findings, by a forest fitted on ``labelled`` ones.
 
-    ``labelled`` holds ``FEATURES`` and ``label`` (1: a secret). Of more than
-    ``max_labelled`` rows, those with the smallest hash are used. If either label is
-    missing there is nothing to learn from, and every finding counts as a secret.
+    ``labelled`` holds ``FEATURES`` and ``label`` (1: a secret, 0: none). Of each label's
+    distinct rows, at most ``max_labelled`` are used, those with the smallest hash, so
+    that neither rare secrets nor copies are crowded out. If either label is missing
+    there is nothing to learn from; then a finding is a secret if a credential's name
+    stands before it and it is neither a plain number nor made of ordinary words.
     """
-    sample = labelled.select("label", *FEATURES).orderBy(F.xxhash64("label", *FEATURES)).limit(max_labelled).checkpoint()
+    distinct = labelled.select(F.col("label").cast("double").alias("label"), *FEATURES).distinct()
+    smallest = lambda label: distinct.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(max_labelled)
+    sample = smallest(1.0).union(smallest(0.0)).checkpoint()
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
-        return findings.withColumn("score", F.lit(1.0)).withColumn("is_secret", F.lit(True))
+        named = (F.col("named") == 1) & (F.col("digit_share") < 1) & (F.col("word_cover") < 0.3)
+        return findings.withColumn("score", named.cast("double")).withColumn("is_secret", named)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted", numTrees=trees, maxDepth=depth, seed=seed)
     judged = forest.fit(vectors.transform(sample)).transform(vectors.transform(findings))

@@ -2,7 +2,7 @@
 
 import random
 
-from recordflow.llm.secrets import find_secrets, redact_secrets
+from recordflow.llm.secrets import find_candidates, find_secrets, judge_findings, label_clear_cases, redact_secrets
 
 
 def invented():
@@ -32,3 +32,20 @@ def test_odd_texts_and_empty_table(spark):
     assert find_secrets(docs).count() == 0
     assert redact_secrets(docs).count() == 3
     assert redact_secrets(docs.limit(0)).count() == 0
+
+
+def test_rare_secrets_are_learned_from_and_copies_count_once(spark):
+    rows, secrets = invented()
+    rows += [(5000 + i, "see www1.mail1.example.com today", "src2") for i in range(300)]
+    findings = find_candidates(spark.createDataFrame(rows, "doc_id long, text string, source string")).checkpoint()
+    clear = label_clear_cases(findings)
+    few = clear.where("label = 0 OR doc_id < 20")
+    found = judge_findings(findings, few, max_labelled=30).where("is_secret").collect()
+    assert {row.doc_id for row in found} == set(secrets)
+
+
+def test_without_clear_secrets_harmless_findings_stay(spark):
+    rows = [row for row in invented()[0] if row[0] >= 1000]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert find_secrets(docs).count() == 240
+    assert {row.doc_id: row.text for row in redact_secrets(docs).collect()} == {i: text for i, text, _ in rows}

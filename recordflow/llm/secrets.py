@@ -23,6 +23,11 @@ CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|cre
 ORDINARY_WORDS = "example|sample|test|dummy|your|changeme|placeholder|mail|user|name|host|local|index|image|file|page|version|data|www|http|com|org|net|html"
 TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
 WHITE = r"[ \t\n\r\f\x0B]+"
+#: What may stand between two values of a list, and candidates in a row that only this parts.
+BETWEEN = r"[\\\"'`\])}]{0,4}\s?[,;|]\s?[\\\"'`\[({]{0,4}"
+LISTED = f"{CANDIDATE}(?:{BETWEEN}{CANDIDATE})*+"
+#: Most characters before a candidate that describe it.
+LEAD = 80
 
 FEATURES = ["length", "digit_share", "upper_share", "distinct_share", "class_changes", "vowel_changes", "word_cover", "dots", "test_path", "named", "assigned", "quoted", "followed"]
 #: Most labelled findings of either kind that the forest is fitted on; findings with equal features count once.
@@ -31,10 +36,11 @@ REDACTED = "[SECRET]"
 
 
 def find_candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", path: str | None = "source") -> DataFrame:
-    """One row per candidate: document id, word ``position`` (from 1), ``value`` and ``FEATURES``.
+    """One row per candidate: document id, word ``position``, ``place`` in that word (both from 1), ``value`` and ``FEATURES``.
 
     Null texts hold none. Each text is split once into words that are zipped with their
-    neighbours, so the work is in proportion to its length.
+    neighbours, and each word once into its candidates and the text between them, so
+    the work is in proportion to its length. Values of a list share the text before it.
     """
     where = F.col(path) if path and path in docs.columns else F.lit("")
     words = docs.where(F.col(text).rlike(CANDIDATE)).select(F.col(doc_id).alias("doc_id"), where.alias("path"), F.split(text, WHITE).alias("word"))
@@ -48,16 +54,44 @@ def find_candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         F.sequence(F.lit(1), F.size("word")).alias("position"),
     )
     near = F.filter(F.arrays_zip("position", "word", "before", "before2", "after"), lambda x: x["word"].rlike(CANDIDATE))
-    found = shifted.select("doc_id", "path", F.inline(near))
-    found = found.where("word is not null").withColumn("value", F.regexp_extract("word", CANDIDATE, 0))
-    return found.select("doc_id", "position", "value", *(column.cast("double").alias(name) for name, column in describe().items()))
+    found = shifted.select("doc_id", "path", F.inline(near)).where("word is not null")
+    earlier = F.concat_ws(" ", last_part("before2"), last_part("before"), F.lit("")).alias("earlier")
+    found = found.select("doc_id", "path", "position", "after", earlier, F.regexp_extract_all("word", F.lit(LISTED), F.lit(0)).alias("run"), F.split("word", LISTED, -1).alias("gap"))
+    found = found.withColumn("previous", F.concat(F.array(F.lit("")), "run"))
+    runs = F.filter(F.arrays_zip("run", "gap", "previous"), lambda x: x["run"].isNotNull())
+    single = lambda x: F.transform(
+        F.regexp_extract_all(x["run"], F.lit(CANDIDATE), F.lit(0)),
+        lambda value: F.struct(value.alias("value"), last_part(x["gap"]).alias("gap"), last_part(x["previous"]).alias("previous")),
+    )
+    found = found.select("doc_id", "path", "position", "after", "earlier", F.posexplode(F.flatten(F.transform(runs, single))).alias("place", "found"))
+    found = found.select("doc_id", "path", "position", "after", (F.col("place") + 1).alias("place"), "found.value", lead_of("earlier", "found.gap", "found.previous").alias("lead"))
+    return found.select("doc_id", "position", "place", "value", *(column.cast("double").alias(name) for name, column in describe().items()))
+
+
+def last_part(text: str | Column) -> Column:
+    """The end of a text, as far as it can describe what follows."""
+    return F.substring(text, -LEAD, LEAD)
+
+
+def lead_of(earlier: str, gap: str, previous: str) -> Column:
+    """The text that describes a candidate: from the last comma, semicolon, ``&`` or other candidate up to it.
+
+    ``gap`` stands before it in its word, after the candidate ``previous`` if there is
+    one; ``earlier`` holds the words before. A candidate that something is assigned to is
+    a name, so it belongs to the text, and a list's name describes all of its values.
+    """
+    named = F.col(gap).rlike(r"[A-Za-z0-9_][\\\"'`\]]*[=:]")
+    assigned = F.col(gap).rlike(r"^[\\\"'`\]]*[=:]")
+    listed = F.regexp_replace(F.concat(earlier, gap), f"(?:{CANDIDATE}{BETWEEN})+$", "")
+    cut = F.regexp_replace(listed, rf"(?s)^.*{CANDIDATE}(?![\\\"'`\]]*\s*[=:])", "")
+    lead = F.when((F.col(previous) != "") & assigned, F.concat(previous, gap)).when(named | (F.col(previous) != ""), F.col(gap)).otherwise(cut)
+    return F.regexp_extract(lead, "[^,;&]*$", 0)
 
 
 def describe() -> dict[str, Column]:
-    """The features of a candidate ``value`` in ``word``, between ``before2``, ``before`` and ``after``."""
-    value, size = F.col("value"), F.length("value")
+    """The features of a candidate ``value`` between the text ``lead`` and the word ``after``."""
+    value, size, lead = F.col("value"), F.length("value"), F.col("lead")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
-    lead = F.concat_ws(" ", "before2", "before", F.expr("substring_index(word, value, 1)"))
     return {
         "length": size,
         "digit_share": share("[0-9]"),
@@ -69,8 +103,8 @@ def describe() -> dict[str, Column]:
         "dots": share(r"[./]"),
         "test_path": F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False)).cast("int"),
         "named": F.lower(lead).rlike(CREDENTIAL_WORDS).cast("int"),
-        "assigned": lead.rlike(r"[=:]\s*[\"']?$").cast("int"),
-        "quoted": F.col("word").rlike("[\"'`]").cast("int"),
+        "assigned": lead.rlike(r"[=:][\s\\\"'`\[({]*$").cast("int"),
+        "quoted": lead.rlike("[\"'`]$").cast("int"),
         "followed": F.coalesce(F.col("after").rlike("^[A-Za-z]"), F.lit(False)).cast("int"),
     }
 
@@ -128,4 +162,4 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the stored corpus for secrets; values are reported as digests, so the report leaks none."""
     found = find_secrets(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("int").alias("length"), "score", "is_secret")
+    return found.select("doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("int").alias("length"), "score", "is_secret")

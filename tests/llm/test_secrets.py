@@ -49,3 +49,16 @@ def test_without_clear_secrets_harmless_findings_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert find_secrets(docs).count() == 240
     assert {row.doc_id: row.text for row in redact_secrets(docs).collect()} == {i: text for i, text, _ in rows}
+
+
+def test_every_secret_of_a_word_is_found(spark):
+    rows, secrets = invented()
+    a, b, c = (secrets[i][::-1] for i in range(3))
+    dense = [
+        f'{{"id":7,"token":"{a}","host":"www1.mail1.example.com","password":"{b}"}}',
+        f'tokens=["{a}","{b}","{c}"]',
+        f"https://example.com/?page=2&token:{a}&secret:{b}",
+    ]
+    docs = spark.createDataFrame([*rows, *((9000 + i, text, "src1") for i, text in enumerate(dense))], "doc_id long, text string, source string")
+    found = find_secrets(docs).where("doc_id >= 9000 AND is_secret").orderBy("doc_id", "position", "place").collect()
+    assert [(row.doc_id, row.value) for row in found] == [(9000, a), (9000, b), (9001, a), (9001, b), (9001, c), (9002, a), (9002, b)]

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recordflow.sources.tables import read_table
 
-#: A candidate: 16 or more key-like characters in a row, one of them a digit.
-CANDIDATE = r"(?=[A-Za-z0-9_+/=.\-]{16})[A-Za-z_+/=.\-]*+[0-9][A-Za-z0-9_+/=.\-]*+"
+#: Key-like characters, and the "=" that pad a value's end instead of assigning the next.
+KEY = r"[A-Za-z0-9_+/.\-]"
+PADDED = r"(?![\"'`]?[A-Za-z0-9_+/=.\-])"
+#: A candidate: 16 or more key-like characters in a row with their padding, one of them a digit. It never holds the name that it is assigned to.
+CANDIDATE = rf"(?<!{KEY})(?={KEY}{{16}}|{KEY}{{15}}={PADDED}|{KEY}{{14}}=={PADDED})[A-Za-z_+/.\-]*+[0-9]{KEY}*+(?:={{1,2}}{PADDED})?+"
 #: Words that name a credential, and words that ordinary identifiers, addresses and placeholders consist of.
 CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer"
 ORDINARY_WORDS = "example|sample|test|dummy|your|changeme|placeholder|mail|user|name|host|local|index|image|file|page|version|data|www|http|com|org|net|html"
@@ -114,11 +117,12 @@ def label_clear_cases(findings: DataFrame) -> DataFrame:
 
     A mixed run of letters and digits that is assigned to a credential's name gets 1;
     plain numbers, dotted names and runs of ordinary words without such a name get 0.
+    Keys may hold dots and slashes too, but change between digits, small and capital letters more often than names.
     All others are left out; the forest judges them by what it learns from these.
     """
     mixed = F.col("digit_share").between(0.1, 0.9) & (F.col("length") >= 20) & (F.col("word_cover") < 0.3)
     secret = mixed & (F.col("named") == 1) & (F.col("assigned") == 1)
-    harmless = (F.col("named") == 0) & ((F.col("digit_share") == 1) | (F.col("dots") > 0) | (F.col("word_cover") >= 0.3))
+    harmless = (F.col("named") == 0) & ((F.col("digit_share") == 1) | ((F.col("dots") > 0) & (F.col("class_changes") < 0.2)) | (F.col("word_cover") >= 0.3))
     return findings.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 

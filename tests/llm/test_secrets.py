@@ -62,3 +62,17 @@ def test_every_secret_of_a_word_is_found(spark):
     docs = spark.createDataFrame([*rows, *((9000 + i, text, "src1") for i, text in enumerate(dense))], "doc_id long, text string, source string")
     found = find_secrets(docs).where("doc_id >= 9000 AND is_secret").orderBy("doc_id", "position", "place").collect()
     assert [(row.doc_id, row.value) for row in found] == [(9000, a), (9000, b), (9001, a), (9001, b), (9001, c), (9002, a), (9002, b)]
+
+
+def test_unquoted_assignments(spark):
+    rows, _ = invented()
+    pick = random.Random(9)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    part = lambda n: "".join(pick.choice(signs) for _ in range(n)) + "7"
+    keys = [f"{part(20)}/{part(18)}+{part(8)}==", f"{part(30)}.{part(40)}.{part(30)}", part(40), part(40)]
+    texts = [f"export AWS_SECRET_ACCESS_KEY={keys[0]}", f"AUTH_TOKEN={keys[1]}", f"S3_STORE_2_SECRET_KEY={keys[2]}", f"https://example.com/?page=2&token={keys[3]}&lang=en"]
+    docs = spark.createDataFrame([*rows, *((9000 + i, text, "src1") for i, text in enumerate(texts))], "doc_id long, text string, source string")
+    clear = label_clear_cases(find_candidates(docs)).where("doc_id >= 9000 AND label = 1").collect()
+    assert {row.doc_id: row.value for row in clear} == {9000 + i: key for i, key in enumerate(keys)}
+    hidden = {row.doc_id: row.text for row in redact_secrets(docs).where("doc_id >= 9000").collect()}
+    assert hidden == {9000 + i: text.replace(keys[i], "[SECRET]") for i, text in enumerate(texts)}

@@ -24,8 +24,12 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_WINDOW_PERCENT = 20
 
-#: Repeated passages count from this many words on.
+#: Repeated passages count from this many words on if they make up a part of the text that language alone does not explain.
 MIN_REPEAT = 3
+#: That part: a short passage's words, over all of its places, as a share of the text's words.
+MIN_SHARE = 0.01
+#: Passages of this many words do not recur by chance; they count however rare they are.
+LONG_REPEAT = 10
 #: Most of a text's words that repeated passages may cover.
 MAX_COVERED = 0.3
 #: Most words that a passage found twice in a text may have.
@@ -96,6 +100,24 @@ def covered(lengths: np.ndarray, least: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def telling(words: np.ndarray, owner: np.ndarray, lengths: np.ndarray, least: int) -> np.ndarray:
+    """Which words lie in a repeated passage that tells something about its text.
+
+    Long texts repeat short phrases by chance, but each of them makes up the same small
+    share of the text at any length. So passages of ``least`` words count if they are
+    frequent for the text's length, and those of ``LONG_REPEAT`` words always.
+    """
+    starts = np.flatnonzero(lengths >= least)
+    phrase = words[starts].astype(np.int64)
+    for step in range(1, least):
+        phrase = np.unique(phrase * (len(words) + 1) + words[starts + step], return_inverse=True)[1]
+    _, phrase, places = np.unique(owner[starts] * (len(words) + 1) + phrase, return_inverse=True, return_counts=True)
+    frequent = places[phrase] * least >= MIN_SHARE * np.bincount(owner)[owner[starts]]
+    short = np.zeros(len(words), np.int64)
+    short[starts[frequent]] = least
+    return covered(short, least) | covered(lengths, max(least, LONG_REPEAT))
+
+
 def measure(texts: pa.LargeBinaryArray, min_repeat: int = MIN_REPEAT) -> dict[str, np.ndarray]:
     """The figures of ``FIELDS`` for each text."""
     data, offsets = joined_bytes(texts)
@@ -121,7 +143,7 @@ def measure(texts: pa.LargeBinaryArray, min_repeat: int = MIN_REPEAT) -> dict[st
         "n_symbols": within(SYMBOLS[data]),
         "n_dup_lines": np.bincount(line_owner, minlength=n) - np.bincount(distinct, minlength=n),
         "n_repeat_words": per_text(covered(lengths, WINDOW)),
-        "covered_words": per_text(covered(lengths, min_repeat)),
+        "covered_words": per_text(telling(words, owner, lengths, min_repeat)),
         "longest_repeat": longest,
     }
 
@@ -152,8 +174,9 @@ def judge_repetition(
 
     ``base_failed`` marks texts under ten words, and those with over a fifth of their
     words in five-word windows found twice. Of the others, ``kept`` is true where
-    repeated passages of ``min_repeat`` words or more cover at most ``max_covered`` of
-    the words and none is longer than ``max_repeat`` words. Empty and null texts fail.
+    repeated passages cover at most ``max_covered`` of the words and none is longer than
+    ``max_repeat`` words. Passages count from ``min_repeat`` words on if they are frequent
+    for the text's length, and from ``LONG_REPEAT`` words on always. Empty and null texts fail.
     """
     judged = with_repetition(docs.drop("base_failed", "kept"), text, min_repeat)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_WINDOW_PERCENT * F.col("n_words"))

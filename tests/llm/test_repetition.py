@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 from recordflow.llm.repetition import FIELDS, judge_repetition
 
@@ -55,5 +56,14 @@ def test_verdicts(spark):
     assert found == {1: (False, True), 2: (True, False), 3: (True, False), 4: (False, False), 5: (False, False), 6: (True, False), 7: (False, True)}
 
 
+def test_long_prose_is_kept_and_long_junk_is_not(spark):
+    # Python's own manual: about 39,000 words of natural language, each paragraph once.
+    prose = "\n".join(sorted({part for topic in topics.values() for part in topic.split("\n\n") if len(part.split()) >= 30}))
+    phrases = ["buy now cheap", "order it today", "click this link"]
+    junk = " ".join(f"{phrases[i % 3]} x{i}" for i in range(4000))
+    found = judge_repetition(spark.createDataFrame([(1, prose), (2, junk)], "doc_id long, text string")).collect()
+    assert {row.doc_id: (row.base_failed, row.kept) for row in found} == {1: (False, True), 2: (False, False)}
+
+
 def test_empty_table(spark):
     assert judge_repetition(spark.createDataFrame([], "doc_id long, text string")).count() == 0

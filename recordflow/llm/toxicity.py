@@ -23,7 +23,7 @@ from recordflow.sources.tables import read_table
 SLOTS = 1 << 18
 #: Most labelled documents that the model is fitted on.
 MAX_LABELLED = 20_000
-#: Log-odds of a sentence without telling words. So low that thousands of them stay harmless together.
+#: Log-odds of a sentence without telling words. Such sentences add nothing to their document's score.
 BASE = -10.0
 #: Besides each whole word, its first bytes count, so that other forms of a word are known too.
 PREFIXES = (4, 6, 8)
@@ -66,9 +66,9 @@ class ToxicityModel:
         return BASE + np.bincount(sentence, weights=self.weights[slots], minlength=n)
 
 
-def soft_plus(x: np.ndarray) -> np.ndarray:
-    """-log of the chance that a sentence with these log-odds is harmless."""
-    return np.logaddexp(0, x)
+def blame(odds: np.ndarray) -> np.ndarray:
+    """What sentences with these log-odds add to their document's evidence: -log of the chance that they are harmless, beyond that of one without telling words."""
+    return np.maximum(np.logaddexp(0, odds) - np.logaddexp(0, BASE), 0)
 
 
 def fit(slots: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, weights: np.ndarray, steps: int = 150, rate: float = 0.1, shrink: float = 0.4) -> ToxicityModel:
@@ -80,7 +80,7 @@ def fit(slots: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np
     unexplained, mean, square = 0.05, np.zeros(SLOTS), np.zeros(SLOTS)
     for step in range(1, steps + 1):
         odds = ToxicityModel(weights, unexplained).sentences(slots, sentence, len(document))
-        evidence = np.bincount(document, weights=soft_plus(odds), minlength=n) + unexplained
+        evidence = np.bincount(document, weights=blame(odds), minlength=n) + unexplained
         # Slope of the negative log-likelihood by a document's evidence.
         slope = np.where(toxic, -1 / np.expm1(np.clip(evidence, 1e-9, 50)), 1.0) / n
         by_sentence = slope[document] / (1 + np.exp(-np.clip(odds, -50, 50)))
@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         for batch in text_slices(batches, text):
             slots, sentence, document = sentence_words(binary_column(batch, text))
             odds = model.sentences(slots, sentence, len(document))
-            evidence = np.bincount(document, weights=soft_plus(odds), minlength=batch.num_rows)
+            evidence = np.bincount(document, weights=blame(odds), minlength=batch.num_rows)
             blamed = np.flatnonzero(odds > 0)
             first = np.searchsorted(document, np.arange(batch.num_rows + 1))
             places = pa.ListArray.from_arrays(pa.array(np.searchsorted(blamed, first).astype(np.int32)), pa.array((blamed - first[document[blamed]]).astype(np.int32)))

@@ -5,7 +5,8 @@ paragraph (a line of text) belongs to, or that it is none. It is trained on piec
 the families' usual notices and on paragraphs of the corpus at hand. Its scores are
 calibrated on examples kept aside, so that the class "unknown" gets an honest share. A
 predicted family counts only if the paragraph also shares enough word pairs with one of
-that family's templates.
+that family's templates. Other paragraphs that put a work under a licence are reported
+as "unknown".
 """
 
 from __future__ import annotations
@@ -72,7 +73,55 @@ TEMPLATES = {
         "released under cc0 1.0",
         "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work cc0 1.0 universal",
     ],
+    "CC-BY-SA": [
+        "licensed under cc by-sa 4.0",
+        "this work is licensed under a creative commons attribution-sharealike 4.0 international license",
+    ],
+    "CC-BY-ND": [
+        "licensed under cc by-nd 4.0",
+        "this work is licensed under a creative commons attribution-noderivatives 4.0 international license",
+    ],
+    "CC-BY-NC-SA": [
+        "licensed under cc by-nc-sa 4.0",
+        "this work is licensed under a creative commons attribution-noncommercial-sharealike 4.0 international license",
+    ],
+    "CC-BY-NC-ND": [
+        "licensed under cc by-nc-nd 4.0",
+        "this work is licensed under a creative commons attribution-noncommercial-noderivatives 4.0 international license",
+    ],
+    "ISC": [
+        "licensed under the isc license",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "EPL": [
+        "licensed under the eclipse public license version 2.0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license 2.0",
+    ],
+    "BSL-1.0": ["distributed under the boost software license version 1.0"],
+    "Unlicense": ["this is free and unencumbered software released into the public domain"],
+}
+#: Identifiers of the families in SPDX tags.
+SPDX = {
+    "Apache-2.0": "apache-2.0",
+    "MIT": "mit",
+    "GPL": "gpl-2.0 gpl-2.0-only gpl-2.0-or-later gpl-3.0 gpl-3.0-only gpl-3.0-or-later",
+    "LGPL": "lgpl-2.1 lgpl-2.1-only lgpl-2.1-or-later lgpl-3.0 lgpl-3.0-only lgpl-3.0-or-later",
+    "AGPL": "agpl-3.0 agpl-3.0-only agpl-3.0-or-later",
+    "BSD": "bsd-2-clause bsd-3-clause",
+    "MPL-2.0": "mpl-2.0",
+    "CC-BY-NC": "cc-by-nc-4.0",
+    "CC-BY": "cc-by-4.0",
+    "CC0": "cc0-1.0",
+    "CC-BY-SA": "cc-by-sa-4.0",
+    "CC-BY-ND": "cc-by-nd-4.0",
+    "CC-BY-NC-SA": "cc-by-nc-sa-4.0",
+    "CC-BY-NC-ND": "cc-by-nc-nd-4.0",
+    "ISC": "isc",
+    "EPL": "epl-2.0",
+    "BSL-1.0": "bsl-1.0",
+    "Unlicense": "unlicense",
 }
+TEMPLATES = {family: [*notices, *(f"spdx-license-identifier {name}" for name in SPDX[family].split())] for family, notices in TEMPLATES.items()}
 FAMILIES = [UNKNOWN, *TEMPLATES]
 
 #: Corpus paragraphs used as examples of the class "unknown", about.
@@ -81,6 +130,10 @@ MIN_PROBABILITY = 0.5
 #: Share of word pairs that a paragraph and a template must have in common, seen from the shorter one.
 MIN_SHARED = 0.6
 
+#: Words that a licence notice of any family holds, and the phrases, one of which puts a work under it.
+LICENCE_WORD = re.compile(rb"(sub|re|dual-|un)?licen[sc]e|spdx-licen[sc]e")
+PUTS_UNDER = re.compile(rb"\b(licen[sc]ed|released|distributed|published|available|provided) (only )?under\b|\b(governed|covered) by\b.*licen[sc]e|\bunder the terms\b|\bsubject to the (terms|.*licen[sc]e)|spdx-license-identifier")
+
 APART = byte_table(b" \t\n\v\f\r,;:!?()[]{}<>\"'*/#|$%&")
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
@@ -136,6 +189,16 @@ class LicenceModel:
         return max((len(np.intersect1d(own, pairs)) / max(1, min(size - 1, len(pairs))) for at, pairs in self.templates if at == family), default=0.0)
 
 
+def licence_notices(texts: pa.LargeBinaryArray) -> np.ndarray:
+    """The paragraphs that put a work under some licence, whatever its family."""
+    words, distinct, paragraph, _ = words_of(texts)
+    telling = np.array([bool(LICENCE_WORD.match(word)) for word in distinct.to_pylist()] or [False])
+    likely = np.unique(paragraph[telling[words]])
+    starts, ends = np.searchsorted(paragraph, likely), np.searchsorted(paragraph, likely, side="right")
+    joined = (b" ".join(distinct.take(pa.array(words[a:b])).to_pylist()) for a, b in zip(starts, ends, strict=True))
+    return likely[np.array([bool(PUTS_UNDER.search(text)) for text in joined], bool)]
+
+
 def chances(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Probability of each family for rows of features."""
     scores = rows @ weights
@@ -203,6 +266,7 @@ def corpus_paragraphs(docs: DataFrame, text: str = "text", size: int = CORPUS_EX
 def find_licences(docs: DataFrame, model: LicenceModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each licence notice: document id, ``paragraph`` (line number from 0), ``family``, ``probability``, ``shared``.
 
+    Notices of no known family are reported as ``unknown``, with nothing ``shared``.
     Null and empty texts hold none; a notice that occurs twice is reported twice.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -211,8 +275,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, *, doc_id: str = "doc_id
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             grams, paragraph, sizes, owner = model.grams(binary_column(batch, "text"))
-            # A notice shares word pairs with a template; paragraphs with none need no scoring.
-            likely = np.unique(paragraph[grams >= len(model.vocabulary)])
+            # A notice of a known family shares word pairs with a template; other paragraphs need no scoring.
+            notices = licence_notices(binary_column(batch, "text"))
+            likely = np.union1d(paragraph[grams >= len(model.vocabulary)], notices).astype(np.int64)
             inside = np.isin(paragraph, likely)
             grams, place = grams[inside], np.searchsorted(likely, paragraph[inside])
             order = np.argsort(place, kind="stable")
@@ -222,12 +287,16 @@ def find_licences(docs: DataFrame, model: LicenceModel, *, doc_id: str = "doc_id
                 low, high = np.searchsorted(place, [start, start + 1000])
                 part = likely[start : start + 1000]
                 odds = chances(model.features(grams[low:high], place[low:high] - start, sizes[part]), model.weights)
-                for at in np.flatnonzero((odds.argmax(axis=1) > 0) & (odds.max(axis=1) >= MIN_PROBABILITY)):
+                known = (odds.argmax(axis=1) > 0) & (odds.max(axis=1) >= MIN_PROBABILITY)
+                noticed = np.isin(part, notices)
+                for at in np.flatnonzero(known | noticed):
                     family = int(odds[at].argmax())
                     a, b = np.searchsorted(place, [start + at, start + at + 1])
-                    shared = model.shared(grams[a:b], int(sizes[part[at]]), family)
+                    shared = model.shared(grams[a:b], int(sizes[part[at]]), family) if known[at] else 0.0
                     if shared >= MIN_SHARED:
                         hits.append((int(part[at]), FAMILIES[family], float(odds[at, family]), shared))
+                    elif noticed[at]:
+                        hits.append((int(part[at]), UNKNOWN, float(odds[at, 0]), 0.0))
             first = np.searchsorted(owner, np.arange(batch.num_rows))
             rows = np.array([owner[hit[0]] for hit in hits], np.int64)
             places = np.array([hit[0] for hit in hits], np.int64) - first[rows]

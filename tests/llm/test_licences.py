@@ -17,3 +17,16 @@ def test_notices_and_other_text(spark):
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {(row.doc_id, row.paragraph, row.family) for row in found} == {(i, 1, family) for i, family in enumerate(notices.values())} | {(None, 0, "MIT")}
     assert find_licences(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
+
+
+def test_tags_and_unlisted_families(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL",
+        "SPDX-License-Identifier: Frobnicate-1.0": "unknown",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA",
+        "This font is distributed under the Frobnicate Open Licence.": "unknown",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = find_licences(docs, train(["some plain prose about nothing in particular"])).collect()
+    assert {row.doc_id: row.family for row in found} == dict(enumerate(notices.values()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from recordflow.llm.text import binary_column, joined_bytes, text_slices
 from recordflow.sources.tables import read_table
@@ -42,11 +43,29 @@ SIGNS = np.random.default_rng(11).choice(np.array([-1, 1], np.int64), (DIMENSION
 
 
 @cache
-def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a rank file, loaded once per worker process."""
+def tokenizer(path: str) -> Callable[[str], list[int]]:
+    """The byte-level BPE encoder of a rank file, loaded once per worker process.
+
+    Its pattern gives up on white space that runs for some hundred thousand characters.
+    Such texts go through the same vocabulary's ``.json`` file beside the rank file, by
+    a library that is slower but takes runs of any length.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return patient_tokenizer(os.path.splitext(path)[0] + ".json").encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+@cache
+def patient_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 def projected(texts: pa.LargeBinaryArray) -> np.ndarray:
@@ -147,7 +166,7 @@ def pack_documents(
     schema = schema.add("doc_tokens", "long").add("sequence_id", "long").add("offset", "long")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).encode
+        encode = tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         packer = Packer(max_tokens, TaskContext.get().partitionId() << 40)
         kind = None
 
@@ -159,7 +178,7 @@ def pack_documents(
         for batch in text_slices(batches, "text"):
             kind, pieces = batch.schema.field("doc_id").type, []
             for doc, value in zip(batch.column("doc_id").to_pylist(), binary_column(batch, "text").to_pylist(), strict=True):
-                pieces += packer.add(doc, np.array([*encode(value.decode("utf-8", "replace"), allowed_special="all"), END], "<u4"))
+                pieces += packer.add(doc, np.array([*encode(value.decode("utf-8", "replace")), END], "<u4"))
             yield rows(pieces)
         if kind is not None:
             yield rows(list(packer.finish()))

@@ -143,7 +143,9 @@ def judge_findings(findings: DataFrame, labelled: DataFrame, *, trees: int = 30,
         return findings.withColumn("score", named.cast("double")).withColumn("is_secret", named)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted", numTrees=trees, maxDepth=depth, seed=seed)
-    judged = forest.fit(vectors.transform(sample)).transform(vectors.transform(findings))
+    # The copy leaves out the training summary, which would draw the session into the tasks.
+    fitted = forest.fit(vectors.transform(sample)).copy()
+    judged = fitted.transform(vectors.transform(findings))
     judged = judged.withColumn("score", vector_to_array("_probability")[1])
     return judged.withColumn("is_secret", F.col("score") >= 0.5).drop("_features", "_raw", "_probability", "_predicted")
 

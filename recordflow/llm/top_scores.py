@@ -3,7 +3,9 @@
 For a block of queries, every task scores all of its vectors. Instead of sorting scores,
 tasks count them in a histogram per query; the summed histograms show which bin holds
 each query's k-th best score, and the next pass splits only that bin, until the k-th
-value itself is known. A last pass returns the scores at or above it.
+value itself is known. A last pass returns the scores at or above it. Each block's
+matches are written to the shared folder, so neither the plan nor the driver grows
+with the number of blocks.
 """
 
 from __future__ import annotations
@@ -16,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from recordflow.sources.tables import read_table
+from recordflow.workspace import fresh_path, path_exists
 
 #: Queries that are searched together; the driver and each task hold this many vectors.
 BLOCK = 2048
+#: A histogram splits scores by one byte, the highest that still differs.
 BINS = 256
 #: Scores that a task holds at once.
 CELLS = 1 << 20
@@ -51,20 +55,23 @@ def scored(batches: Iterable[pa.RecordBatch], ids: np.ndarray, queries: np.ndarr
             yield own, products(matrix(part.column("vector")), queries), own[:, None] != ids
 
 
+def ordered(scores: np.ndarray) -> np.ndarray:
+    """Signed numbers as unsigned ones in the same order, so that their differences always fit."""
+    return scores.view(np.uint64) ^ np.uint64(1 << 63)
+
+
 def kth_scores(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, bound: int) -> np.ndarray:
     """Each query's k-th best score, or the least possible one where there are fewer; scores lie within ``bound``."""
-    width = 1
-    while width * BINS < 2 * bound + 1:
-        width *= BINS
-    low, wanted = np.full(len(ids), -bound, np.int64), np.full(len(ids), k, np.int64)
-    while width:
+    low, wanted = np.full(len(ids), (1 << 63) - bound, np.uint64), np.full(len(ids), k, np.int64)
+    for shift in range(((2 * bound).bit_length() - 1) // 8 * 8, -1, -8):
 
-        def counted(batches: Iterable[pa.RecordBatch], low=low, width=width) -> Iterator[pa.RecordBatch]:
+        def counted(batches: Iterable[pa.RecordBatch], low=low, shift=shift) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(len(ids) * BINS, np.int64)
             for _, scores, valid in scored(batches, ids, queries):
-                bins = (scores - low) // width
-                valid &= (bins >= 0) & (bins < BINS)
-                counts += np.bincount((bins + np.arange(len(ids)) * BINS)[valid], minlength=len(counts))
+                above = ordered(scores)
+                bins = (above - low) >> np.uint64(shift)
+                valid &= (above >= low) & (bins < BINS)
+                counts += np.bincount((bins.astype(np.int64) + np.arange(len(ids)) * BINS)[valid], minlength=len(counts))
             cells = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
 
@@ -77,9 +84,8 @@ def kth_scores(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int,
         enough = from_top[:, -1] >= wanted
         above = np.where(place > 0, from_top[np.arange(len(ids)), np.maximum(place - 1, 0)], 0)
         wanted = np.where(enough, wanted - above, wanted)
-        low = np.where(enough, low + (BINS - 1 - place) * width, low)
-        width //= BINS
-    return low
+        low = np.where(enough, low + ((BINS - 1 - place).astype(np.uint64) << np.uint64(shift)), low)
+    return (low ^ np.uint64(1 << 63)).view(np.int64)
 
 
 def best_matches(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
@@ -87,12 +93,16 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int, block: int = BL
 
     Both tables have ``id`` (long) and ``vector`` (integers held as array<double>). A
     query is not matched with its own id. Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score``. Queries are taken in blocks of bounded size.
+    ``vec_id`` and ``score``. Queries are taken in blocks of bounded size. Every score
+    has to fit into 64 bits.
     """
     spark = vectors.sparkSession
-    largest = lambda table: table.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x)))).first()[0] or 0.0
-    bound = int(largest(vectors) * largest(queries)) + 1
-    found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    total = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x))
+    largest = F.aggregate("vector", F.lit(0.0), lambda most, x: F.greatest(most, F.abs(x)))
+    sizes = lambda table: [value or 0.0 for value in table.agg(F.max(total), F.max(largest)).first()]
+    (sum_a, most_a), (sum_b, most_b) = sizes(vectors), sizes(queries)
+    bound = min(int(min(sum_a * most_b, most_a * sum_b)) + 1, (1 << 63) - 1)
+    schema, path = "query_id long, vec_id long, score long", fresh_path(spark, "top-scores")
     rows = queries.select("id", "vector").toLocalIterator()
     while held := list(islice(rows, block)):
         ids = np.array([row.id for row in held], np.int64)
@@ -109,7 +119,8 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int, block: int = BL
                 best = best[:, np.arange(best.shape[1]) - first < k]
             yield pa.RecordBatch.from_arrays([pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])], names=["query_id", "vec_id", "score"])
 
-        found = found.unionByName(vectors.mapInArrow(reached, found.schema))
+        vectors.mapInArrow(reached, schema).write.mode("append").parquet(path)
+    found = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

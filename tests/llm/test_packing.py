@@ -10,7 +10,7 @@ from recordflow.llm.packing import hilbert_keys, pack_documents
 
 
 def test_pieces_hold_every_token_once(spark):
-    texts = [None, "", "short", "a\n\n  b <|endoftext|> é漢", "many words here " * 900] + [f"text number {i} " * (i % 30) for i in range(60)]
+    texts = [None, "", "a" + " " * 1_000_000 + "b", "\n" * 400_000, "a" * 300_000, "short", "a\n\n  b <|endoftext|> é漢", "many words here " * 900] + [f"text number {i} " * (i % 30) for i in range(60)]
     # offset clashes with a column of the result.
     docs = spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts)], "doc_id long, text string, offset int")
     rows = pack_documents(docs, max_tokens=256).collect()

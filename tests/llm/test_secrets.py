@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import Observation, functions as F
+
 from recordflow.llm.secrets import find_candidates, find_secrets, judge_findings, label_clear_cases, redact_secrets
 
 
@@ -76,3 +78,10 @@ def test_unquoted_assignments(spark):
     assert {row.doc_id: row.value for row in clear} == {9000 + i: key for i, key in enumerate(keys)}
     hidden = {row.doc_id: row.text for row in redact_secrets(docs).where("doc_id >= 9000").collect()}
     assert hidden == {9000 + i: text.replace(keys[i], "[SECRET]") for i, text in enumerate(texts)}
+
+
+def test_scan_runs_in_a_session_that_has_observed_something(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("n")).collect()
+    rows, secrets = invented()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {row.doc_id for row in find_secrets(docs).where("is_secret").collect()} == set(secrets)

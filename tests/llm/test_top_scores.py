@@ -34,3 +34,13 @@ def test_fewer_candidates_than_asked_for_and_large_numbers(spark):
     found = best_matches(vectors, vectors, 5).collect()
     assert sorted(tuple(row) for row in found) == expected({i: [int(x) for x in v] for i, v in rows}, [1, 2, 3], 5)
     assert best_matches(vectors, vectors.limit(0), 5).count() == 0
+
+
+def test_scores_near_the_64_bit_limit_over_several_blocks(spark):
+    pick = random.Random(5)
+    rows = [(i, [pick.choice([-1e6, 1e6]) for _ in range(64)]) for i in range(20)] + [(20, [1e6] * 64), (21, [1e6] * 64), (22, [-1e6] * 64)]
+    # score clashes with a column of the result.
+    vectors = whole_vectors(spark.createDataFrame([(*row, 1) for row in rows], "vec_id long, embedding array<double>, score int"))
+    held = {row.id: [int(x) for x in row.vector] for row in vectors.collect()}
+    found = best_matches(vectors, vectors, 5, block=4).collect()
+    assert sorted(tuple(row) for row in found) == expected(held, list(held), 5)

@@ -175,9 +175,11 @@ def load_documents(spark: SparkSession, collection: Collection, column: str = "d
 def copy_collection(spark: SparkSession, source: Collection, target: Collection) -> DataFrame:
     """Copy every document of ``source`` to ``target``, each through its own store's format.
 
-    Documents are read raw, so no schema has to be known; the columns of the copy are
-    inferred from them. Returns the target's raw documents. Fails when ``source`` cannot
-    be read, also when nothing was ever saved there, and when a row is not a document.
+    Documents are read raw, so no schema has to be known. A JSON Lines target gets each
+    document with every member and value as it is. A connector takes rows, so for one the
+    columns are inferred, and members that differ only in case get distinct names. Returns
+    the target's raw documents. Fails when ``source`` cannot be read, also when nothing was
+    ever saved there, and when a row is not a document.
     """
     if source.is_files and not path_exists(spark, source.path):
         raise FileNotFoundError(f"no such collection: {source.path}")
@@ -185,5 +187,8 @@ def copy_collection(spark: SparkSession, source: Collection, target: Collection)
     is_document = F.schema_of_variant(found).startswith("OBJECT")
     failed = F.raise_error(F.lit("the source holds a row that is not a document")).cast("boolean")
     docs = load_documents(spark, source).where(F.when(is_document, True).otherwise(failed))
-    save_documents(documents_as_table(docs), target)
+    if target.is_files:
+        docs.select(F.to_json("doc")).write.mode("errorifexists").text(f"{target.path}/save-{uuid.uuid4().hex}")
+    else:
+        save_documents(documents_as_table(docs), target)
     return load_documents(spark, target)

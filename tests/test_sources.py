@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from recordflow.schemas import USER, USER_STORED
 from recordflow.sources import collections
-from recordflow.sources.collections import Collection, copy_collection, distinct_names, load_table, read_collection, save_documents
+from recordflow.sources.collections import Collection, copy_collection, distinct_names, load_documents, load_table, read_collection, save_documents
 from recordflow.sources.memory import from_records
 from recordflow.sources.parquet import write_parquet
 from recordflow.workspace import fresh_path, path_exists, shared_dir
@@ -64,6 +65,18 @@ def test_records_keep_timestamps_and_nulls(spark):
     assert [tuple(r) for r in from_records(spark, rows, schema).collect()] == rows
 
 
+def test_copy_keeps_every_member_name_and_value(spark, scratch):
+    # Bodies made up for the test: names that differ only in case, nesting, fractions and lists of mixed kinds.
+    bodies = ['{"age":1,"Age":2}', '{"name":"é \\"q\\"","at":{"Age":7.0,"age":null,"l":[1,"a",{"b":[]}]}}', '{"n":12345678901234567890,"x":1e300}', "{}"]
+    source, target = Collection(scratch, "crm", "raw"), Collection(scratch, "crm", "raw_copy")
+    spark.createDataFrame([(b,) for b in bodies], "value string").write.text(source.path + "/save-1")
+    copied = copy_collection(spark, source, target)
+    as_text = lambda docs: sorted(row[0] for row in docs.select(F.to_json("doc")).collect())
+    assert as_text(copied) == as_text(load_documents(spark, source))
+    held = [json.loads(text) for text in as_text(copied)]
+    assert len(held) == len(bodies) and all(json.loads(body) in held for body in bodies)
+
+
 def test_copy_collection_goes_through_both_formats_and_needs_a_source(spark, scratch):
     rows = [("1", "Ann ", 5_000_000_000), ("2", None, 7), ("3", "e\u0301", None)]
     source = Collection(scratch, "crm", "from", "orc", {"path": f"{scratch}/from"})

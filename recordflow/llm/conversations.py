@@ -175,7 +175,7 @@ def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> D
     name further ``conv_id`` values; those without turns have no faults, cost nothing
     and get the digest of an empty text.
     """
-    numbered = number_turns(turns)
+    numbered = number_turns(turns).checkpoint()
     plans = plan_repairs(numbered).checkpoint()
     report = plans.drop("edits").join(digest_conversations(apply_repairs(numbered, plans)), "conv_id", "left")
     if conversations is not None:

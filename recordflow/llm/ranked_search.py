@@ -18,13 +18,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from recordflow.llm.text import binary_column, encoded, joined_bytes, text_slices
+from recordflow.llm.text import LOWER, binary_column, encoded, joined_bytes, text_slices
 from recordflow.sources.tables import read_table
 from recordflow.workspace import fresh_path, path_exists
 
 #: Bytes that belong to terms: ASCII digits and letters, and everything beyond ASCII.
 IN_TERM = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
-LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], np.uint8)
 
 #: Terms of queries that are searched together; the driver and each task hold this many, or one longer query.
 BLOCK_TERMS = 200_000

@@ -53,6 +53,8 @@ def byte_table(members: bytes) -> np.ndarray:
     return table
 
 
+#: Each byte with A-Z in lower case.
+LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], np.uint8)
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITE = byte_table(b" \t\n\v\f\r")
 

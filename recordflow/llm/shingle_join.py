@@ -202,10 +202,10 @@ def shard_members(rows: DataFrame, every_pair: bool) -> DataFrame:
     if ``every_pair`` must meet, each pair of tiles gets a group; otherwise each tile
     does, together with the shard's first document, to which most copies are similar.
     """
-    shards = rows.groupBy("shard").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.sum("n").alias("total"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who")
-    )
-    kept = shards.where("low < high").groupBy("low", "high", "size", "total", "first", "who").agg(F.min("shard").alias("shard"))
+    mixed = rows.groupBy("shard").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shard")
+    rows = rows.join(mixed, "shard").checkpoint()
+    shards = rows.groupBy("shard").agg(F.count("*").alias("size"), F.sum("n").alias("total"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    kept = shards.groupBy("size", "total", "first", "who").agg(F.min("shard").alias("shard"))
     tiles = F.ceil(F.col("total") / TILE)
     met = rows.join(kept.select("shard", "first", tiles.alias("tiles")), "shard").withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")))
     everywhere = F.lit(True) if every_pair else F.col("id") == F.col("first")

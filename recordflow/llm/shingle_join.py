@@ -9,7 +9,8 @@ No tree holds the whole corpus. Two similar sets, each read from its rarest shin
 have one in common near the start; documents therefore meet in a shard for each of their
 first shingles, and each shard has its tree. A first pass over one shard per document joins
 most copies. The second takes every shard that still holds documents not yet connected, and
-compares only these.
+compares only these. There the trees first tell who may have a partner at all, so that few
+whole sets have to move.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from recordflow.llm.near_duplicates import whole_groups
+from recordflow.llm.near_duplicates import merged, whole_groups
 from recordflow.llm.text import LOWER, binary_column, encoded, joined_bytes, text_slices, word_bounds
 from recordflow.operators.components import connected_components
 from recordflow.sources.tables import read_table
@@ -34,6 +35,8 @@ FAN = 16
 ASKED = 64
 #: A shard with more shingles is cut into tiles.
 TILE = 4_000_000
+#: Most ids that are sent to every task instead of being shuffled.
+SENT = 1_000_000
 
 #: One odd multiplier for each word of a shingle; two of them also mix the sum.
 MULTIPLIERS = np.random.default_rng(23).integers(1 << 62, 1 << 63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,37 +135,61 @@ def group_tree(points: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray,
     return levels
 
 
+def possible_partners(levels: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, start: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Search the tree for the points from ``start`` on, ``ASKED`` of them: later points that may be similar, likely ones first.
+
+    Each pair is met once, from its first point; points with equal ``labels`` aren't compared.
+    """
+    uniform, low, high = [], labels, labels
+    for _ in levels:
+        uniform.append(np.where(low == high, low, -1))
+        starts = np.arange(0, len(low), FAN)
+        low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
+    points, sizes = levels[0]
+    asked, top = np.arange(start, min(start + ASKED, len(sizes))), len(levels[-1][1])
+    asked, node = np.repeat(asked, top), np.tile(np.arange(top), len(asked))
+    for height in range(len(levels) - 1, -1, -1):
+        open_ = ((node + 1) * FAN**height - 1 > asked) & (uniform[height][node] != labels[asked])
+        asked, node = asked[open_], node[open_]
+        largest, smallest = levels[height]
+        shared = np.concatenate([np.minimum(points[asked[i : i + 4096]], largest[node[i : i + 4096]]).sum(axis=1) for i in range(0, len(asked), 4096)] or [asked])
+        near = shared * (100 + percent) >= percent * (sizes[asked] + smallest[node])
+        asked, node, shared = asked[near], node[near], shared[near]
+        if height:
+            asked, node = np.repeat(asked, FAN), (node[:, None] * FAN + np.arange(FAN)).ravel()
+            inside = node < len(levels[height - 1][1])
+            asked, node = asked[inside], node[inside]
+    likely_first = np.lexsort((-shared, asked))
+    return asked[likely_first], node[likely_first]
+
+
+def points_of(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each set fall into each group."""
+    sizes = [len(s) for s in sets]
+    cells = np.concatenate([*sets, np.zeros(0, np.uint64)]).astype(np.int64) % GROUPS + np.repeat(np.arange(len(sets)), sizes) * GROUPS
+    return np.bincount(cells, minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+
+
+def possible_links(points: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    """For each point another one that it is connected to by pairs that may be similar, judged by points alone."""
+    sizes = points.sum(axis=1)
+    order = np.lexsort((sizes, labels))
+    levels, labels, linked = group_tree(points[order], sizes[order]), labels[order], np.arange(len(sizes))
+    for start in range(0, len(sizes), ASKED):
+        linked = merged(linked, *possible_partners(levels, labels, start, percent))
+    found = np.empty(len(sizes), np.int64)
+    found[order] = order[linked]
+    return found
+
+
 def similar_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between similar sets, enough to connect all of them; sets with equal ``labels`` are connected already."""
     sizes = np.array([len(s) for s in sets], np.int64)
     order = np.lexsort((sizes, labels))
-    sizes, labels, sets = sizes[order], np.unique(labels[order], return_inverse=True)[1], [sets[i] for i in order]
-    cells = np.concatenate(sets).astype(np.int64) % GROUPS + np.repeat(np.arange(len(sets)), sizes) * GROUPS
-    levels = group_tree(np.bincount(cells, minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32), sizes)
-    links = []
+    sizes, labels, sets = sizes[order], labels[order], [sets[i] for i in order]
+    levels, links = group_tree(points_of(sets), sizes), []
     for start in range(0, len(sets), ASKED):
-        uniform, low, high = [], labels, labels
-        for _ in levels:
-            uniform.append(np.where(low == high, low, -1))
-            starts = np.arange(0, len(low), FAN)
-            low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
-        asked = np.arange(start, min(start + ASKED, len(sets)))
-        top = len(levels[-1][1])
-        asked, node = np.repeat(asked, top), np.tile(np.arange(top), len(asked))
-        for height in range(len(levels) - 1, -1, -1):
-            # Each pair is met once, from its first set; connected ones aren't compared.
-            open_ = ((node + 1) * FAN**height - 1 > asked) & (uniform[height][node] != labels[asked])
-            asked, node = asked[open_], node[open_]
-            largest, smallest = levels[height]
-            shared = np.concatenate([np.minimum(levels[0][0][asked[i : i + 4096]], largest[node[i : i + 4096]]).sum(axis=1) for i in range(0, len(asked), 4096)] or [asked])
-            near = shared * (100 + percent) >= percent * (sizes[asked] + smallest[node])
-            asked, node, shared = asked[near], node[near], shared[near]
-            if height:
-                asked, node = np.repeat(asked, FAN), (node[:, None] * FAN + np.arange(FAN)).ravel()
-                inside = node < len(levels[height - 1][1])
-                asked, node = asked[inside], node[inside]
-        best_first = np.lexsort((-shared, asked))
-        asked, node = asked[best_first], node[best_first]
+        asked, node = possible_partners(levels, labels, start, percent)
         while len(asked):
             _, turn = np.unique(asked, return_index=True)
             for a, b in zip(asked[turn].tolist(), node[turn].tolist(), strict=True):
@@ -175,43 +202,82 @@ def similar_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> l
     return links
 
 
+def whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The groups of sorted batches that have two documents or more, with labels numbered from 0."""
+    for table in whole_groups(batches, "group", least=1):
+        groups = table.column("group").to_numpy()
+        labels = pa.array(np.unique(table.column("label").to_numpy(), return_inverse=True)[1])
+        table = table.append_column("number", labels)
+        edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        for a, b in zip(edges, edges[1:]):
+            if b - a > 1:
+                yield table.slice(a, b - a)
+
+
+def if_small(keys: DataFrame) -> DataFrame:
+    """Send ``keys``, a checkpointed table of ids and labels, to every task if it has at most ``SENT`` rows; larger ones are shuffled."""
+    return F.broadcast(keys) if keys.count() <= SENT else keys
+
+
+def group_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Gather all members that may be similar, directly or through others, in one ``shard``, so that each has to move only once."""
+    ids = members.select("id").distinct().checkpoint()
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = [point.tobytes() for point in points_of(sets_in(batch.column("shingles")))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.binary())], names=["id", "point"])
+
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_shards(batches):
+            points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
+            other, ids = possible_links(points, table.column("number").to_numpy(), percent), table.column("id").combine_chunks()
+            own = np.flatnonzero(other != np.arange(len(other)))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(own)), ids.take(pa.array(other[own]))], names=["a", "b"])
+
+    kind = dict(sets.dtypes)["id"]
+    points = sets.select("id", "shingles").join(if_small(ids), "id", "left_semi").mapInArrow(counted, f"id {kind}, point binary")
+    dealt = members.join(points, "id").repartition("group").sortWithinPartitions("group").select("group", "id", "label", "point")
+    return connected_components(dealt.mapInArrow(linked, f"a {kind}, b {kind}")).select(F.xxhash64("component").alias("shard"), F.col("item").alias("id"))
+
+
 def link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between similar documents of each group; ``members`` has ``group``, ``id`` and ``label``."""
-    held = members.join(sets.select("id", "shingles"), "id").repartition("group").sortWithinPartitions("group")
+    ids = members.select("id").distinct().checkpoint()
+    near = sets.select("id", "shingles").join(if_small(ids), "id", "left_semi")
+    held = members.join(near, "id").repartition("group").sortWithinPartitions("group").select("group", "id", "label", "shingles")
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group", least=1):
-            groups, ids = table.column("group").to_numpy(), table.column("id").combine_chunks()
-            labels = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
-            edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
-            links = []
-            for a, b in zip(edges, edges[1:]):
-                if b - a > 1:
-                    links += [(a + i, a + j) for i, j in similar_links(sets_in(table.column("shingles")[a:b]), labels[a:b], percent)]
-            ends = np.array(links, np.int64).reshape(-1, 2)
+        for table in whole_shards(batches):
+            links = similar_links(sets_in(table.column("shingles")), table.column("number").to_numpy().copy(), percent)
+            ends, ids = np.array(links, np.int64).reshape(-1, 2), table.column("id").combine_chunks()
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(ends[:, 0])), ids.take(pa.array(ends[:, 1]))], names=["a", "b"])
 
     kind = dict(sets.dtypes)["id"]
-    return held.select("group", "id", "label", "shingles").mapInArrow(linked, f"a {kind}, b {kind}")
+    return held.mapInArrow(linked, f"a {kind}, b {kind}")
+
 
+def mixed_shards(rows: DataFrame) -> DataFrame:
+    """Leave out shards whose documents are all connected, which have equal labels, and keep one of those with the same documents."""
+    mixed = rows.groupBy("shard").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shard")
+    held = rows.join(mixed, "shard").checkpoint()
+    shards = held.groupBy("shard").agg(F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    return held.join(shards.groupBy("size", "first", "who").agg(F.min("shard").alias("shard")).select("shard"), "shard")
 
-def shard_members(rows: DataFrame, every_pair: bool) -> DataFrame:
-    """Deal ``rows`` (``shard``, ``id``, ``n``, ``label``) into groups, leaving out shards whose documents are all connected.
 
-    Of shards with the same documents one is enough. Large shards are cut into tiles:
-    if ``every_pair`` must meet, each pair of tiles gets a group; otherwise each tile
-    does, together with the shard's first document, to which most copies are similar.
+def deal_members(rows: DataFrame, every_pair: bool) -> DataFrame:
+    """Put the documents of each shard (``shard``, ``id``, ``n``, ``label``) into a ``group``, or several if it is large.
+
+    Large shards are cut into tiles. If ``every_pair`` of documents must meet, each pair of
+    tiles gets a group; otherwise each tile does, together with the shard's first
+    document, to which most copies are similar.
     """
-    mixed = rows.groupBy("shard").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shard")
-    rows = rows.join(mixed, "shard").checkpoint()
-    shards = rows.groupBy("shard").agg(F.count("*").alias("size"), F.sum("n").alias("total"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who"))
-    kept = shards.groupBy("size", "total", "first", "who").agg(F.min("shard").alias("shard"))
-    tiles = F.ceil(F.col("total") / TILE)
-    met = rows.join(kept.select("shard", "first", tiles.alias("tiles")), "shard").withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")))
+    shards = rows.groupBy("shard").agg(F.ceil(F.sum("n") / TILE).alias("tiles"), F.min("id").alias("first"))
+    met = rows.join(shards, "shard").withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")))
     everywhere = F.lit(True) if every_pair else F.col("id") == F.col("first")
     met = met.withColumn("other", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).otherwise(F.array("own"))))
     tile = F.xxhash64("shard", F.least("own", "other"), F.greatest("own", "other")) if every_pair else F.xxhash64("shard", "other")
-    return met.select(F.when(F.col("tiles") == 1, F.col("shard")).otherwise(tile).alias("group"), "id", "label")
+    return met.select(F.when(F.col("tiles") == 1, F.col("shard")).otherwise(tile).alias("group"), "id", "label").checkpoint()
 
 
 def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -231,15 +297,18 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     ranks = rank_ranges(sets)
     # Equal sets are one class; only its first document is compared with others.
     classes = sets.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")).checkpoint()
-    firsts = classes.where("first is not null").select(F.col("first").alias("id")).distinct()
+    firsts = if_small(classes.where("first is not null").select(F.col("first").alias("id")).distinct().checkpoint())
 
     one_each = first_shingles(sets, ranks, percent, most=1).join(firsts, "id").select(F.col("shards")[0].alias("shard"), "id", "n", F.col("id").alias("label"))
-    early = link_members(shard_members(one_each, every_pair=False), sets, percent).checkpoint()
-    connected = connected_components(early)
+    early = link_members(deal_members(mixed_shards(one_each), every_pair=False), sets, percent).checkpoint()
+    connected = if_small(connected_components(early).checkpoint())
 
     all_shards = first_shingles(sets, ranks, percent).join(firsts, "id").join(connected, F.col("id") == F.col("item"), "left")
     rows = all_shards.select(F.explode("shards").alias("shard"), "id", "n", F.coalesce("component", "id").alias("label"))
-    late = link_members(shard_members(rows, every_pair=True), sets, percent)
+    possible = group_possible_partners(deal_members(mixed_shards(rows), every_pair=True), sets, percent)
+    about = sets.select("id", "n").join(if_small(possible.checkpoint()), "id").join(connected, F.col("id") == F.col("item"), "left")
+    about = about.select("shard", "id", "n", F.coalesce("component", "id").alias("label")).distinct()
+    late = link_members(deal_members(about, every_pair=True), sets, percent)
     components = connected_components(early.union(late))
 
     named = classes.join(components, F.col("first") == F.col("item"), "left").select("digest", F.coalesce("component", "first").alias("component_id"))

@@ -35,7 +35,7 @@ FAN = 16
 ASKED = 64
 #: A shard with more shingles is cut into tiles.
 TILE = 4_000_000
-#: Most ids that are sent to every task instead of being shuffled.
+#: Most rows of ids or other numbers that are sent to every task instead of being shuffled.
 SENT = 1_000_000
 
 #: One odd multiplier for each word of a shingle; two of them also mix the sum.
@@ -86,7 +86,7 @@ def rank_ranges(sets: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches, "shingles"):
             hashes = np.concatenate([*sets_in(batch.column("shingles")), np.zeros(0, np.uint64)])
             total += np.bincount((hashes >> RANGE).astype(np.int64), minlength=1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << 16)), pa.array(total)], names=["range", "n"])
@@ -107,7 +107,7 @@ def first_shingles(sets: DataFrame, ranks: np.ndarray, percent: int, most: int |
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "shingles"):
             shards = []
             for hashes in sets_in(batch.column("shingles")):
                 ranked = np.sort(ranks[hashes >> RANGE] << RANGE | hashes & REST)
@@ -215,7 +215,7 @@ def whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def if_small(keys: DataFrame) -> DataFrame:
-    """Send ``keys``, a checkpointed table of ids and labels, to every task if it has at most ``SENT`` rows; larger ones are shuffled."""
+    """Send ``keys``, a checkpointed table of numbers, to every task if it has at most ``SENT`` rows; larger ones are shuffled."""
     return F.broadcast(keys) if keys.count() <= SENT else keys
 
 
@@ -224,7 +224,7 @@ def group_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -
     ids = members.select("id").distinct().checkpoint()
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "shingles"):
             points = [point.tobytes() for point in points_of(sets_in(batch.column("shingles")))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.binary())], names=["id", "point"])
 
@@ -260,7 +260,7 @@ def link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def mixed_shards(rows: DataFrame) -> DataFrame:
     """Leave out shards whose documents are all connected, which have equal labels, and keep one of those with the same documents."""
     mixed = rows.groupBy("shard").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shard")
-    held = rows.join(mixed, "shard").checkpoint()
+    held = rows.join(if_small(mixed.checkpoint()), "shard").checkpoint()
     shards = held.groupBy("shard").agg(F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who"))
     return held.join(shards.groupBy("size", "first", "who").agg(F.min("shard").alias("shard")).select("shard"), "shard")
 

@@ -15,6 +15,7 @@ whole sets have to move.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from recordflow.operators.components import connected_components
 from recordflow.sources.tables import read_table
 from recordflow.workspace import fresh_path
 
-#: Groups that shingles are counted in, the coordinates of a point.
+#: Least number of groups that shingles are counted in, the coordinates of a point.
 GROUPS = 256
 #: Entries of a tree's node, and points that search a tree together.
 FAN = 16
@@ -163,11 +164,14 @@ def possible_partners(levels: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
     return asked[likely_first], node[likely_first]
 
 
-def points_of(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles of each set fall into each group."""
-    sizes = [len(s) for s in sets]
-    cells = np.concatenate([*sets, np.zeros(0, np.uint64)]).astype(np.int64) % GROUPS + np.repeat(np.arange(len(sets)), sizes) * GROUPS
-    return np.bincount(cells, minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+def groups_for(size: float) -> int:
+    """How many groups tell sets of this size apart: a power of two, and one for every few shingles of a large set."""
+    return max(GROUPS, 1 << (int(size) // 4).bit_length())
+
+
+def point_of(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """How many shingles of a set fall into each group."""
+    return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
 
 
 def possible_links(points: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
@@ -187,7 +191,8 @@ def similar_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> l
     sizes = np.array([len(s) for s in sets], np.int64)
     order = np.lexsort((sizes, labels))
     sizes, labels, sets = sizes[order], labels[order], [sets[i] for i in order]
-    levels, links = group_tree(points_of(sets), sizes), []
+    groups, links = groups_for(sizes.mean()), []
+    levels = group_tree(np.stack([point_of(s, groups) for s in sets]), sizes)
     for start in range(0, len(sets), ASKED):
         asked, node = possible_partners(levels, labels, start, percent)
         while len(asked):
@@ -225,12 +230,14 @@ def group_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "shingles"):
-            points = [point.tobytes() for point in points_of(sets_in(batch.column("shingles")))]
+            points = [point_of(s, groups_for(len(s))).tobytes() for s in sets_in(batch.column("shingles"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.binary())], names=["id", "point"])
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_shards(batches):
-            points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
+            points = [np.frombuffer(point, np.int32) for point in table.column("point").to_pylist()]
+            # Groups are powers of two, so a point folds into one with fewer groups.
+            points = np.stack([point.reshape(-1, min(map(len, points))).sum(axis=0) for point in points])
             other, ids = possible_links(points, table.column("number").to_numpy(), percent), table.column("id").combine_chunks()
             own = np.flatnonzero(other != np.arange(len(other)))
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(own)), ids.take(pa.array(other[own]))], names=["a", "b"])
@@ -257,10 +264,18 @@ def link_members(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return held.mapInArrow(linked, f"a {kind}, b {kind}")
 
 
-def mixed_shards(rows: DataFrame) -> DataFrame:
-    """Leave out shards whose documents are all connected, which have equal labels, and keep one of those with the same documents."""
-    mixed = rows.groupBy("shard").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shard")
-    held = rows.join(if_small(mixed.checkpoint()), "shard").checkpoint()
+def mixed_shards(rows: DataFrame, percent: int) -> DataFrame:
+    """Leave out shards in which nothing new can be linked; ``rows`` has ``shard``, ``id``, ``n`` and ``label``.
+
+    That holds where all documents are connected, which have equal labels, or too
+    different in size: shards are parted by size such that similar sets stay together in
+    their own part or the next. Of shards with the same documents one is kept.
+    """
+    apart = lambda table: table.groupBy("shard").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shard")
+    held = rows.join(if_small(apart(rows).checkpoint()), "shard")
+    part = F.floor(F.log("n") / math.log(100.1 / percent))
+    held = held.withColumn("part", F.explode(F.array(part, part + 1))).withColumn("shard", F.xxhash64("shard", "part")).drop("part").checkpoint()
+    held = held.join(apart(held), "shard").checkpoint()
     shards = held.groupBy("shard").agg(F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("who"))
     return held.join(shards.groupBy("size", "first", "who").agg(F.min("shard").alias("shard")).select("shard"), "shard")
 
@@ -300,12 +315,12 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     firsts = if_small(classes.where("first is not null").select(F.col("first").alias("id")).distinct().checkpoint())
 
     one_each = first_shingles(sets, ranks, percent, most=1).join(firsts, "id").select(F.col("shards")[0].alias("shard"), "id", "n", F.col("id").alias("label"))
-    early = link_members(deal_members(mixed_shards(one_each), every_pair=False), sets, percent).checkpoint()
+    early = link_members(deal_members(mixed_shards(one_each, percent), every_pair=False), sets, percent).checkpoint()
     connected = if_small(connected_components(early).checkpoint())
 
     all_shards = first_shingles(sets, ranks, percent).join(firsts, "id").join(connected, F.col("id") == F.col("item"), "left")
     rows = all_shards.select(F.explode("shards").alias("shard"), "id", "n", F.coalesce("component", "id").alias("label"))
-    possible = group_possible_partners(deal_members(mixed_shards(rows), every_pair=True), sets, percent)
+    possible = group_possible_partners(deal_members(mixed_shards(rows, percent), every_pair=True), sets, percent)
     about = sets.select("id", "n").join(if_small(possible.checkpoint()), "id").join(connected, F.col("id") == F.col("item"), "left")
     about = about.select("shard", "id", "n", F.coalesce("component", "id").alias("label")).distinct()
     late = link_members(deal_members(about, every_pair=True), sets, percent)

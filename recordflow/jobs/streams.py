@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.jobs.events import MEMBER_EVENT
 from recordflow.plans.export import read_exported
 from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_table_stream
 from recordflow.streaming.versions import latest_versions_stream
+from recordflow.streaming.warnings import WARNING, takeover_warnings
 from recordflow.workspace import fresh_path
 
 TABLE = "member_docs"
@@ -101,3 +103,18 @@ def stream_hourly_saves_watermarked(spark: SparkSession, folder: str, base: str
     base = base or fresh_path(spark, "hourly-saves-watermarked")
     _finish(hourly_saves_watermarked(_stream(spark, folder), f"{base}/counts", f"{base}/_checkpoint"))
     return spark.read.schema("coll STRING, window_start TIMESTAMP_NTZ, n BIGINT").parquet(f"{base}/counts")
+
+
+STREAM_TAKEOVER_WARNINGS_SQL = """
+SELECT DISTINCT e.event_id, e.doc_id, e.happened_at, d.saved_at
+FROM member_events e JOIN member_docs d ON e.doc_id = d.doc_id
+WHERE e.kind = 'new_device_login' AND d.saved_at >= e.happened_at AND d.saved_at <= e.happened_at + INTERVAL 30 MINUTE
+"""
+
+
+def stream_takeover_warnings(spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Documents saved within half an hour after a login from a new device, as both streams come in."""
+    base = base or fresh_path(spark, "takeover-warnings")
+    events = read_table_stream(spark, folder, "member_events", max_files_per_trigger, schema=MEMBER_EVENT)
+    _finish(takeover_warnings(events, _stream(spark, folder, max_files_per_trigger), f"{base}/warnings", f"{base}/_checkpoint"))
+    return spark.read.schema(WARNING).parquet(f"{base}/warnings")

@@ -14,6 +14,7 @@ against every request of its collection in one distributed pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -47,14 +48,12 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] = column_named) -> Column:
-    """One Column predicate for a list of ``$match`` stages; ``field(name)`` reads a field.
+def match_terms(stages: Sequence[Mapping]) -> list[tuple[str, str, int]]:
+    """The comparisons of a list of ``$match`` stages as ``(field, operator, literal)``; all of them must hold.
 
-    The predicate is meant for ``DataFrame.filter``: where a field is absent or null
-    it evaluates to null, which a filter treats as no match. Raises ``ValueError``
-    for any other stage, operator or literal type.
+    Raises ``ValueError`` for any other stage, operator or literal type.
     """
-    condition = None
+    terms = []
     for stage in stages:
         if not isinstance(stage, Mapping) or list(stage.keys()) != ["$match"]:
             raise ValueError(f"unsupported stage: {stage!r}; only $match is supported")
@@ -69,11 +68,19 @@ def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] =
                     raise ValueError(f"unsupported operator {operator!r}; supported: {', '.join(MATCH_OPERATORS)}")
                 if isinstance(literal, bool) or not isinstance(literal, int):
                     raise ValueError(f"{operator} needs an integer literal, got {literal!r}")
-                # A null comparison (absent or null field) rejects the row in a filter, so
-                # plain comparisons suffice and stay pushable into Parquet scans.
-                compared = _compare(field(name), operator, literal)
-                condition = compared if condition is None else condition & compared
-    return F.lit(True) if condition is None else condition
+                terms.append((name, operator, literal))
+    return terms
+
+
+def match_condition(stages: Sequence[Mapping], field: Callable[[str], Column] = column_named) -> Column:
+    """One Column predicate for a list of ``$match`` stages (see ``match_terms``); ``field(name)`` reads a field.
+
+    The predicate is meant for ``DataFrame.filter``: where a field is absent or null
+    it evaluates to null, which a filter treats as no match.
+    """
+    # Plain comparisons suffice and stay pushable into Parquet scans.
+    compared = [_compare(field(name), operator, literal) for name, operator, literal in match_terms(stages)]
+    return reduce(Column.__and__, compared) if compared else F.lit(True)
 
 
 def match_pipeline(df: DataFrame, stages: Sequence[Mapping], body: str | None = None, doc: str | None = None) -> DataFrame:

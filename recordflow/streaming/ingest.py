@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from recordflow.plans.export import PARTITIONS, classify_documents, routed
 from recordflow.schemas import SAVED_DOCUMENT
@@ -27,14 +28,15 @@ def read_document_stream(
     folder: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    schema: StructType | str = SAVED_DOCUMENT,
 ) -> DataFrame:
-    """Stream saved documents from the Parquet files in ``folder`` whose names match ``pattern``.
+    """Stream saved documents, or rows of another ``schema``, from the Parquet files in ``folder`` whose names match ``pattern``.
 
     New files are taken in modification-time order, each exactly once; with
     ``max_files_per_trigger`` a backlog is worked off in batches of that many files.
     Files count however old they are, as when they are restored with their old times.
     """
-    reader = spark.readStream.schema(SAVED_DOCUMENT).option("pathGlobFilter", pattern).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -46,8 +48,9 @@ def read_table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
     spread_single_file: bool = False,
+    schema: StructType | str = SAVED_DOCUMENT,
 ) -> DataFrame:
-    """Stream the saved documents of stored table ``name`` in ``folder``.
+    """Stream the rows (by default saved documents) of stored table ``name`` in ``folder``.
 
     A table stored as a folder of files is streamed from that folder, and each
     batch of files splits across tasks by itself. A table stored as one file is
@@ -58,8 +61,8 @@ def read_table_stream(
     """
     path = table_path(folder, name)
     if is_dir(spark, path):
-        return read_document_stream(spark, path, "*", max_files_per_trigger)
-    stream = read_document_stream(spark, folder, path.rsplit("/", 1)[-1], max_files_per_trigger)
+        return read_document_stream(spark, path, "*", max_files_per_trigger, schema)
+    stream = read_document_stream(spark, folder, path.rsplit("/", 1)[-1], max_files_per_trigger, schema)
     if spread_single_file:
         return stream.repartition(2 * spark.sparkContext.defaultParallelism)
     return stream

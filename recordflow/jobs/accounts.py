@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from recordflow.functions.documents import is_object, text_member
+from recordflow.functions.documents import held_int, is_object, text_member
+from recordflow.functions.names import pseudonym
 from recordflow.jobs.documents import documents_to_parse, saved_documents, with_parsed
 from recordflow.jobs.exports import exported
 from recordflow.operators.components import connected_components
+from recordflow.operators.versions import with_neighbours
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.workspace import fresh_path
 
@@ -64,3 +66,49 @@ def link_accounts(docs: DataFrame) -> DataFrame:
 def link_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
     """Which saved documents, across all collections, belong to the same account holder."""
     return link_accounts(saved_documents(spark, folder))
+
+
+def email_periods(docs: DataFrame) -> DataFrame:
+    """The longest unbroken periods in which each document held an email: ``email``, ``doc_id``, ``held_from``, ``held_to`` (null: still does)."""
+    current = docs.groupBy("doc_id", "saved_at").agg(F.max("body").alias("body"))
+    held = with_parsed(current).select("doc_id", "saved_at", F.nullif(text_member("_doc", "email"), F.lit("")).alias("email"))
+    linked = with_neighbours(held, "doc_id", ["saved_at"], ["email"])
+    changes = linked.where(~F.col("_has_prev") | ~F.col("email").eqNullSafe(F.col("_prev_email"))).select("doc_id", "saved_at", "email")
+    ended = with_neighbours(changes, "doc_id", ["saved_at"], ["saved_at"])
+    return ended.where("email IS NOT NULL").select("email", "doc_id", F.col("saved_at").alias("held_from"), F.col("_next_saved_at").alias("held_to"))
+
+
+def shared_periods(periods: DataFrame) -> DataFrame:
+    """When two documents held the same email: ``email``, ``doc_a``, ``doc_b``, ``held_from``, ``held_to``.
+
+    Periods meet by email and month, so that an email with many holders is spread over the
+    months; each pair counts in the month in which its common period starts.
+    """
+    # No period needs months after the last one in which any starts.
+    latest = F.lit(periods.agg(F.trunc(F.max("held_from"), "month")).first()[0]).cast("date")
+    months = F.sequence(F.trunc("held_from", "month"), F.least(F.trunc("held_to", "month"), latest), F.expr("INTERVAL 1 MONTH"))
+    spread = periods.withColumn("month", F.explode(months))
+    a = spread.select("email", "month", F.col("doc_id").alias("doc_a"), F.col("held_from").alias("from_a"), F.col("held_to").alias("to_a"))
+    b = spread.select("email", "month", F.col("doc_id").alias("doc_b"), F.col("held_from").alias("from_b"), F.col("held_to").alias("to_b"))
+    start, end = F.greatest("from_a", "from_b"), F.least("to_a", "to_b")
+    both = a.join(b, ["email", "month"]).where((F.col("doc_a") < F.col("doc_b")) & (end.isNull() | (start < end)) & (F.trunc(start, "month") == F.col("month")))
+    return both.select("email", "doc_a", "doc_b", start.alias("held_from"), end.alias("held_to"))
+
+
+def shared_email_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Email addresses that two saved documents held at the same time, and for how long."""
+    return shared_periods(email_periods(documents_to_parse(spark, folder)))
+
+
+def pseudonymize(docs: DataFrame, secret: bytes, quarantine: str) -> DataFrame:
+    """The save history with tokens in place of ids, names and emails, and the age; nothing else is passed on.
+
+    Rows whose body is no strict JSON object go unchanged to the new table ``quarantine``,
+    which analysts must not see.
+    """
+    parsed = with_parsed(docs)
+    readable = F.coalesce(is_object("body", "_doc"), F.lit(False))
+    parsed.where(~readable).drop("_doc").write.mode("errorifexists").parquet(quarantine)
+    token = lambda value, purpose: pseudonym(value, secret, purpose).alias(f"{purpose}_token")
+    members = [token(text_member("_doc", name), name) for name in ("name", "email")]
+    return parsed.where(readable).select(token(F.col("doc_id"), "doc"), "coll", "saved_at", *members, held_int("_doc", "age").alias("age"))

@@ -77,8 +77,7 @@ def member_retention(spark: SparkSession, folder: str) -> DataFrame:
     cohorts = saved_documents(spark, folder).groupBy("doc_id").agg(month_of(F.min("saved_at")).alias("cohort"))
     active = events.where("doc_id IS NOT NULL").select("doc_id", month_of("happened_at").alias("active")).distinct()
     seen = active.join(cohorts, "doc_id").groupBy("cohort", months_since(F.col("active")).alias("month_no")).agg(F.count("*").alias("n_active"))
-    # One row per month from here on.
-    last = events.agg(month_of(F.max("happened_at")).alias("last"))
-    months = cohorts.groupBy("cohort").agg(F.count("*").alias("n_members")).join(F.broadcast(last), F.col("cohort") <= F.col("last"))
-    months = months.select("cohort", "n_members", F.explode(F.sequence(F.lit(0), months_since(F.col("last")))).alias("month_no"))
+    last = F.lit(events.agg(month_of(F.max("happened_at"))).first()[0]).cast("date")
+    months = cohorts.where(F.col("cohort") <= last).groupBy("cohort").agg(F.count("*").alias("n_members"))
+    months = months.select("cohort", "n_members", F.explode(F.sequence(F.lit(0), months_since(last))).alias("month_no"))
     return months.join(seen, ["cohort", "month_no"], "left").select("cohort", "month_no", F.coalesce("n_active", F.lit(0)).cast("bigint").alias("n_active"), "n_members")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from recordflow.functions.names import caseless, trimmed
+from recordflow.functions.names import caseless, folded, trimmed
 from recordflow.jobs.exports import exported
 from recordflow.operators.binding import bind_with_rejects
+from recordflow.operators.fuzzy import closest_texts
 from recordflow.operators.grouping import count_rows, group_by_key, joined_names
 from recordflow.operators.records import first_row, key_by
 from recordflow.operators.udfs import udf_filter, udf_map
@@ -277,3 +278,18 @@ def standardize_names(people: DataFrame, name: str = "name") -> DataFrame:
 def standardize_user_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored user with one standard spelling of their name."""
     return standardize_names(users(spark, folder))
+
+
+def find_members_by_misspelt_name(spark: SparkSession, folder: str) -> DataFrame:
+    """For each name that support staff typed, the stored names closest to it and how many users have them.
+
+    Names are compared without outer white space, case and ways to compose accents. At
+    most two characters may differ; of equally close names, all are answers.
+    """
+    common = lambda name: folded(trimmed(name))
+    searches = read_table(spark, folder, "name_searches", "search_id BIGINT, typed STRING").select("search_id", common("typed").alias("name"))
+    names = read_table(spark, folder, "member_rows", USER_STORED).where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("n"))
+    names = names.select(common("name").alias("name"), "n").groupBy("name").agg(F.sum("n").alias("n_users"))
+    closest = closest_texts(searches, names, "name").withColumnRenamed("text", "name")
+    found = searches.withColumnRenamed("name", "asked").join(closest, "asked").join(names, "name")
+    return found.select("search_id", "name", "distance", "n_users")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
 from unicodedata import normalize
 
@@ -12,7 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from recordflow.functions.documents import json_leaves, recovered_user
+from recordflow.functions.names import WHITE_SPACE
 from recordflow.jobs import accounts, documents, users
+from recordflow.operators.fuzzy import closest_texts
 from recordflow.plans.export import read_exported
 from tests import brute_force
 from tests.conftest import data_dir
@@ -165,3 +169,86 @@ def test_names_match_across_case_and_composition_but_not_accents(spark):
     got = users.standardize_names(spark.createDataFrame([(name,) for name in names], "name STRING"))
     standard = {r.name: r.std_name for r in got.collect()}
     assert standard == dict(zip(names, ["e\u0301va"] * 4 + ["Eva"] + ["stra\u00dfe"] * 3 + ["", None], strict=True))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_shared_email_periods(spark, folder):
+    versions = defaultdict(dict)
+    for row in stored(folder):
+        at = versions[row["doc_id"]]
+        at[row["saved_at"]] = max(at.get(row["saved_at"], ""), row["body"])
+    holders = defaultdict(list)
+    for doc, at in versions.items():
+        times = sorted(at)
+        open_email, since = None, None
+        for time in times:
+            held = email(at[time]) or None
+            if held != open_email:
+                if open_email:
+                    holders[open_email].append((doc, since, time))
+                open_email, since = held, time
+        if open_email:
+            holders[open_email].append((doc, since, None))
+    want, never = set(), max(r["saved_at"] for r in stored(folder)) + timedelta(days=1)
+    for address, periods in holders.items():
+        for a, from_a, to_a in periods:
+            for b, from_b, to_b in periods:
+                start, end = max(from_a, from_b), min(to_a or never, to_b or never)
+                if a < b and start < end:
+                    want.add((address, a, b, start, None if end == never else end))
+    found = accounts.shared_email_periods(spark, data_dir(folder)).collect()
+    assert len(found) == len(want) and {tuple(row) for row in found} == want
+
+
+def test_pseudonyms(spark, scratch):
+    rows = [row for row in stored("odd")]
+    docs = spark.read.parquet(f"{data_dir('odd')}/member_docs.parquet")
+    found = accounts.pseudonymize(docs, b"made up for the test", f"{scratch}/q1").collect()
+    readable = [row for row in rows if brute_force.kind(row["body"]) == "object"]
+    held = Counter((row["coll"], row["saved_at"]) for row in readable)
+    assert Counter((row.coll, row.saved_at) for row in found) == held
+    assert spark.read.parquet(f"{scratch}/q1").count() == len(rows) - len(readable)
+    assert len({row.doc_token for row in found}) == len({row["doc_id"] for row in readable})
+    names = [brute_force.text_name(row["body"], "name") for row in readable]
+    assert len({row.name_token for row in found} - {None}) == len(set(names) - {None})
+    assert sum(row.name_token is None for row in found) == names.count(None)
+    assert {len(row.doc_token) for row in found} == {64}
+    other = accounts.pseudonymize(docs, b"another one", f"{scratch}/q2").select("doc_token").distinct().collect()
+    assert not {row.doc_token for row in found} & {row.doc_token for row in other}
+
+
+def edits(a: str, b: str) -> int:
+    last = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        now = [i]
+        for j, y in enumerate(b, 1):
+            now.append(min(last[j] + 1, now[-1] + 1, last[j - 1] + (x != y)))
+        last = now
+    return last[-1]
+
+
+def closest(typed: str, names: set[str]) -> set[tuple[str, int]]:
+    """Skips names that can't be near by length and letters alone, and very long ones that differ at both ends."""
+    bag, near = Counter(typed), {}
+    for name in names:
+        if abs(len(name) - len(typed)) <= 2 and (len(name) > 200 or sum(((other := Counter(name)) - bag).values()) <= 2 and sum((bag - other).values()) <= 2):
+            if name[:1] == typed[:1] or name[-1:] == typed[-1:] or len(name) < 200:
+                near[name] = edits(typed, name)
+    least = min(near.values(), default=3)
+    return {(name, n) for name, n in near.items() if n == least <= 2}
+
+
+def test_closest_texts_equal_brute_force(spark):
+    pick = random.Random(2)
+    text = lambda: "".join(pick.choice("abé漢😀") for _ in range(pick.randrange(0, 9)))
+    names, typed = {text() for _ in range(150)}, {text() for _ in range(80)}
+    as_table = lambda texts: spark.createDataFrame([(t,) for t in [*texts, None]], "name STRING")
+    found = closest_texts(as_table(typed), as_table(names), "name").collect()
+    assert sorted(map(tuple, found)) == sorted((t, *answer) for t in typed for answer in closest(t, names))
+
+
+def test_misspelt_names_lead_to_stored_ones(spark):
+    common = lambda name: normalize("NFC", name.strip(WHITE_SPACE).casefold())
+    counts = Counter(common(row["name"]) for row in stored("sf0.001", "member_rows") if row["name"] is not None)
+    want = {(row["search_id"], name, n, counts[name]) for row in stored("sf0.001", "name_searches") if row["typed"] is not None for name, n in closest(common(row["typed"]), set(counts))}
+    assert {tuple(row) for row in users.find_members_by_misspelt_name(spark, data_dir("sf0.001")).collect()} == want

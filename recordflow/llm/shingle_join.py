@@ -35,7 +35,7 @@ GROUPS = 256
 FAN = 16
 ASKED = 64
 #: A shard with more shingles is cut into tiles.
-TILE = 4_000_000
+TILE = 1_000_000
 #: Most rows of ids or other numbers that are sent to every task instead of being shuffled.
 SENT = 1_000_000
 
@@ -77,6 +77,12 @@ def with_shingles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(hashed, f"id {dict(docs.dtypes)['id']}, n long, digest binary, shingles binary")
 
 
+def set_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of sets to a size that a task can work on; workers live on, so what a task no longer needs is given back."""
+    yield from text_slices(batches, "shingles")
+    pa.default_memory_pool().release_unused()
+
+
 def sets_in(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """The hashes that each value of a binary column holds."""
     return [np.frombuffer(value, np.uint64) for value in column.to_pylist()]
@@ -87,7 +93,7 @@ def rank_ranges(sets: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
-        for batch in text_slices(batches, "shingles"):
+        for batch in set_slices(batches):
             hashes = np.concatenate([*sets_in(batch.column("shingles")), np.zeros(0, np.uint64)])
             total += np.bincount((hashes >> RANGE).astype(np.int64), minlength=1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << 16)), pa.array(total)], names=["range", "n"])
@@ -108,7 +114,7 @@ def first_shingles(sets: DataFrame, ranks: np.ndarray, percent: int, most: int |
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "shingles"):
+        for batch in set_slices(batches):
             shards = []
             for hashes in sets_in(batch.column("shingles")):
                 ranked = np.sort(ranks[hashes >> RANGE] << RANGE | hashes & REST)
@@ -217,6 +223,7 @@ def whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         for a, b in zip(edges, edges[1:]):
             if b - a > 1:
                 yield table.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def if_small(keys: DataFrame) -> DataFrame:
@@ -229,7 +236,7 @@ def group_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -
     ids = members.select("id").distinct().checkpoint()
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "shingles"):
+        for batch in set_slices(batches):
             points = [point_of(s, groups_for(len(s))).tobytes() for s in sets_in(batch.column("shingles"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.binary())], names=["id", "point"])
 

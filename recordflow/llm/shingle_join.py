@@ -30,12 +30,12 @@ from recordflow.sources.tables import read_table
 from recordflow.workspace import fresh_path
 
 #: Least number of groups that shingles are counted in, the coordinates of a point.
-GROUPS = 256
+GROUPS = 64
 #: Entries of a tree's node, and points that search a tree together.
 FAN = 16
 ASKED = 64
 #: A shard with more shingles is cut into tiles.
-TILE = 1_000_000
+TILE = 2_000_000
 #: Most rows of ids or other numbers that are sent to every task instead of being shuffled.
 SENT = 1_000_000
 
@@ -172,7 +172,7 @@ def possible_partners(levels: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
 
 def groups_for(size: float) -> int:
     """How many groups tell sets of this size apart: a power of two, and one for every few shingles of a large set."""
-    return max(GROUPS, 1 << (int(size) // 4).bit_length())
+    return max(GROUPS, 1 << (int(size) // 8).bit_length())
 
 
 def point_of(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -180,6 +180,16 @@ def point_of(hashes: np.ndarray, groups: int) -> np.ndarray:
     return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
 
 
+def packed(point: np.ndarray) -> bytes:
+    """A point in as few bytes for each coordinate as its largest one needs; their number comes first."""
+    small = point.astype(np.min_scalar_type(point.max()))
+    return bytes([small.itemsize]) + small.tobytes()
+
+
+def unpacked(point: bytes) -> np.ndarray:
+    return np.frombuffer(point, f"u{point[0]}", offset=1).astype(np.int32)
+
+
 def possible_links(points: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
     """For each point another one that it is connected to by pairs that may be similar, judged by points alone."""
     sizes = points.sum(axis=1)
@@ -237,12 +247,12 @@ def group_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in set_slices(batches):
-            points = [point_of(s, groups_for(len(s))).tobytes() for s in sets_in(batch.column("shingles"))]
+            points = [packed(point_of(s, groups_for(len(s)))) for s in sets_in(batch.column("shingles"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.binary())], names=["id", "point"])
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_shards(batches):
-            points = [np.frombuffer(point, np.int32) for point in table.column("point").to_pylist()]
+            points = [unpacked(point) for point in table.column("point").to_pylist()]
             # Groups are powers of two, so a point folds into one with fewer groups.
             points = np.stack([point.reshape(-1, min(map(len, points))).sum(axis=0) for point in points])
             other, ids = possible_links(points, table.column("number").to_numpy(), percent), table.column("id").combine_chunks()

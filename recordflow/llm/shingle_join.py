@@ -36,6 +36,8 @@ FAN = 16
 ASKED = 64
 #: A shard with more shingles is cut into tiles.
 TILE = 2_000_000
+#: Bytes of texts or sets that a task works on at once.
+SLICE = 1 << 19
 #: Most rows of ids or other numbers that are sent to every task instead of being shuffled.
 SENT = 1_000_000
 
@@ -68,7 +70,7 @@ def with_shingles(docs: DataFrame) -> DataFrame:
     """For each document ``id`` the number ``n`` of its shingles, their hashes and a ``digest`` of them, null for none."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in slices(batches, "text"):
             sets = list(shingles_of(binary_column(batch, "text")))
             held = [s.tobytes() for s in sets]
             columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(h) if h else None for h in held], pa.binary()), pa.array(held, pa.binary())]
@@ -77,9 +79,9 @@ def with_shingles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(hashed, f"id {dict(docs.dtypes)['id']}, n long, digest binary, shingles binary")
 
 
-def set_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches of sets to a size that a task can work on; workers live on, so what a task no longer needs is given back."""
-    yield from text_slices(batches, "shingles")
+def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches to a size that a task can work on; workers live on, so what a task no longer needs is given back."""
+    yield from text_slices(batches, name, SLICE)
     pa.default_memory_pool().release_unused()
 
 
@@ -93,7 +95,7 @@ def rank_ranges(sets: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
-        for batch in set_slices(batches):
+        for batch in slices(batches, "shingles"):
             hashes = np.concatenate([*sets_in(batch.column("shingles")), np.zeros(0, np.uint64)])
             total += np.bincount((hashes >> RANGE).astype(np.int64), minlength=1 << 16)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << 16)), pa.array(total)], names=["range", "n"])
@@ -114,7 +116,7 @@ def first_shingles(sets: DataFrame, ranks: np.ndarray, percent: int, most: int |
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in set_slices(batches):
+        for batch in slices(batches, "shingles"):
             shards = []
             for hashes in sets_in(batch.column("shingles")):
                 ranked = np.sort(ranks[hashes >> RANGE] << RANGE | hashes & REST)
@@ -246,7 +248,7 @@ def group_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -
     ids = members.select("id").distinct().checkpoint()
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in set_slices(batches):
+        for batch in slices(batches, "shingles"):
             points = [packed(point_of(s, groups_for(len(s)))) for s in sets_in(batch.column("shingles"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.binary())], names=["id", "point"])
 

@@ -9,8 +9,8 @@ from recordflow.llm.conversations import apply_repairs, number_turns, plan_repai
 
 
 def cheapest(rows):
-    """Search every way to edit the rows, cheapest first and then by audit; returns cost, audit and the repaired lines."""
-    seen, faults = set(), []
+    """Search all ways to edit the rows, cheapest first and then by audit; returns cost, audit, the repaired lines and the faults."""
+    seen, faults, closed = set(), [], set()
     for role, text in rows:
         words = text.strip(" \t\n\v\f\r")
         faults.append("blank" if not words else "duplicate" if (role, text) in seen else "" if words[-1] in ".!?" else "truncated")
@@ -21,8 +21,10 @@ def cheapest(rows):
         initials = "".join(line[:1] for line in lines)
         if at == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
             return cost, audit, lines, faults
-        if not re.fullmatch("s?(ua)*u?", initials) or len(audit) > 2 * len(rows) + 4:
+        if not re.fullmatch("s?(ua)*u?", initials) or (at, initials[-1:]) in closed:
             continue
+        # What may follow depends on the last role alone, so later visits are no better.
+        closed.add((at, initials[-1:]))
         for role in ("user", "assistant"):
             heapq.heappush(heap, (cost + 3, audit + "I", at, (*lines, role + ":")))
         if at < len(rows):

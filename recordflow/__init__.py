@@ -10,7 +10,7 @@ Packages:
 * ``recordflow.functions`` – Column functions: strict and relaxed JSON reading, integer operators.
 * ``recordflow.operators`` – DataFrame operators: binding to the user record, grouping,
   de-duplication, version selection, profiles and caller-supplied Python functions.
-* ``recordflow.plans``     – multi-step plans: match stages, versioned snapshots, exports.
+* ``recordflow.plans``     – multi-step plans: match stages, appended keyed tables, exports.
 * ``recordflow.streaming`` – Structured Streaming jobs with checkpointed, exactly-once sinks.
 * ``recordflow.jobs``      – runnable jobs, each a function of ``(spark, folder)`` that reads
   the stored tables in ``folder`` and returns its result DataFrame.

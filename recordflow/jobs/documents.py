@@ -25,9 +25,9 @@ from recordflow.functions.documents import (
 )
 from recordflow.operators.binding import documents_to_records, parsed_to_records
 from recordflow.operators.versions import latest_versions, name_changes, version_history
+from recordflow.plans.appended import append_rows, read_current
 from recordflow.plans.export import classify_documents, export_documents, recover_quarantined
 from recordflow.plans.match import match_pipeline, run_match_requests as run_requests
-from recordflow.plans.snapshot import read_snapshot, upsert_latest
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
 from recordflow.sources.collections import documents_as_table
 from recordflow.sources.tables import read_table
@@ -362,10 +362,18 @@ def with_user_fields(latest: DataFrame) -> DataFrame:
     )
 
 
-def upsert_users(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
-    """Merge saved documents into the user snapshot at ``root``, keyed by ``doc_id``; return the merged table."""
-    upsert_latest(spark, updates, root, SNAPSHOT_SCHEMA, derive=with_user_fields)
-    return read_snapshot(spark, root, SNAPSHOT_SCHEMA).select("doc_id", "coll", "saved_at", "name", "age")
+def current_users(rows: DataFrame) -> DataFrame:
+    """The newest version of each user document."""
+    return latest_versions(rows, carry=("coll", "name", "age"), count_versions=None)
+
+
+def merge_users(spark: SparkSession, updates: DataFrame, root: str) -> DataFrame:
+    """Merge saved documents into the user table at ``root``, keyed by ``doc_id``; return it with bodies.
+
+    Only the updates are written; a stored row is never replaced by an older one.
+    """
+    append_rows(with_user_fields(latest_versions(updates, count_versions=None)), root)
+    return read_current(spark, root, SNAPSHOT_SCHEMA, current_users)
 
 
 def upsert_user_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -373,7 +381,7 @@ def upsert_user_snapshot(spark: SparkSession, folder: str, target: str | None =
 
     Merging the same history into the same ``target`` again leaves its rows unchanged.
     """
-    return upsert_users(spark, saved_documents(spark, folder), target or fresh_path(spark, "user-snapshot"))
+    return merge_users(spark, saved_documents(spark, folder), target or fresh_path(spark, "user-snapshot")).drop("body")
 
 
 def run_match_requests(spark: SparkSession, folder: str) -> DataFrame:

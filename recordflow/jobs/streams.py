@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.jobs.events import MEMBER_EVENT
 from recordflow.plans.export import read_exported
-from recordflow.plans.snapshot import read_latest, read_snapshot
-from recordflow.schemas import SAVED_DOCUMENT
-from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, young_counts
+from recordflow.streaming.bursts import read_bursts, save_bursts
+from recordflow.streaming.counts import hourly_saves, hourly_saves_watermarked, read_hourly, read_young, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_table_stream
-from recordflow.streaming.versions import latest_versions_stream
+from recordflow.streaming.versions import latest_versions_stream, read_latest
 from recordflow.streaming.warnings import WARNING, takeover_warnings
 from recordflow.workspace import fresh_path
 
@@ -67,7 +66,7 @@ def stream_young_counts(spark: SparkSession, folder: str, base: str | None = Non
     """Running per-collection counts of all saves and of saves younger than ten."""
     base = base or fresh_path(spark, "young-counts")
     _finish(young_counts(_stream(spark, folder, spread=True), f"{base}/counts", f"{base}/_checkpoint"))
-    return read_snapshot(spark, f"{base}/counts", "coll STRING, n_young BIGINT, n_rows BIGINT")
+    return read_young(spark, f"{base}/counts")
 
 
 STREAM_LATEST_VERSIONS_SQL = """
@@ -83,7 +82,7 @@ def stream_latest_versions(spark: SparkSession, folder: str, base: str | None =
     """The current version of every document, upserted batch by batch."""
     base = base or fresh_path(spark, "latest-versions")
     _finish(latest_versions_stream(_stream(spark, folder), f"{base}/current", f"{base}/_checkpoint"))
-    return read_latest(spark, f"{base}/current", SAVED_DOCUMENT)
+    return read_latest(spark, f"{base}/current")
 
 
 STREAM_HOURLY_SAVES_SQL = (
@@ -118,3 +117,24 @@ def stream_takeover_warnings(spark: SparkSession, folder: str, base: str | None
     events = read_table_stream(spark, folder, "member_events", max_files_per_trigger, schema=MEMBER_EVENT)
     _finish(takeover_warnings(events, _stream(spark, folder, max_files_per_trigger), f"{base}/warnings", f"{base}/_checkpoint"))
     return spark.read.schema(WARNING).parquet(f"{base}/warnings")
+
+
+STREAM_SAVE_BURSTS_SQL = """
+WITH saves AS (SELECT DISTINCT doc_id, saved_at, body FROM member_docs),
+loads AS (
+  SELECT DISTINCT doc_id, saved_at,
+         COUNT(*) OVER (PARTITION BY doc_id ORDER BY saved_at
+                        RANGE BETWEEN INTERVAL 3599999999 MICROSECONDS PRECEDING AND CURRENT ROW) AS load
+  FROM saves),
+runs AS (
+  SELECT *, COUNT(*) FILTER (WHERE load < 5) OVER (PARTITION BY doc_id ORDER BY saved_at) AS run FROM loads)
+SELECT doc_id, MIN(saved_at) AS started_at, MAX(saved_at) AS ended_at, MAX(load) AS peak
+FROM runs WHERE load >= 5 GROUP BY doc_id, run
+"""
+
+
+def stream_save_bursts(spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Documents saved at least five times within an hour, with the times and the peak of each burst."""
+    base = base or fresh_path(spark, "save-bursts")
+    _finish(save_bursts(_stream(spark, folder, max_files_per_trigger), f"{base}/hours", f"{base}/_checkpoint"))
+    return read_bursts(spark, f"{base}/hours")

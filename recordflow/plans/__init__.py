@@ -1,33 +1,18 @@
-"""Multi-step plans: match stages, stored match requests, versioned snapshots and exports."""
+"""Multi-step plans: match stages, stored match requests, appended keyed tables and exports."""
 
+from recordflow.plans.appended import append_rows, read_current
 from recordflow.plans.export import classify_documents, export_documents, read_exported, recover_quarantined
 from recordflow.plans.match import match_condition, match_pipeline, parse_match_requests, run_match_requests
-from recordflow.plans.snapshot import (
-    append_batch,
-    append_changes,
-    compact,
-    compact_merged,
-    read_latest,
-    read_merged,
-    read_snapshot,
-    upsert_latest,
-)
 
 __all__ = [
-    "append_batch",
-    "append_changes",
+    "append_rows",
     "classify_documents",
-    "compact",
-    "compact_merged",
     "export_documents",
     "match_condition",
     "match_pipeline",
     "parse_match_requests",
+    "read_current",
     "read_exported",
-    "read_latest",
-    "read_merged",
-    "read_snapshot",
     "recover_quarantined",
     "run_match_requests",
-    "upsert_latest",
 ]

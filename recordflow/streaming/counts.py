@@ -1,13 +1,8 @@
 """Running counts over streamed documents.
 
-Counts per collection are a small result, so each batch writes the complete result
-as a new committed snapshot of the output table (see ``recordflow.plans.snapshot``);
-a replayed batch rewrites the same contents.
-
-Counts per collection and hour keep growing with the time covered, so each batch
-records only the hours it changed, with their current counts, in a merge-on-read
-table: an hour's count never decreases, so its current value is the largest one
-recorded, whatever the order of batches or a replay. The watermarked variant
+Each batch appends the counts that it changed to a table (see ``recordflow.plans.appended``).
+A count never decreases, so its current value is the largest one recorded, whatever the
+order of batches or a replay. The watermarked variant of the hourly counts
 closes each hour once event time has passed it by the lateness allowance, drops
 rows that arrive later, and appends closed hours through the exactly-once file sink.
 """
@@ -19,15 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from recordflow.functions.documents import held_int, strict_json
-from recordflow.plans.snapshot import append_batch, compact_merged, read_merged, write_snapshot
+from recordflow.plans.appended import append_rows, read_current
 from recordflow.streaming.ingest import trigger_options
 
 
-def _snapshot_sink(spark: SparkSession, root: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        write_snapshot(spark, batch, root)
-
-    return write
+YOUNG = "coll STRING, n_young BIGINT, n_rows BIGINT"
 
 
 def young_counts(
@@ -38,7 +29,6 @@ def young_counts(
     trigger: str = "available_now",
 ) -> StreamingQuery:
     """Keep ``coll, n_young, n_rows`` up to date: all rows, and rows whose body holds an age below ``threshold``."""
-    spark = stream.sparkSession
     age = held_int(strict_json(F.col("body")), "age")
     counts = (
         stream.select("coll", (age < threshold).alias("_young"))
@@ -49,14 +39,20 @@ def young_counts(
         )
     )
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_sink(spark, target))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: append_rows(batch, target))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
     )
 
 
+def read_young(spark: SparkSession, target: str) -> DataFrame:
+    """The counts written by ``young_counts``: one row per collection."""
+    largest = [F.max(name).alias(name) for name in ("n_young", "n_rows")]
+    return read_current(spark, target, YOUNG, lambda rows: rows.groupBy("coll").agg(*largest))
+
+
 def _hourly(stream: DataFrame) -> DataFrame:
     return stream.groupBy("coll", F.window("saved_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -80,24 +76,16 @@ def hourly_saves(
     target: str,
     checkpoint: str,
     trigger: str = "available_now",
-    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep ``coll, window_start, n`` for every hour of save time, late rows counted in their own hour.
 
     Every hour stays in the aggregation state, since a late row may arrive for any
     of them; each batch writes only the hours it changed. Read with ``read_hourly``.
     """
-    spark = stream.sparkSession
     counts = _hourly(stream).select("coll", F.col("w.start").alias("window_start"), "n")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(spark, batch, target, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact_merged(spark, target, HOURLY, _largest_count, batch_id)
-
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, _: append_rows(batch, target))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
@@ -106,7 +94,7 @@ def hourly_saves(
 
 def read_hourly(spark: SparkSession, target: str) -> DataFrame:
     """The hourly counts written by ``hourly_saves``: one row per collection and hour."""
-    return read_merged(spark, target, HOURLY, _largest_count)
+    return read_current(spark, target, HOURLY, _largest_count)
 
 
 def _epoch() -> Column:

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.plans.snapshot import append_changes, compact
+from recordflow.operators.versions import latest_versions
+from recordflow.plans.appended import append_rows, read_current
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.streaming.ingest import trigger_options
 
 
-def latest_versions_stream(
-    stream: DataFrame,
-    target: str,
-    checkpoint: str,
-    trigger: str = "available_now",
-    compact_every: int = 10,
-) -> StreamingQuery:
-    """Upsert each batch into the merge-on-read current-version table at ``target``.
-
-    Each batch records its own latest version per document (see
-    ``recordflow.plans.snapshot``), so a batch costs time in proportion to its size;
-    every ``compact_every`` batches the recorded changes are folded into a new base.
-    Readers take the greatest ``(saved_at, body)`` per document over the base and the
-    later changes, so a late, older save never displaces a newer one, and a replayed
-    batch leaves the table unchanged. Read it with ``plans.snapshot.read_latest``.
-    """
-    spark = stream.sparkSession
+def _current(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows, count_versions=None)
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        append_changes(spark, batch, target, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, target, SAVED_DOCUMENT, batch_id)
+def latest_versions_stream(stream: DataFrame, target: str, checkpoint: str, trigger: str = "available_now") -> StreamingQuery:
+    """Append each batch's latest version per document to the table at ``target``.
 
+    Readers take the greatest ``(saved_at, body)`` per document, so a late, older save
+    never displaces a newer one, and a replayed batch changes nothing. Read the table
+    with ``read_latest``.
+    """
     return (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(lambda batch, _: append_rows(_current(batch), target))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
     )
+
+
+def read_latest(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of every document written by ``latest_versions_stream``."""
+    return read_current(spark, target, SAVED_DOCUMENT, _current)

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from recordflow.jobs import documents, exports, streams, users
 from recordflow.operators.versions import latest_versions
-from recordflow.plans import snapshot
+from recordflow.plans.appended import append_rows, read_current
 from recordflow.plans.export import export_documents, read_exported
 from recordflow.plans.match import run_match_requests
-from recordflow.plans.snapshot import read_latest, read_snapshot
 from recordflow.schemas import MATCH_REQUEST, SAVED_DOCUMENT
-from recordflow.streaming.counts import hourly_saves, read_hourly, young_counts
+from recordflow.streaming.counts import hourly_saves, read_hourly, read_young, young_counts
 from recordflow.streaming.ingest import ingest_documents, read_document_stream
-from recordflow.streaming.versions import latest_versions_stream
-from recordflow.workspace import path_exists
+from recordflow.streaming.versions import latest_versions_stream, read_latest
 from tests import brute_force
 from tests.conftest import data_dir
 
@@ -93,25 +91,13 @@ def test_export_keeps_an_empty_collection_name(spark, scratch):
     assert [(r.coll, r.age) for r in export_documents(spark, docs, f"{scratch}/export").collect()] == [("", 3)]
 
 
-def test_reading_a_merged_table_does_not_look_at_folded_batches(spark, scratch, monkeypatch):
-    changes = spark.createDataFrame([("a", 1)], "k STRING, n BIGINT")
-    largest = lambda df: df.groupBy("k").agg(F.max("n").alias("n"))
-    looked = []
-    monkeypatch.setattr(snapshot, "path_exists", lambda spark, path: looked.append(path) or path_exists(spark, path))
-    counts = []
-    for batch in range(6):
-        snapshot.append_batch(spark, changes, scratch, batch)
-        snapshot.compact_merged(spark, scratch, changes.schema, largest, batch)
-        looked.clear()
-        assert snapshot.read_merged(spark, scratch, changes.schema, largest).count() == 1
-        counts.append(len(looked))
-    assert set(counts) == {1}
-
-
-def test_a_snapshot_without_its_marker_is_an_error(spark, scratch, monkeypatch):
-    monkeypatch.setattr(snapshot, "path_exists", lambda spark, path: False)
-    with pytest.raises(RuntimeError, match="_SUCCESS"):
-        snapshot.write_snapshot(spark, spark.range(1), scratch)
+def test_an_appended_table_is_empty_until_written_and_ignores_repeats(spark, scratch):
+    largest = lambda rows: rows.groupBy("k").agg(F.max("n").alias("n"))
+    read = lambda: sorted(map(tuple, read_current(spark, f"{scratch}/counts", "k STRING, n BIGINT", largest).collect()))
+    assert read() == []
+    for rows in ([("a", 1), ("b", 2)], [("a", 3)], [("a", 1), ("b", 2)]):
+        append_rows(spark.createDataFrame(rows, "k STRING, n BIGINT"), f"{scratch}/counts")
+    assert read() == [("a", 3), ("b", 2)]
 
 
 def test_resumed_ingestion_writes_each_row_once(spark, scratch):
@@ -152,9 +138,8 @@ def test_streamed_versions_equal_batch_versions(spark, scratch):
     base = f"{scratch}/out"
     for _ in range(2):
         stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
-        latest_versions_stream(stream, f"{base}/current", f"{base}/_checkpoint", compact_every=2).awaitTermination()
-    assert any(name.startswith("base-") for name in os.listdir(f"{base}/current"))
-    got = read_latest(spark, f"{base}/current", SAVED_DOCUMENT)
+        latest_versions_stream(stream, f"{base}/current", f"{base}/_checkpoint").awaitTermination()
+    got = read_latest(spark, f"{base}/current")
     docs = spark.createDataFrame(table.to_pylist(), SAVED_DOCUMENT)
     want = latest_versions(docs, count_versions=None).select("doc_id", "coll", "saved_at", "body")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -165,12 +150,11 @@ def test_streamed_counts_equal_batch_counts(spark, odd_dir, scratch):
     split_into_files(table, f"{scratch}/source", 4)
     stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
     young_counts(stream, f"{scratch}/young", f"{scratch}/_young").awaitTermination()
-    got = {r.coll: (r.n_young, r.n_rows) for r in read_snapshot(spark, f"{scratch}/young", "coll STRING, n_young BIGINT, n_rows BIGINT").collect()}
+    got = {r.coll: (r.n_young, r.n_rows) for r in read_young(spark, f"{scratch}/young").collect()}
     want = {r.coll: (r.n_young, r.n_rows) for r in documents.young_docs_per_collection(spark, odd_dir).collect()}
     assert got == want
     stream = read_document_stream(spark, f"{scratch}/source", "*.parquet", 1)
-    hourly_saves(stream, f"{scratch}/hourly", f"{scratch}/_hourly", compact_every=3).awaitTermination()
-    assert any(name.startswith("base-") for name in os.listdir(f"{scratch}/hourly"))
+    hourly_saves(stream, f"{scratch}/hourly", f"{scratch}/_hourly").awaitTermination()
     hours = read_hourly(spark, f"{scratch}/hourly")
     rows = table.to_pylist()
     want_hours = Counter((r["coll"], r["saved_at"].replace(minute=0, second=0, microsecond=0)) for r in rows)
@@ -191,10 +175,10 @@ def test_upsert_never_replaces_with_older_and_is_idempotent(spark, scratch):
     )
     root = f"{scratch}/snapshot"
     newer = df.where("NOT (doc_id = 'd1' AND body LIKE '%old%')")
-    documents.upsert_users(spark, newer, root)
+    documents.merge_users(spark, newer, root)
     older = df.where("doc_id = 'd1' AND body LIKE '%old%'")
-    first = sorted(map(tuple, documents.upsert_users(spark, older, root).collect()))
-    again = sorted(map(tuple, documents.upsert_users(spark, df, root).collect()))
+    first = sorted(map(tuple, documents.merge_users(spark, older, root).drop("body").collect()))
+    again = sorted(map(tuple, documents.merge_users(spark, df, root).drop("body").collect()))
     assert first == again
     assert [(r[0], r[3], r[4]) for r in first] == [("d1", "new", 2), ("d2", "b", 4), ("d3", "x", None)]
 
@@ -290,8 +274,7 @@ def test_running_counts_survive_a_restart(spark, odd_dir, scratch):
     for path in paths[2:]:
         os.link(path, f"{source}/{os.path.basename(path)}")
     young_counts(read_document_stream(spark, source, "*.parquet", 1), f"{scratch}/young", f"{scratch}/_young").awaitTermination()
-    schema = "coll STRING, n_young BIGINT, n_rows BIGINT"
-    got = {r.coll: (r.n_young, r.n_rows) for r in read_snapshot(spark, f"{scratch}/young", schema).collect()}
+    got = {r.coll: (r.n_young, r.n_rows) for r in read_young(spark, f"{scratch}/young").collect()}
     want = {r.coll: (r.n_young, r.n_rows) for r in documents.young_docs_per_collection(spark, odd_dir).collect()}
     assert got == want
 

@@ -1,7 +1,8 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed against templates.
 
-A logistic regression over word one- and two-grams tells which licence family a
-paragraph (a line of text) belongs to, or that it is none. It is trained on pieces of
+A paragraph is a line of text, or several lines that one notice is wrapped over. A
+logistic regression over word one- and two-grams tells which licence family a paragraph
+belongs to, or that it is none. It is trained on pieces of
 the families' usual notices and on paragraphs of the corpus at hand. Its scores are
 calibrated on examples kept aside, so that the class "unknown" gets an honest share. A
 predicted family counts only if the paragraph also shares enough word pairs with one of
@@ -134,22 +135,38 @@ MIN_SHARED = 0.6
 LICENCE_WORD = re.compile(rb"(sub|re|dual-|un)?licen[sc]e|spdx-licen[sc]e")
 PUTS_UNDER = re.compile(rb"\b(licen[sc]ed|released|distributed|published|available|provided) (only )?under\b|\b(governed|covered) by\b.*licen[sc]e|\bunder the terms\b|\bsubject to the (terms|.*licen[sc]e)|spdx-license-identifier")
 
+SENTENCE_END = byte_table(b".!?")
 APART = byte_table(b" \t\n\v\f\r,;:!?()[]{}<>\"'*/#|$%&")
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
-def words_of(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Each word's number and paragraph, the distinct words, and each paragraph's text."""
-    data, offsets = joined_bytes(texts)
-    data = LOWER[data]
+@dataclass
+class Words:
+    """All words of some texts: each one's number among the ``distinct`` ones, its line, and whether it may start a notice."""
+
+    numbers: np.ndarray
+    distinct: pa.Array
+    line: np.ndarray
+    fresh: np.ndarray
+    owner: np.ndarray
+
+
+def words_of(texts: pa.LargeBinaryArray) -> Words:
+    """Read the words of texts; ``owner`` tells the text of each line.
+
+    A word may start a notice if it is capitalised or follows the end of a sentence.
+    """
+    written, offsets = joined_bytes(texts)
+    data = LOWER[written]
     inside = ~APART[data]
     # A full stop belongs to a word only inside it, as in "2.0".
     inside &= ~((data == ord(".")) & np.append(APART[data[1:]], True))
     change = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
     starts, ends = change[::2], change[1::2]
-    words, distinct = encoded(data[inside], ends - starts)
+    numbers, distinct = encoded(data[inside], ends - starts)
+    fresh = (written[starts] != data[starts]) | np.concatenate(([True], SENTENCE_END[data[ends[:-1]]]))[: len(starts)]
     breaks = np.flatnonzero(data == 10)
-    return words, distinct, np.searchsorted(breaks, starts), np.searchsorted(offsets, breaks, side="right") - 1
+    return Words(numbers, distinct, np.searchsorted(breaks, starts), fresh, np.searchsorted(offsets, breaks, side="right") - 1)
 
 
 @dataclass
@@ -158,20 +175,47 @@ class LicenceModel:
 
     vocabulary: dict[bytes, int]
     pairs: np.ndarray
+    openings: np.ndarray
     weights: np.ndarray
     templates: list[tuple[int, np.ndarray]]
 
-    def grams(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Known grams and their paragraphs, the words of each paragraph, and each paragraph's text."""
-        words, distinct, paragraph, owner = words_of(texts)
-        known = np.array([self.vocabulary.get(word, -1) for word in distinct.to_pylist()] or [-1], np.int64)[words]
+    def known(self, words: Words) -> np.ndarray:
+        """Each word's place in the vocabulary, or -1."""
+        return np.array([self.vocabulary.get(word, -1) for word in words.distinct.to_pylist()] or [-1], np.int64)[words.numbers]
+
+    def known_pairs(self, known: np.ndarray, paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of words that templates hold: where each one starts, and which it is."""
         single = np.flatnonzero(known >= 0)
         double = single[:-1][(np.diff(single) == 1) & (paragraph[single[:-1]] == paragraph[single[1:]])]
         key = known[double] * len(self.vocabulary) + known[double + 1]
         at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
         held = self.pairs[at] == key
-        grams = np.concatenate([known[single], len(self.vocabulary) + at[held]])
-        return grams, np.concatenate([paragraph[single], paragraph[double[held]]]), np.bincount(paragraph, minlength=len(owner)), owner
+        return double[held], at[held]
+
+    def paragraphs(self, words: Words, known: np.ndarray) -> np.ndarray:
+        """The paragraph of each word, named by its first line.
+
+        A line goes on with the paragraph of the line before if both consist mostly of words
+        and word pairs of templates, unless it opens like a template.
+        """
+        if not len(known):
+            return words.line
+        place, pair = self.known_pairs(known, words.line)
+        lines, heads, sizes = np.unique(words.line, return_index=True, return_counts=True)
+        row = np.repeat(np.arange(len(lines)), sizes)
+        wording = (2 * np.bincount(row[place], minlength=len(lines)) >= sizes - 1) & (2 * np.bincount(row, known >= 0, len(lines)) >= sizes)
+        opens = np.zeros(len(known), bool)
+        opens[place[np.isin(pair, self.openings)]] = True
+        opens = (opens & words.fresh)[heads]
+        goes_on = wording[1:] & wording[:-1] & ~opens[1:] & (np.diff(lines) == 1) & (np.diff(words.owner[lines]) == 0)
+        first = np.concatenate(([True], ~goes_on))
+        return lines[first][np.cumsum(first) - 1][row]
+
+    def grams(self, known: np.ndarray, paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Known words and word pairs, and the paragraph of each."""
+        single = np.flatnonzero(known >= 0)
+        place, pair = self.known_pairs(known, paragraph)
+        return np.concatenate([known[single], len(self.vocabulary) + pair]), np.concatenate([paragraph[single], paragraph[place]])
 
     def features(self, grams: np.ndarray, paragraph: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One row per paragraph: its known grams, scaled by its length; the share of unknown words; one."""
@@ -189,13 +233,12 @@ class LicenceModel:
         return max((len(np.intersect1d(own, pairs)) / max(1, min(size - 1, len(pairs))) for at, pairs in self.templates if at == family), default=0.0)
 
 
-def licence_notices(texts: pa.LargeBinaryArray) -> np.ndarray:
+def licence_notices(words: Words, paragraph: np.ndarray) -> np.ndarray:
     """The paragraphs that put a work under some licence, whatever its family."""
-    words, distinct, paragraph, _ = words_of(texts)
-    telling = np.array([bool(LICENCE_WORD.match(word)) for word in distinct.to_pylist()] or [False])
-    likely = np.unique(paragraph[telling[words]])
+    telling = np.array([bool(LICENCE_WORD.match(word)) for word in words.distinct.to_pylist()] or [False])
+    likely = np.unique(paragraph[telling[words.numbers]])
     starts, ends = np.searchsorted(paragraph, likely), np.searchsorted(paragraph, likely, side="right")
-    joined = (b" ".join(distinct.take(pa.array(words[a:b])).to_pylist()) for a, b in zip(starts, ends, strict=True))
+    joined = (b" ".join(words.distinct.take(pa.array(words.numbers[a:b])).to_pylist()) for a, b in zip(starts, ends, strict=True))
     return likely[np.array([bool(PUTS_UNDER.search(text)) for text in joined], bool)]
 
 
@@ -239,11 +282,13 @@ def train(corpus: list[str], steps: int = 300, rate: float = 0.05) -> LicenceMod
     keys = [number(words)[:-1] * len(vocabulary) + number(words)[1:] for _, words in notices]
     pairs = np.unique(np.concatenate(keys))
     templates = [(family, np.unique(len(vocabulary) + np.searchsorted(pairs, key))) for (family, _), key in zip(notices, keys, strict=True)]
-    model = LicenceModel(vocabulary, pairs, np.zeros((len(vocabulary) + len(pairs) + 2, len(FAMILIES)), np.float32), templates)
+    openings = np.unique(np.searchsorted(pairs, [key[0] for key in keys]))
+    model = LicenceModel(vocabulary, pairs, openings, np.zeros((len(vocabulary) + len(pairs) + 2, len(FAMILIES)), np.float32), templates)
 
     texts, labels = examples(corpus)
-    grams, paragraph, sizes, _ = model.grams(pa.array([text.replace("\n", " ").encode() for text in texts], pa.large_binary()))
-    rows, wanted = model.features(grams, paragraph, sizes), np.eye(len(FAMILIES), dtype=np.float32)[labels]
+    words = words_of(pa.array([text.replace("\n", " ").encode() for text in texts], pa.large_binary()))
+    sizes = np.bincount(words.line, minlength=len(texts))
+    rows, wanted = model.features(*model.grams(model.known(words), words.line), sizes), np.eye(len(FAMILIES), dtype=np.float32)[labels]
     aside = np.arange(len(labels)) % 5 == 0
     mean, square = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for step in range(1, steps + 1):
@@ -264,7 +309,7 @@ def corpus_paragraphs(docs: DataFrame, text: str = "text", size: int = CORPUS_EX
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each licence notice: document id, ``paragraph`` (line number from 0), ``family``, ``probability``, ``shared``.
+    """One row for each licence notice: document id, ``paragraph`` (number of its first line, from 0), ``family``, ``probability``, ``shared``.
 
     Notices of no known family are reported as ``unknown``, with nothing ``shared``.
     Null and empty texts hold none; a notice that occurs twice is reported twice.
@@ -274,9 +319,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, *, doc_id: str = "doc_id
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            grams, paragraph, sizes, owner = model.grams(binary_column(batch, "text"))
+            words = words_of(binary_column(batch, "text"))
+            known_words = model.known(words)
+            places, owner = model.paragraphs(words, known_words), words.owner
+            sizes = np.bincount(places, minlength=len(owner))
+            grams, paragraph = model.grams(known_words, places)
             # A notice of a known family shares word pairs with a template; other paragraphs need no scoring.
-            notices = licence_notices(binary_column(batch, "text"))
+            notices = licence_notices(words, places)
             likely = np.union1d(paragraph[grams >= len(model.vocabulary)], notices).astype(np.int64)
             inside = np.isin(paragraph, likely)
             grams, place = grams[inside], np.searchsorted(likely, paragraph[inside])

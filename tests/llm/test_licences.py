@@ -30,3 +30,21 @@ def test_tags_and_unlisted_families(spark):
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     found = find_licences(docs, train(["some plain prose about nothing in particular"])).collect()
     assert {row.doc_id: row.family for row in found} == dict(enumerate(notices.values()))
+
+
+def test_a_wrapped_notice_is_one_paragraph(spark):
+    wrapped = """int x;
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * Some other text follows here.
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+Released under the MIT License.
+Licensed under the Mozilla Public License, version 2.0"""
+    docs = spark.createDataFrame([(1, wrapped), (2, "of this software and"), (3, "the above copyright notice")], "doc_id long, text string")
+    found = find_licences(docs, train(["some plain prose about nothing in particular"])).where("doc_id = 1").collect()
+    assert [(row.paragraph, row.family) for row in found] == [(1, "GPL"), (7, "Apache-2.0"), (10, "MIT"), (11, "MPL-2.0")]

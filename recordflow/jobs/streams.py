@@ -38,7 +38,7 @@ def ingest_to_users(spark: SparkSession, folder: str, base: str, max_files_per_t
     Returns the typed user output; ``read_exported(spark, base + "/documents", "quarantine")``
     gives the quarantine.
     """
-    _finish(ingest_documents(_stream(spark, folder, max_files_per_trigger), f"{base}/documents", f"{base}/_checkpoint"))
+    _finish(ingest_documents(_stream(spark, folder, max_files_per_trigger, spread=True), f"{base}/documents", f"{base}/_checkpoint"))
     return read_exported(spark, f"{base}/documents")
 
 

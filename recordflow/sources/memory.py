@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -58,11 +59,14 @@ def distribute_arrow(spark: SparkSession, table: pa.Table, schema: StructType) -
     return chunks.mapInArrow(decode, schema)
 
 
-def from_records(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """Distribute caller-held records as a table under ``schema``, keeping every record.
+def from_records(spark: SparkSession, records: Iterable[Sequence] | RDD, schema: StructType) -> DataFrame:
+    """Turn caller-supplied records into a table under ``schema``, keeping every record.
 
     Each record is a sequence of field values in schema order; ``None`` is kept as null.
+    Records in an RDD stay where they are; others are distributed from the driver.
     """
+    if isinstance(records, RDD):
+        return from_rdd(spark, records.map(tuple), schema)
     rows = list(records)
     columns = {}
     for index, field in enumerate(schema.fields):
@@ -70,8 +74,10 @@ def from_records(spark: SparkSession, records: Iterable[Sequence], schema: Struc
     return distribute_arrow(spark, pa.table(columns), schema)
 
 
-def from_values(spark: SparkSession, values: Iterable[int | None]) -> DataFrame:
-    """Turn a caller-held list of integers into a one-column table ``value INT``, keeping repeats and nulls."""
+def from_values(spark: SparkSession, values: Iterable[int | None] | RDD) -> DataFrame:
+    """Turn caller-supplied integers, a list or an RDD, into a one-column table ``value INT``, keeping repeats and nulls."""
+    if isinstance(values, RDD):
+        return from_rdd(spark, values.map(lambda value: (value,)), INT_VALUES)
     return distribute_arrow(spark, pa.table({"value": pa.array(list(values), type=pa.int32())}), INT_VALUES)
 
 

@@ -53,6 +53,15 @@ def test_reduce_from_rdd(spark):
     assert udf_reduce(values, lambda a, b: a + b).first().value == 15
 
 
+def test_records_and_values_that_tasks_hold(spark):
+    records = spark.sparkContext.parallelize([("name1", 10), (None, None), ("name1", 10)], 2)
+    users = from_records(spark, records, USER)
+    assert [f.dataType for f in users.schema] == [f.dataType for f in USER]
+    assert sorted(map(tuple, users.collect()), key=str) == [("name1", 10), ("name1", 10), (None, None)]
+    values = from_values(spark, spark.sparkContext.parallelize([3, None, 3], 2))
+    assert values.dtypes == [("value", "int")] and sorted((r.value for r in values.collect()), key=str) == [3, 3, None]
+
+
 def test_sums_are_64_bit_and_null_when_empty(spark):
     values = from_values(spark, [2_147_483_647, 1])
     assert reduce_sum(values).first().value == 2_147_483_648

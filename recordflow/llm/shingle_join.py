@@ -34,6 +34,8 @@ GROUPS = 64
 #: Entries of a tree's node, and points that search a tree together.
 FAN = 16
 ASKED = 64
+#: Coordinates that are compared at once.
+COMPARED = 1 << 18
 #: A shard with more shingles is cut into tiles.
 TILE = 2_000_000
 #: Bytes of texts or sets that a task works on at once.
@@ -161,7 +163,8 @@ def possible_partners(levels: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
         open_ = ((node + 1) * FAN**height - 1 > asked) & (uniform[height][node] != labels[asked])
         asked, node = asked[open_], node[open_]
         largest, smallest = levels[height]
-        shared = np.concatenate([np.minimum(points[asked[i : i + 4096]], largest[node[i : i + 4096]]).sum(axis=1) for i in range(0, len(asked), 4096)] or [asked])
+        step = max(1, COMPARED // points.shape[1])
+        shared = np.concatenate([np.minimum(points[asked[i : i + step]], largest[node[i : i + step]]).sum(axis=1) for i in range(0, len(asked), step)] or [asked])
         near = shared * (100 + percent) >= percent * (sizes[asked] + smallest[node])
         asked, node, shared = asked[near], node[near], shared[near]
         if height:

@@ -61,17 +61,21 @@ def steps_reached(events: DataFrame, key: str, time: str, kind: str, steps: list
     A step only looks back ``within_days``. So the timeline is cut into periods of that
     length and each event also joins the next period, as what came before; a busy key is
     thereby spread over its periods.
+
+    Only the latest start counts for an event: if that is too long ago, so are all others.
+    One running maximum over all earlier events therefore answers each step, in a single
+    pass however many events a period holds.
     """
     micros = within_days * 86_400_000_000
     held = events.where(F.col(key).isNotNull() & F.col(time).isNotNull() & F.col(kind).isin(steps)).select(F.col(key).alias("key"), F.col(time).alias("time"), F.col(kind).alias("kind")).distinct()
     at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "time")
     held = held.withColumn("at", at).withColumn("own", F.floor(F.col("at") / micros)).withColumn("period", F.explode(F.array("own", F.col("own") + 1)))
-    looking_back = Window.partitionBy("key", "period").orderBy("at").rangeBetween(-micros, -1)
+    earlier = Window.partitionBy("key", "period").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     # The latest start that still leads to an event leaves the most time for the steps to come.
     start: Column = F.when(F.col("kind") == steps[0], F.col("at"))
     for number, step in enumerate(steps[1:], 1):
         held = held.withColumn(f"start_{number}", start)
-        before = F.max(f"start_{number}").over(looking_back)
+        before = F.max(f"start_{number}").over(earlier)
         start = F.when((F.col("kind") == step) & (before >= F.col("at") - micros), before)
     held = held.withColumn(f"start_{len(steps)}", start).where("period = own")
     done = F.explode(F.array_compact(F.array(*(F.when(F.col(f"start_{n}").isNotNull(), F.lit(n)) for n in range(1, len(steps) + 1)))))

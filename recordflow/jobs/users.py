@@ -291,5 +291,5 @@ def find_members_by_misspelt_name(spark: SparkSession, folder: str) -> DataFrame
     names = read_table(spark, folder, "member_rows", USER_STORED).where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("n"))
     names = names.select(common("name").alias("name"), "n").groupBy("name").agg(F.sum("n").alias("n_users"))
     closest = closest_texts(searches, names, "name").withColumnRenamed("text", "name")
-    found = searches.withColumnRenamed("name", "asked").join(closest, "asked").join(names, "name")
+    found = searches.withColumnRenamed("name", "asked").hint("merge").join(closest, "asked").join(names.hint("merge"), "name")
     return found.select("search_id", "name", "distance", "n_users")

@@ -247,6 +247,12 @@ def test_closest_texts_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted((t, *answer) for t in typed for answer in closest(t, names))
 
 
+def test_search_keys_are_not_broadcast(spark, scratch):
+    spark.range(100).selectExpr("'name ' || id AS name").write.parquet(scratch + "/names")
+    names = spark.read.parquet(scratch + "/names")
+    assert "Broadcast" not in closest_texts(names, names, "name")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_misspelt_names_lead_to_stored_ones(spark):
     common = lambda name: normalize("NFC", name.strip(WHITE_SPACE).casefold())
     counts = Counter(common(row["name"]) for row in stored("sf0.001", "member_rows") if row["name"] is not None)

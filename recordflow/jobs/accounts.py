@@ -11,7 +11,7 @@ from recordflow.jobs.exports import exported
 from recordflow.operators.components import connected_components
 from recordflow.operators.versions import with_neighbours
 from recordflow.schemas import SAVED_DOCUMENT
-from recordflow.workspace import fresh_path
+from recordflow.workspace import fresh_path, shared_dir
 
 
 def document_emails(docs: DataFrame) -> DataFrame:
@@ -70,10 +70,12 @@ def link_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_periods(docs: DataFrame) -> DataFrame:
     """The longest unbroken periods in which each document held an email: ``email``, ``doc_id``, ``held_from``, ``held_to`` (null: still does)."""
+    # Finding neighbours reads its input twice, so bodies are parsed and changes found once before it.
+    shared_dir(docs.sparkSession)
     current = docs.groupBy("doc_id", "saved_at").agg(F.max("body").alias("body"))
-    held = with_parsed(current).select("doc_id", "saved_at", F.nullif(text_member("_doc", "email"), F.lit("")).alias("email"))
+    held = with_parsed(current).select("doc_id", "saved_at", F.nullif(text_member("_doc", "email"), F.lit("")).alias("email")).checkpoint()
     linked = with_neighbours(held, "doc_id", ["saved_at"], ["email"])
-    changes = linked.where(~F.col("_has_prev") | ~F.col("email").eqNullSafe(F.col("_prev_email"))).select("doc_id", "saved_at", "email")
+    changes = linked.where(~F.col("_has_prev") | ~F.col("email").eqNullSafe(F.col("_prev_email"))).select("doc_id", "saved_at", "email").checkpoint()
     ended = with_neighbours(changes, "doc_id", ["saved_at"], ["saved_at"])
     return ended.where("email IS NOT NULL").select("email", "doc_id", F.col("saved_at").alias("held_from"), F.col("_next_saved_at").alias("held_to"))
 
@@ -81,18 +83,19 @@ def email_periods(docs: DataFrame) -> DataFrame:
 def shared_periods(periods: DataFrame) -> DataFrame:
     """When two documents held the same email: ``email``, ``doc_a``, ``doc_b``, ``held_from``, ``held_to``.
 
-    Periods meet by email and month, so that an email with many holders is spread over the
-    months; each pair counts in the month in which its common period starts.
+    A common period starts with the later of the two, by start and then ``doc_id``. So
+    each period meets, in the month of its start, the earlier ones that reach into that
+    month. Each pair is thereby compared once, and an email with many holders is spread
+    over the months.
     """
     # No period needs months after the last one in which any starts.
     latest = F.lit(periods.agg(F.trunc(F.max("held_from"), "month")).first()[0]).cast("date")
     months = F.sequence(F.trunc("held_from", "month"), F.least(F.trunc("held_to", "month"), latest), F.expr("INTERVAL 1 MONTH"))
-    spread = periods.withColumn("month", F.explode(months))
-    a = spread.select("email", "month", F.col("doc_id").alias("doc_a"), F.col("held_from").alias("from_a"), F.col("held_to").alias("to_a"))
-    b = spread.select("email", "month", F.col("doc_id").alias("doc_b"), F.col("held_from").alias("from_b"), F.col("held_to").alias("to_b"))
-    start, end = F.greatest("from_a", "from_b"), F.least("to_a", "to_b")
-    both = a.join(b, ["email", "month"]).where((F.col("doc_a") < F.col("doc_b")) & (end.isNull() | (start < end)) & (F.trunc(start, "month") == F.col("month")))
-    return both.select("email", "doc_a", "doc_b", start.alias("held_from"), end.alias("held_to"))
+    earlier = periods.select("email", F.explode(months).alias("month"), F.col("doc_id").alias("doc"), F.col("held_from").alias("from"), F.col("held_to").alias("to"))
+    later = periods.withColumn("month", F.trunc("held_from", "month"))
+    order = (F.col("from") < F.col("held_from")) | ((F.col("from") == F.col("held_from")) & (F.col("doc") < F.col("doc_id")))
+    both = later.join(earlier, ["email", "month"]).where(order & (F.col("doc") != F.col("doc_id")) & (F.col("to").isNull() | (F.col("held_from") < F.col("to"))))
+    return both.select("email", F.least("doc", "doc_id").alias("doc_a"), F.greatest("doc", "doc_id").alias("doc_b"), "held_from", F.least("to", "held_to").alias("held_to"))
 
 
 def shared_email_periods(spark: SparkSession, folder: str) -> DataFrame:

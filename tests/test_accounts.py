@@ -6,18 +6,20 @@ import json
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from unicodedata import normalize
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.functions.documents import json_leaves, recovered_user
 from recordflow.functions.names import WHITE_SPACE
 from recordflow.jobs import accounts, documents, users
 from recordflow.operators.fuzzy import closest_texts
 from recordflow.plans.export import read_exported
+from recordflow.schemas import SAVED_DOCUMENT
 from tests import brute_force
 from tests.conftest import data_dir
 
@@ -200,6 +202,21 @@ def test_shared_email_periods(spark, folder):
     assert len(found) == len(want) and {tuple(row) for row in found} == want
 
 
+def test_each_body_is_parsed_once_for_email_periods(spark, monkeypatch):
+    # Documents made up for the test.
+    rows = [(f"d{i % 7}", "crm.members", datetime(2026, 1, 1 + i), f'{{"email": "e{i % 2}"}}') for i in range(20)]
+    parsed, parse = spark.sparkContext.accumulator(0), accounts.with_parsed
+
+    @F.udf("string")
+    def counted(body):
+        parsed.add(1)
+        return body
+
+    monkeypatch.setattr(accounts, "with_parsed", lambda docs: parse(docs.withColumn("body", counted("body"))))
+    found = accounts.email_periods(spark.createDataFrame(rows, SAVED_DOCUMENT)).collect()
+    assert len(found) == 20 and parsed.value == 20
+
+
 def test_pseudonyms(spark, scratch):
     rows = [row for row in stored("odd")]
     docs = spark.read.parquet(f"{data_dir('odd')}/member_docs.parquet")

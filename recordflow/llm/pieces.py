@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole tables, in numpy.
 
-Texts are cut wherever no piece of the model spans two neighbouring characters, and each
-distinct run is segmented once. Runs of one length advance together through a Viterbi
-pass: at every position the hashes of all substrings that end there are looked up among
+Texts are cut wherever no piece of the model spans two neighbouring characters. A worker
+keeps the ids of the runs it has met and segments only new ones. These advance together
+through a Viterbi pass: at every position the hashes of all substrings that end there are looked up among
 the sorted hashes of the pieces, the longest candidate that may stand there is
 kept, and its start is stored as a backpointer.
 
@@ -33,8 +33,12 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Stands for "never" among merge ranks.
 LAST = np.iinfo(np.int64).max
-#: Bytes of text encoded at once; more text has fewer distinct runs for its size.
-ENCODED_BYTES = 4 << 20
+#: Bytes of text encoded at once.
+ENCODED_BYTES = 2 << 20
+#: Bytes of runs, with their ids, that a worker keeps before it starts afresh.
+KNOWN_BYTES = 48 << 20
+#: Runs up to this length are segmented together; longer ones with those of similar length.
+SHORT_RUN = 32
 
 
 def substring_hash(prefixes: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -44,7 +48,7 @@ def substring_hash(prefixes: np.ndarray, start: int, stop: int) -> np.ndarray:
 
 def prefix_hashes(codes: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes of each row of code points."""
-    found = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
+    found = np.zeros((len(codes), codes.shape[1] + 1), np.uint64, order="F")
     for at in range(codes.shape[1]):
         found[:, at + 1] = found[:, at] * MULTIPLIER + codes[:, at].astype(np.uint64) + np.uint64(1)
     return found
@@ -100,7 +104,13 @@ class PieceModel:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> np.uint64(44)] = True
         together = {text[at : at + 2] for text in usable for at in range(len(text) - 1)}
-        self.joinable = np.sort(np.array([ord(a) << 21 | ord(b) for a, b in together], np.int64))
+        # Characters that occur inside pieces are numbered from 1, so that a small table tells which pairs do.
+        joining = sorted({letter for pair in together for letter in pair})
+        self.letter = np.zeros(0x110000, np.uint16)
+        self.letter[[ord(letter) for letter in joining]] = np.arange(1, len(joining) + 1)
+        self.joinable = np.zeros((len(joining) + 1, len(joining) + 1), bool)
+        for a, b in together:
+            self.joinable[self.letter[ord(a)], self.letter[ord(b)]] = True
         # A pair of pieces may merge whenever its text is a piece, not only at that piece's own last merge.
         pairs = {(ids[t[:at]], ids[t[at:]]): self.rank[ids[t]] for t in usable for at in range(1, len(t)) if t[:at] in ids and t[at:] in ids}
         order = sorted(pairs)
@@ -108,6 +118,13 @@ class PieceModel:
         self.pair_ranks = np.array([pairs[pair] for pair in order], np.int64)
         self.maybe_pair = np.zeros(1 << 20, bool)
         self.maybe_pair[scattered(self.pairs)] = True
+        # The last answer of stay_apart for each hash of a pair: the pair, then one bit.
+        self.answers = np.full(1 << 20, -1, np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the runs met so far."""
+        self.runs, self.run_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     @staticmethod
     def _hashed(texts: list[str], ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +138,28 @@ class PieceModel:
         return np.where(self.keys[at] == hashes, self.key_ids[at], -1)
 
     def stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether merging leaves the boundary between two neighbouring pieces alone.
+        """Whether merging leaves the boundary between two neighbouring pieces alone."""
+        apart = np.ones(len(first), bool)
+        known = np.flatnonzero((first >= 0) & (second >= 0))
+        pairs = first[known] << 32 | second[known]
+        slots = scattered(pairs)
+        answers = self.answers[slots]
+        new = np.flatnonzero(answers >> 1 != pairs)
+        if len(new):
+            answers[new] = pairs[new] << 1 | self._never_merge(first[known[new]], second[known[new]])
+            self.answers[slots[new]] = answers[new]
+        apart[known] = answers & 1
+        return apart
+
+    def _never_merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Work out ``stay_apart`` for pairs of pieces.
 
         Takes the merges inside both back, the latest first. If the two parts that then
         meet at the boundary could have merged before the merge just taken back, they
         would have, and the two pieces never come to stand side by side.
         """
-        apart = np.ones(len(first), bool)
-        open_ = np.flatnonzero((first >= 0) & (second >= 0))
-        a, b, before = first[open_], second[open_], np.full(len(open_), LAST)
+        apart = np.ones(len(a), bool)
+        open_, before = np.arange(len(a)), np.full(len(a), LAST)
         while len(open_):
             key = a << 32 | b
             rank = np.full(len(key), LAST)
@@ -148,29 +178,31 @@ class PieceModel:
             open_, a, b, before = open_[go_on], a[go_on], b[go_on], before[go_on]
         return apart
 
-    def segment(self, codes: np.ndarray) -> pa.Array:
-        """Token ids of each row of code points; all rows are runs of one length."""
+    def segment(self, codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """Token ids of each row of code points, of which the first ``lengths`` count; the longest rows come first."""
         n, length = codes.shape
         hashes = prefix_hashes(codes)
-        last = np.full((n, length + 1), -1)
-        start = np.zeros((n, length + 1), np.int64)
-        reached = np.zeros((n, length + 1), bool)
+        # The pass works on columns.
+        last = np.full((n, length + 1), -1, order="F")
+        start = np.zeros((n, length + 1), np.int64, order="F")
+        reached = np.zeros((n, length + 1), bool, order="F")
         reached[:, 0] = True
         for stop in range(1, length + 1):
-            best = np.zeros(n, np.int64)
+            live = np.count_nonzero(lengths >= stop)
+            best = np.zeros(live, np.int64)
             # One candidate at most is right, most often a long one, so a row is done once it has one.
             for size in range(min(self.width, stop), 0, -1):
-                hashed = substring_hash(hashes, stop - size, stop)
-                rows = np.flatnonzero((best == 0) & reached[:, stop - size] & (self.maybe[hashed >> np.uint64(44)] | (size == 1)))
+                hashed = substring_hash(hashes[:live], stop - size, stop)
+                rows = np.flatnonzero((best == 0) & reached[:live, stop - size] & (self.maybe[hashed >> np.uint64(44)] | (size == 1)))
                 piece = self.find(hashed[rows])
                 good = (piece >= 0) | (size == 1)
                 if stop > size:
                     good[good] = self.stay_apart(last[rows[good], stop - size], piece[good])
                 rows = rows[good]
                 best[rows], last[rows, stop], start[rows, stop] = size, piece[good], stop - size
-            reached[:, stop] = best > 0
+            reached[:live, stop] = best > 0
         tokens = np.full((n, length), -1)
-        row, stop = np.arange(n), np.full(n, length)
+        row, stop = np.arange(n), lengths
         ends = np.zeros((n, length), bool)
         while len(row):
             tokens[row, stop - 1], ends[row, stop - 1] = last[row, stop], True
@@ -209,31 +241,44 @@ class PieceModel:
             tokens[at], keep[at] = [self.space_runs[part] for part in parts], True
         return tokens[keep], owner[keep]
 
+    def ids_of_runs(self, runs: pa.LargeBinaryArray) -> pa.ListArray:
+        """Token ids of distinct runs of UTF-32 text; only runs not met before are segmented."""
+        if self.runs.nbytes + self.run_ids.nbytes > KNOWN_BYTES:
+            self.forget()
+        place = pc.index_in(runs, value_set=self.runs).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            lengths = pc.binary_length(runs).to_numpy()[new] // 4
+            by_length = np.argsort(-lengths, kind="stable")
+            new, lengths = new[by_length], lengths[by_length]
+            group = np.where(lengths <= SHORT_RUN, 0, np.ceil(np.log2(lengths)))
+            members = [new[group == one] for one in np.unique(group)]
+            order = np.concatenate(members)
+            place[order] = len(self.runs) + np.arange(len(order))
+            self.run_ids = pa.concat_arrays([self.run_ids, *(self._segmented(runs.take(pa.array(some))) for some in members)])
+            self.runs = pa.concat_arrays([self.runs, runs.take(pa.array(order))])
+        return self.run_ids.take(pa.array(place))
+
+    def _segmented(self, runs: pa.LargeBinaryArray) -> pa.ListArray:
+        lengths = pc.binary_length(runs).to_numpy() // 4
+        codes = np.zeros((len(runs), lengths.max()), np.int64)
+        codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(runs.to_pylist()), "<u4")
+        return self.segment(codes, lengths)
+
     def encode(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
         """Token ids of each text."""
         prefix = chr(SPACE) if self.dummy_prefix else ""
         spelt = [(prefix + text.decode("utf-8", "replace").replace(" ", chr(SPACE))).encode("utf-32-le") if text else b"" for text in texts.to_pylist()]
-        codes = np.frombuffer(b"".join(spelt), "<u4").astype(np.int64)
+        codes = np.frombuffer(b"".join(spelt), "<u4")
         sizes = np.array([len(text) // 4 for text in spelt], np.int64)
         if not len(codes):
             return pa.array([[] for _ in spelt], pa.list_(pa.int32()))
-        pairs = codes[:-1] << 21 | codes[1:]
-        joined = self.joinable[np.minimum(np.searchsorted(self.joinable, pairs), len(self.joinable) - 1)] == pairs
-        begins = np.concatenate(([True], ~joined))
+        letters = self.letter[codes]
+        begins = np.concatenate(([True], ~self.joinable[letters[:-1], letters[1:]]))
         begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
         starts = np.flatnonzero(begins)
-        lengths = np.diff(np.append(starts, len(codes)))
-        run, distinct = encoded(codes.astype("<u4").view(np.uint8), 4 * lengths)
-        widths = pc.binary_length(distinct).to_numpy() // 4
-        found, order = [], []
-        for width in np.unique(widths):
-            members = np.flatnonzero(widths == width)
-            rows = np.frombuffer(b"".join(distinct.take(pa.array(members)).to_pylist()), "<u4").reshape(-1, width).astype(np.int64)
-            found.append(self.segment(rows))
-            order.append(members)
-        place = np.empty(len(distinct), np.int64)
-        place[np.concatenate(order)] = np.arange(len(distinct))
-        tokens = pa.concat_arrays(found).take(pa.array(place[run]))
+        run, distinct = encoded(codes.view(np.uint8), 4 * np.diff(np.append(starts, len(codes))))
+        tokens = self.ids_of_runs(distinct).take(pa.array(run))
         owner = np.repeat(np.repeat(np.arange(len(sizes)), sizes)[starts], tokens.value_lengths().to_numpy())
         ids, owner = self.join_spaces(tokens.flatten().to_numpy(), owner)
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(sizes) + 1)).astype(np.int32)), pa.array(ids.astype(np.int32)))

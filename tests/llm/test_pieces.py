@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from recordflow.llm.pieces import MODEL, decode_pieces, encode_pieces, load_model
+from recordflow.llm.pieces import MODEL, PieceModel, decode_pieces, encode_pieces, load_model
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +25,20 @@ def test_ids_equal_the_library(path):
     assert load_model(path).decode(ids).to_pylist() == texts
 
 
+def test_runs_met_before_are_not_segmented_again(path, monkeypatch):
+    model, segment, rows = PieceModel(path), PieceModel.segment, []
+    monkeypatch.setattr(PieceModel, "segment", lambda self, codes, *more: rows.append(len(codes)) or segment(self, codes, *more))
+    texts = pa.array([b"first words here", b"here words first", b"erst" * 100 + b" " + b"in" * 20], pa.large_binary())
+    once = model.encode(texts)
+    met = sum(rows)
+    assert model.encode(texts) == once
+    assert sum(rows) == met
+    # A worker that has kept too much starts afresh and still finds the same ids.
+    monkeypatch.setattr("recordflow.llm.pieces.KNOWN_BYTES", 0)
+    assert model.encode(texts) == once
+    assert sum(rows) == 2 * met
+
+
 def test_tables_with_odd_texts(spark, path):
     rows = [(1, None), (2, ""), (3, "some text"), (3, "some text"), (None, "long " * 50_000)]
     # piece_ids clashes with a column that the operator adds.

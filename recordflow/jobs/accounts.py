@@ -53,14 +53,18 @@ def link_accounts(docs: DataFrame) -> DataFrame:
     ``account_id`` is the least ``doc_id`` of the account. Each email ties its documents
     to the least of them, so a common email gives one link per document, not all pairs.
     """
-    emails = document_emails(docs).where("email != ''")
+    # Spark takes what is read from parsed bodies for far smaller than it is and would broadcast it; the size of a stored table is known.
+    path = fresh_path(docs.sparkSession, "emails")
+    document_emails(docs).where("email != ''").write.parquet(path)
+    emails = docs.sparkSession.read.schema("doc_id STRING, email STRING").parquet(path)
     least = emails.groupBy("email").agg(F.min("doc_id").alias("b"))
     links = emails.join(least, "email").select(F.col("doc_id").alias("a"), "b")
-    members = connected_components(links).select(F.col("item").alias("doc_id"), "component")
-    accounts = (
-        docs.select("doc_id").distinct().join(members, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("account_id"))
-    )
-    return accounts.join(accounts.groupBy("account_id").agg(F.count("*").alias("n_docs")), "account_id").select("doc_id", "account_id", "n_docs")
+    members = connected_components(links)
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    linked = members.join(sizes, "component").select(F.col("item").alias("doc_id"), "component", "size")
+    # Most documents are linked to no other, so only the linked ones are counted.
+    every = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    return every.join(linked, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("account_id"), F.coalesce("size", F.lit(1).cast("long")).alias("n_docs"))
 
 
 def link_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:

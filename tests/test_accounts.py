@@ -85,6 +85,22 @@ def test_a_long_chain_of_emails_is_one_account(spark):
     assert Counter((r.account_id, r.n_docs) for r in got.collect()) == {("d000", 60): 60, ("e", 1): 1, ("f", 1): 1}
 
 
+def test_many_emails_are_not_broadcast(spark, scratch, monkeypatch):
+    # Addresses made up for the test; together they are larger than what may be broadcast.
+    made = spark.range(5000).selectExpr("sha1(string(id)) AS doc_id", """concat('{"email": "', sha1(string(id DIV 2)), '@example.org"}') AS body""")
+    made.write.parquet(f"{scratch}/docs")
+    plans, components = [], accounts.connected_components
+    monkeypatch.setattr(accounts, "connected_components", lambda links: plans.append(links._jdf.queryExecution().toString()) or components(links))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        got = accounts.link_accounts(spark.read.parquet(f"{scratch}/docs")).groupBy("n_docs").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [tuple(row) for row in got] == [(2, 5000)]
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
 def recovered_age(body: str) -> int | None:
     try:
         value = json.loads(brute_force.quote_names(body), parse_float=Decimal)

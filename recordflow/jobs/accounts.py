shared_email_periods: move each saved document once

Symptom: with 2.2 million saved documents (0.06 GB), the query wrote 640 MB and read 712 MB of shuffle data.
Evidence: every row went through a shuffle by document and time, then two by range and two by chunk to find its neighbours. Every period was then copied into each month it reaches, although most emails belong to one document only.
Fix: documents with few saves are brought together once by id, and their periods are found there. Documents with very many saves are still cut into chunks. Emails that only one document ever held are left out before periods are copied and compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1038 -> 623 s, shuffle 7.02 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.50 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1141 -> 336 MB; at 6 GB of input CPU 5069 -> 2093 s, shuffle 43.58 -> 10.97 GB, spill 0.08 -> 0.00 GB, read 3.82 -> 9.46 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 1166 -> 594 s, shuffle 7.02 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1141 -> 336 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from recordflow.functions.documents import held_int, is_object, text_member
 from recordflow.functions.names import pseudonym
 from recordflow.jobs.documents import documents_to_parse, saved_documents, with_parsed
 from recordflow.jobs.exports import exported
 from recordflow.operators.components import connected_components
-from recordflow.operators.versions import with_neighbours
+from recordflow.operators.versions import frequent_keys, with_neighbours
 from recordflow.schemas import SAVED_DOCUMENT
 from recordflow.workspace import fresh_path, shared_dir
 
@@ -73,14 +73,25 @@ def link_accounts_by_email(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def email_periods(docs: DataFrame) -> DataFrame:
-    """The longest unbroken periods in which each document held an email: ``email``, ``doc_id``, ``held_from``, ``held_to`` (null: still does)."""
-    # Finding neighbours reads its input twice, so bodies are parsed and changes found once before it.
-    shared_dir(docs.sparkSession)
-    current = docs.groupBy("doc_id", "saved_at").agg(F.max("body").alias("body"))
-    held = with_parsed(current).select("doc_id", "saved_at", F.nullif(text_member("_doc", "email"), F.lit("")).alias("email")).checkpoint()
-    linked = with_neighbours(held, "doc_id", ["saved_at"], ["email"])
-    changes = linked.where(~F.col("_has_prev") | ~F.col("email").eqNullSafe(F.col("_prev_email"))).select("doc_id", "saved_at", "email").checkpoint()
-    ended = with_neighbours(changes, "doc_id", ["saved_at"], ["saved_at"])
+    """The longest unbroken periods in which each document held an email: ``email``, ``doc_id``, ``held_from``, ``held_to`` (null: still does).
+
+    Documents with few saves are brought together once, by ``doc_id``, and everything
+    else happens where they are. Those with very many saves are spread over many tasks.
+    """
+    busy = F.col("doc_id").isin(frequent_keys(docs, "doc_id"))
+    saves = docs.select("doc_id", "saved_at", "body")
+    return _periods_held(saves.where(~busy).repartition("doc_id"), whole=True).unionByName(_periods_held(saves.where(busy), whole=False))
+
+
+def _periods_held(saves: DataFrame, whole: bool) -> DataFrame:
+    # Cutting a document into chunks reads the input twice, so bodies are parsed and changes found once before it.
+    shared_dir(saves.sparkSession)
+    once = lambda rows: rows if whole else rows.checkpoint()
+    current = saves.groupBy("doc_id", "saved_at").agg(F.max("body").alias("body"))
+    held = once(with_parsed(current).select("doc_id", "saved_at", F.nullif(text_member("_doc", "email"), F.lit("")).alias("email")))
+    linked = with_neighbours(held, "doc_id", ["saved_at"], ["email"], whole_keys=whole)
+    changes = once(linked.where(~F.col("_has_prev") | ~F.col("email").eqNullSafe(F.col("_prev_email"))).select("doc_id", "saved_at", "email"))
+    ended = with_neighbours(changes, "doc_id", ["saved_at"], ["saved_at"], whole_keys=whole)
     return ended.where("email IS NOT NULL").select("email", "doc_id", F.col("saved_at").alias("held_from"), F.col("_next_saved_at").alias("held_to"))
 
 
@@ -90,15 +101,23 @@ def shared_periods(periods: DataFrame) -> DataFrame:
     A common period starts with the later of the two, by start and then ``doc_id``. So
     each period meets, in the month of its start, the earlier ones that reach into that
     month. Each pair is thereby compared once, and an email with many holders is spread
-    over the months.
+    over the months. Emails that only one document ever held, as most are, are left out
+    before that.
     """
+    holders = Window.partitionBy("email")
+    several = periods.withColumn("several", F.min("doc_id").over(holders) != F.max("doc_id").over(holders)).where("several").drop("several")
+    # Stored, as it is read more than once, and Spark knows the size of a stored table when it plans the join.
+    path = fresh_path(periods.sparkSession, "shared-emails")
+    several.write.parquet(path)
+    periods = periods.sparkSession.read.schema(several.schema).parquet(path)
     # No period needs months after the last one in which any starts.
     latest = F.lit(periods.agg(F.trunc(F.max("held_from"), "month")).first()[0]).cast("date")
     months = F.sequence(F.trunc("held_from", "month"), F.least(F.trunc("held_to", "month"), latest), F.expr("INTERVAL 1 MONTH"))
     earlier = periods.select("email", F.explode(months).alias("month"), F.col("doc_id").alias("doc"), F.col("held_from").alias("from"), F.col("held_to").alias("to"))
     later = periods.withColumn("month", F.trunc("held_from", "month"))
     order = (F.col("from") < F.col("held_from")) | ((F.col("from") == F.col("held_from")) & (F.col("doc") < F.col("doc_id")))
-    both = later.join(earlier, ["email", "month"]).where(order & (F.col("doc") != F.col("doc_id")) & (F.col("to").isNull() | (F.col("held_from") < F.col("to"))))
+    # Spark doesn't count the months when it judges a size, so it might broadcast years of them.
+    both = later.join(earlier.hint("merge"), ["email", "month"]).where(order & (F.col("doc") != F.col("doc_id")) & (F.col("to").isNull() | (F.col("held_from") < F.col("to"))))
     return both.select("email", F.least("doc", "doc_id").alias("doc_a"), F.greatest("doc", "doc_id").alias("doc_b"), "held_from", F.least("to", "held_to").alias("held_to"))
 
 

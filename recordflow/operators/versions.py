@@ -40,12 +40,24 @@ def latest_versions(
     return latest.select(*columns)
 
 
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """Every value of ``key`` with more than a quarter of the rows of an average task, and perhaps some rarer ones.
+
+    One pass over the column finds them. The list has at most four values per shuffle
+    partition, however many rows there are. Keys left out of it can each be held in one task.
+    """
+    # Spark looks for no share below 1e-4.
+    share = max(1 / (4 * shuffle_partitions(rows.sparkSession)), 1e-4)
+    return list(rows.where(F.col(key).isNotNull()).freqItems([key], share).first()[0] or [])
+
+
 def with_neighbours(
     versions: DataFrame,
     key: str,
     order: list[str],
     values: list[str],
     partitions: int | None = None,
+    whole_keys: bool = False,
 ) -> DataFrame:
     """Add each row's rank within its key and its neighbours' ``values``, in ``order``.
 
@@ -61,7 +73,20 @@ def with_neighbours(
     across chunk edges and the count of earlier rows. Range boundaries come from
     sampling, so the chunked rows are checkpointed once (to the shared checkpoint
     folder) and both uses read the same chunks.
+
+    With ``whole_keys`` each key is held in one task after all, which suits keys that
+    ``frequent_keys`` leaves out. Rows already partitioned by ``key`` are then not moved.
     """
+    if whole_keys:
+        in_key = Window.partitionBy(key).orderBy(*order)
+        return versions.where(F.col(key).isNotNull()).select(
+            *versions.columns,
+            F.row_number().over(in_key).cast("bigint").alias("_version"),
+            F.lag(F.lit(True), 1, False).over(in_key).alias("_has_prev"),
+            F.lead(F.lit(True), 1, False).over(in_key).alias("_has_next"),
+            *[F.lag(v).over(in_key).alias(f"_prev_{v}") for v in values],
+            *[F.lead(v).over(in_key).alias(f"_next_{v}") for v in values],
+        )
     spark = versions.sparkSession
     shared_dir(spark)
     n = partitions or shuffle_partitions(spark)

@@ -20,6 +20,7 @@ from recordflow.jobs import accounts, documents, users
 from recordflow.operators.fuzzy import closest_texts
 from recordflow.plans.export import read_exported
 from recordflow.schemas import SAVED_DOCUMENT
+from recordflow.workspace import fresh_path
 from tests import brute_force
 from tests.conftest import data_dir
 
@@ -233,6 +234,32 @@ def test_each_body_is_parsed_once_for_email_periods(spark, monkeypatch):
     assert len(found) == 20 and parsed.value == 20
 
 
+def test_documents_with_few_saves_are_moved_once_for_email_periods(spark):
+    # Documents made up for the test: one is saved very often, the others twice; some rows come twice or have no id.
+    busy = [("busy", datetime(2026, 1, 1) + timedelta(hours=h), f'{{"email": "b{h // 100}"}}') for h in range(2000)]
+    few = [(f"d{i}", datetime(2026, 1, day), f'{{"email": "e{i}"}}') for i in range(1000) for day in (1, 2, 2)]
+    rows = [(doc, "crm.members", at, body) for doc, at, body in [*busy, *few, (None, datetime(2026, 1, 1), '{"email": "e1"}')]]
+    found = accounts.email_periods(spark.createDataFrame(rows, SAVED_DOCUMENT))
+    want = [(f"e{i}", f"d{i}", datetime(2026, 1, 1), None) for i in range(1000)]
+    hours = lambda h: datetime(2026, 1, 1) + timedelta(hours=h)
+    want += [(f"b{n}", "busy", hours(100 * n), hours(100 * n + 100) if n < 19 else None) for n in range(20)]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    few_saves = plan[: plan.index("_chunk")]
+    assert few_saves.count("Exchange") == 1 and "body" in few_saves
+
+
+def test_emails_of_one_document_are_not_compared(spark, monkeypatch):
+    start = datetime(2026, 1, 1)
+    periods = [(f"e{i}", f"d{i}", start, None) for i in range(50)] + [("own", "a", start + timedelta(days=2 * i), start + timedelta(days=2 * i + 1)) for i in range(50)]
+    periods += [("both", "a", start, None), ("both", "b", start + timedelta(days=1), None)]
+    stored = []
+    monkeypatch.setattr(accounts, "fresh_path", lambda *given: stored.append(fresh_path(*given)) or stored[-1])
+    found = accounts.shared_periods(spark.createDataFrame(periods, "email STRING, doc_id STRING, held_from TIMESTAMP_NTZ, held_to TIMESTAMP_NTZ"))
+    assert list(map(tuple, found.collect())) == [("both", "a", "b", start + timedelta(days=1), None)]
+    assert spark.read.parquet(stored[0]).count() == 2
+
+
 def test_pseudonyms(spark, scratch):
     rows = [row for row in stored("odd")]
     docs = spark.read.parquet(f"{data_dir('odd')}/member_docs.parquet")

@@ -29,10 +29,10 @@ HOUR_RUNS = (
 
 
 def _runs_of_hours(hours: DataFrame, least_load: int) -> DataFrame:
-    """The runs of each hour that has saves of its own, from rows of ``doc_id, hour, saves``."""
+    """The runs of each hour that has saves of its own, from rows of ``doc, hour, saves``."""
     hour = Window.partitionBy("doc_id", "hour")
     in_order = hour.orderBy("at")
-    saves = hours.select("doc_id", "hour", F.size("saves").cast("long").alias("n_seen"), F.explode("saves.at").alias("at"))
+    saves = hours.select(F.col("doc").alias("doc_id"), "hour", F.size("saves").cast("long").alias("n_seen"), F.explode("saves.at").alias("at"))
     loads = saves.withColumn("load", F.count(F.lit(1)).over(in_order.rangeBetween(1 - HOUR, 0))).where("at >= hour")
     high = F.col("load") >= least_load
     # Save times between two low loads share the count of low loads before them.
@@ -52,9 +52,10 @@ def save_bursts(stream: DataFrame, target: str, checkpoint: str, least_load: int
     hash. No hour is ever closed, since a late save may change it.
     """
     at = F.unix_micros(as_instant(F.col("saved_at")))
-    saves = stream.select("doc_id", at.alias("at"), F.xxhash64("body").alias("version"))
+    # Under a name of its own, Spark knows in each batch that the hours are already partitioned by document and hour.
+    saves = stream.select(F.col("doc_id").alias("doc"), at.alias("at"), F.xxhash64("body").alias("version"))
     start = F.col("at") - F.pmod("at", F.lit(HOUR))
-    hours = saves.select("*", F.explode(F.array(start, start + HOUR)).alias("hour")).groupBy("doc_id", "hour")
+    hours = saves.select("*", F.explode(F.array(start, start + HOUR)).alias("hour")).groupBy("doc", "hour")
     return (
         hours.agg(F.collect_set(F.struct("at", "version")).alias("saves"))
         .writeStream.outputMode("update")

attach_profile_at_event: let events and saved documents meet in one shuffle

Symptom: with 2.2 million saved documents and a million events (0.08 GB), the query wrote 472 MB and read 529 MB of shuffle data.
Evidence: the times of all events and documents were made distinct, sorted by range and moved again by chunk. Events were then joined with the times found, and a third time with the bodies, each in a shuffle of its own.
Fix: events and saves of a member now meet in one shuffle by document id, where each event takes the latest save before it. Only members with very many events or saves still have their times compared first, spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 721 -> 354 s, shuffle 5.19 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 2.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3195 -> 1160 s, shuffle 31.63 -> 10.18 GB, spill 0.30 -> 0.00 GB, read 7.39 -> 13.36 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 956 -> 302 MB; with hot keys, at 1 GB of input CPU 729 -> 422 s, shuffle 5.19 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 2.23 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -1,38 +1,44 @@
 """Joining what happened to what was true at the time.
 
-Both operators work on times alone until the end: bodies and other wide columns are moved
-once, by the join that attaches them. A key that holds a large part of all rows is cut
-into stretches of time, so no key ends up in one task.
+Bodies and other wide columns are moved once. A key that holds a large part of all rows
+is cut into stretches of time, so no such key ends up in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from recordflow.operators.versions import frequent_keys
 from recordflow.workspace import shared_dir, shuffle_partitions
 
 
-def latest_marks(points: DataFrame, marks: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """For each distinct ``key, at`` of ``points``, the latest ``at`` of ``marks`` with this key at or before it, as ``mark``.
+def latest_marks(points: DataFrame, marks: DataFrame, key: str, time: str, partitions: int | None = None, whole_keys: bool = False) -> DataFrame:
+    """Add to each row of ``points`` the latest mark with its ``key`` at or before its ``time``, as ``_mark``; null if there is none.
 
-    Rows without a mark are left out. Points and marks are merged into one order of key
-    and time, which range partitions cut into chunks. Each chunk finds the latest mark
-    within itself, and a table with one row per key and chunk carries the last mark of
-    earlier chunks over. The merged rows are checkpointed, as both steps must see the
-    same chunks.
+    ``marks`` holds ``key``, ``time`` and ``_mark``, a value that grows with time; of several
+    at one time, the greatest counts. Rows without a key are left out.
+
+    Points and marks are merged into one order of key and time, which range partitions cut
+    into chunks. Each chunk finds the latest mark within itself, and a table with one row
+    per key and chunk carries the last mark of earlier chunks over. The merged rows are
+    checkpointed, as both steps must see the same chunks.
+
+    With ``whole_keys`` each key is held in one task instead, which suits keys that
+    ``frequent_keys`` leaves out. Every row is then moved only once.
     """
+    told = marks.where(F.col(time).isNotNull()).select(key, time, "_mark", F.lit(False).alias("_asked"))
+    merged = points.withColumn("_asked", F.lit(True)).unionByName(told, allowMissingColumns=True).where(F.col(key).isNotNull())
+    # False comes before true, so a mark counts from its own time on.
+    latest = lambda *within: F.max("_mark").over(Window.partitionBy(*within).orderBy(time, "_asked").rowsBetween(Window.unboundedPreceding, 0))
+    if whole_keys:
+        return merged.withColumn("_mark", latest(key)).where("_asked").select(*points.columns, "_mark")
     spark = points.sparkSession
     shared_dir(spark)
-    kinds = [points.select(key, "at", F.lit(True).alias("asked")), marks.select(key, "at", F.lit(False).alias("asked"))]
-    merged = kinds[0].distinct().unionByName(kinds[1].distinct()).where(F.col(key).isNotNull() & F.col("at").isNotNull())
-    ranged = merged.repartitionByRange(partitions or shuffle_partitions(spark), key, "at").withColumn("chunk", F.spark_partition_id()).checkpoint()
-    mark = F.when(~F.col("asked"), F.col("at"))
-    earlier = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranged.groupBy(key, "chunk").agg(F.max(mark).alias("last")).select(key, "chunk", F.max("last").over(earlier).alias("carried"))
-    # False comes before true, so a mark counts from its own time on.
-    within = Window.partitionBy(key, "chunk").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, 0)
-    found = ranged.withColumn("mark", F.max(mark).over(within)).where("asked").join(carried, [key, "chunk"])
-    return found.select(key, "at", F.coalesce("mark", "carried").alias("mark")).where("mark IS NOT NULL")
+    ranged = merged.repartitionByRange(partitions or shuffle_partitions(spark), key, time).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(key, "_chunk").agg(F.max("_mark").alias("_last")).select(key, "_chunk", F.max("_last").over(earlier).alias("_carried"))
+    found = ranged.withColumn("_mark", latest(key, "_chunk")).where("_asked").join(carried, [key, "_chunk"])
+    return found.select(*points.columns, F.coalesce("_mark", "_carried").alias("_mark"))
 
 
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str, value: str) -> DataFrame:
@@ -41,11 +47,25 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, event_time: str
     The current version is the latest one at or before the event; of versions saved at the
     same time, the one with the greatest ``value``. Both columns are null for events
     without a key, or before the key's first version. All events are kept, repeats included.
+
+    Events and versions of most keys simply meet in one task. For keys with very many of
+    either, only times are compared, spread over many tasks, before values are attached.
     """
+    busy = F.col(key).isNull() | F.col(key).isin(frequent_keys(events, key) + frequent_keys(versions, key))
+    marked = versions.where(~busy).select(key, F.col(version_time).alias(event_time), F.struct(version_time, value).alias("_mark"))
+    few = latest_marks(events.where(~busy), marked, key, event_time, whole_keys=True)
+    few = few.select(*events.columns, F.col("_mark").getField(version_time).alias(version_time), F.col("_mark").getField(value).alias(value))
+    return few.unionByName(_as_of_busy(events.where(busy), versions.where(busy), key, event_time, version_time, value))
+
+
+def _as_of_busy(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str, value: str) -> DataFrame:
     current = versions.where(F.col(key).isNotNull()).groupBy(key, version_time).agg(F.max(value).alias(value))
-    marks = latest_marks(events.select(key, F.col(event_time).alias("at")), versions.select(key, F.col(version_time).alias("at")), key)
-    marks = marks.select(F.col(key).alias("_key"), F.col("at").alias("_at"), F.col("mark").alias("_mark"))
+    times = versions.select(key, F.col(version_time).alias(event_time), F.col(version_time).alias("_mark")).distinct()
+    marks = latest_marks(events.select(key, event_time).distinct(), times, key, event_time)
+    marks = marks.select(F.col(key).alias("_key"), F.col(event_time).alias("_at"), "_mark")
     dated = events.join(marks, (F.col(key) == F.col("_key")) & (F.col(event_time) == F.col("_at")), "left").drop("_key", "_at")
+    # Rows of one key compress so well that Spark would take them for few and join them all in one task.
+    dated = dated.repartition(shuffle_partitions(events.sparkSession), key, "_mark")
     current = current.select(F.col(key).alias("_key"), F.col(version_time).alias("_time"), F.col(value).alias("_value"))
     found = dated.join(current, (F.col(key) == F.col("_key")) & (F.col("_mark") == F.col("_time")), "left")
     return found.select(*events.columns, F.col("_mark").alias(version_time), F.col("_value").alias(value))

shared_email_periods: keep the saves of busy documents spread over tasks

Symptom: the last step for documents with very many saves could run in one task.
Evidence: that step was planned together with all other documents. Spark shares out tasks by compressed size, and the rows of one document compress very well. In attach_profile_at_event, planned the same way, one task had got 5 million rows.
Fix: the periods of busy documents are finished before they are put together with the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1038 -> 623 s, shuffle 7.02 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.50 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1141 -> 336 MB; at 6 GB of input CPU 5069 -> 2093 s, shuffle 43.58 -> 10.97 GB, spill 0.08 -> 0.00 GB, read 3.82 -> 9.46 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 1166 -> 594 s, shuffle 7.02 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1141 -> 336 MB.

@@ -92,7 +92,8 @@ def _periods_held(saves: DataFrame, whole: bool) -> DataFrame:
     linked = with_neighbours(held, "doc_id", ["saved_at"], ["email"], whole_keys=whole)
     changes = once(linked.where(~F.col("_has_prev") | ~F.col("email").eqNullSafe(F.col("_prev_email"))).select("doc_id", "saved_at", "email"))
     ended = with_neighbours(changes, "doc_id", ["saved_at"], ["saved_at"], whole_keys=whole)
-    return ended.where("email IS NOT NULL").select("email", "doc_id", F.col("saved_at").alias("held_from"), F.col("_next_saved_at").alias("held_to"))
+    # Finished here too: beside the larger rest, Spark would put all busy documents in a few tasks.
+    return once(ended.where("email IS NOT NULL").select("email", "doc_id", F.col("saved_at").alias("held_from"), F.col("_next_saved_at").alias("held_to")))
 
 
 def shared_periods(periods: DataFrame) -> DataFrame:

@@ -240,13 +240,13 @@ def test_documents_with_few_saves_are_moved_once_for_email_periods(spark):
     few = [(f"d{i}", datetime(2026, 1, day), f'{{"email": "e{i}"}}') for i in range(1000) for day in (1, 2, 2)]
     rows = [(doc, "crm.members", at, body) for doc, at, body in [*busy, *few, (None, datetime(2026, 1, 1), '{"email": "e1"}')]]
     found = accounts.email_periods(spark.createDataFrame(rows, SAVED_DOCUMENT))
+    # The first branch of the plan's union holds the documents with few saves.
+    few_saves = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if line.startswith("   :")]
+    assert sum("Exchange" in line for line in few_saves) == 1 and any("body" in line for line in few_saves)
     want = [(f"e{i}", f"d{i}", datetime(2026, 1, 1), None) for i in range(1000)]
     hours = lambda h: datetime(2026, 1, 1) + timedelta(hours=h)
     want += [(f"b{n}", "busy", hours(100 * n), hours(100 * n + 100) if n < 19 else None) for n in range(20)]
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    few_saves = plan[: plan.index("_chunk")]
-    assert few_saves.count("Exchange") == 1 and "body" in few_saves
 
 
 def test_emails_of_one_document_are_not_compared(spark, monkeypatch):
